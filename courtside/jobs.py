@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.plans import matches as match_plans
-from courtside.plans import metrics
+from courtside.plans import metrics, players, quality, reports
 from courtside.sources import tables
 
 
@@ -87,3 +87,127 @@ deep_return_rate.__doc__ = "Share of the opponent's service points returned deep
 def player_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player of each match side and the match winner, at player-match grain."""
     return metrics.player_labels(tables.points(spark, data_dir), tables.matches(spark, data_dir))
+
+
+def _points_matches(spark: SparkSession, data_dir: str):
+    return tables.points(spark, data_dir), tables.matches(spark, data_dir)
+
+
+def points_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current version of every logged point (latest delivery wins)."""
+    return quality.points_current(tables.points(spark, data_dir))
+
+
+def point_number_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point numbers logged for more than one different point within a match."""
+    return quality.point_number_conflicts(tables.points(spark, data_dir))
+
+
+def late_points(spark: SparkSession, data_dir: str, limit_seconds: int = 3600) -> DataFrame:
+    """Per match: how many point rows arrived late and the worst delay."""
+    return quality.late_points(tables.points(spark, data_dir), limit_seconds)
+
+
+def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches with points but no record, and records without points."""
+    return quality.match_coverage(*_points_matches(spark, data_dir))
+
+
+def retirement_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches whose recorded status disagrees with the sets in the point log."""
+    return quality.retirement_check(*_points_matches(spark, data_dir))
+
+
+def matches_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One tidy row per match with register spellings of the player names."""
+    return players.matches_clean(tables.matches(spark, data_dir), tables.players(spark, data_dir))
+
+
+def player_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each match side's player id, filled from the register by name where missing."""
+    return players.player_resolution(tables.matches(spark, data_dir), tables.players(spark, data_dir))
+
+
+def match_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length of each match in points and elapsed time."""
+    return reports.match_duration(*_points_matches(spark, data_dir))
+
+
+def set_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per match and set: points, games and the set winner."""
+    return reports.set_scores(*_points_matches(spark, data_dir))
+
+
+def serve_hold_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of service games each player held in each match."""
+    return reports.serve_hold_rate(*_points_matches(spark, data_dir))
+
+
+def fastest_serves(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """The fastest measured serves of each season and draw."""
+    return reports.fastest_serves(*_points_matches(spark, data_dir), top=top)
+
+
+def break_point_leaders(spark: SparkSession, data_dir: str, top: int = 10, min_chances: int = 20) -> DataFrame:
+    """Top players per season by break-point conversion."""
+    return reports.break_point_leaders(*_points_matches(spark, data_dir), top=top, min_chances=min_chances)
+
+
+def serve_direction_by_player(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career mix of first-serve directions per registered player."""
+    return reports.serve_direction_by_player(*_points_matches(spark, data_dir))
+
+
+def score_state_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the server wins from each game score, per draw."""
+    return reports.score_state_win_rate(*_points_matches(spark, data_dir))
+
+
+def court_tracking_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each court's play per season has ball-tracking data."""
+    return reports.court_tracking_coverage(*_points_matches(spark, data_dir))
+
+
+def event_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume and style summary per season, event and draw."""
+    return reports.event_season_summary(*_points_matches(spark, data_dir))
+
+
+def serve_width_share_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of serve directions per season, draw and serve number."""
+    return reports.serve_width_share_by_season(*_points_matches(spark, data_dir))
+
+
+def rally_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rally-length distribution per season and draw in fixed buckets."""
+    return reports.rally_length_histogram(*_points_matches(spark, data_dir))
+
+
+def match_flag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-match totals of the 16 point flags."""
+    return reports.match_flag_totals(*_points_matches(spark, data_dir))
+
+
+def points_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per cleaned point and side with that side's own flags."""
+    return reports.points_by_side(*_points_matches(spark, data_dir))
+
+
+def player_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season totals per registered player."""
+    return reports.player_season_summary(*_points_matches(spark, data_dir))
+
+
+def player_season_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players ranked within each season and draw by matches won."""
+    return reports.player_season_rankings(*_points_matches(spark, data_dir))
+
+
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win-loss record of every pair of registered players who met."""
+    return reports.head_to_head(*_points_matches(spark, data_dir))
+
+
+def rally_length_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of player 1's mean serve rally length in the default men's export."""
+    return reports.rally_length_frequency(*_points_matches(spark, data_dir))

@@ -8,11 +8,15 @@ write, the DataFrame read back from what they wrote).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from courtside import storage
+from courtside.plans import export, metrics, players, quality, reports
 from courtside.plans import matches as match_plans
-from courtside.plans import metrics, players, quality, reports
-from courtside.sources import tables
+from courtside.schema import DEFAULT_EXPORT_DRAW, DEFAULT_EXPORT_SEASONS
+from courtside.sources import landing, tables
 
 
 def _metric_job(*columns: str):
@@ -211,3 +215,75 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 def rally_length_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency of player 1's mean serve rally length in the default men's export."""
     return reports.rally_length_frequency(*_points_matches(spark, data_dir))
+
+
+def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    return out_dir or storage.new_output_dir(spark, name)
+
+
+def player_match_stats_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Computes the player-match table, writes it as Parquet and returns the written table."""
+    path = _out(spark, out_dir, "player_match_stats")
+    storage.write_parquet(player_match_stats(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
+def points_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows failing each domain rule; failing rows are quarantined, passing rows kept."""
+    return quality.validate_points(spark, *_points_matches(spark, data_dir), _out(spark, out_dir, "points_checked"))
+
+
+def points_current_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the current point versions as a table clustered by match and point number."""
+    path = _out(spark, out_dir, "points_current")
+    current = quality.points_current(tables.points(spark, data_dir))
+    storage.write_parquet(current.sortWithinPartitions("match_id", "PointNumber"), path)
+    return spark.read.parquet(path)
+
+
+def landing_points_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parses the raw points CSV lines by header name; writes the points and the quarantine."""
+    path = _out(spark, out_dir, "landing_points")
+    parsed, quarantine = landing.parse_points(tables.landing_lines(spark, data_dir))
+    storage.write_parquet(parsed, os.path.join(path, "points"))
+    storage.write_parquet(quarantine, os.path.join(path, "quarantine"))
+    return spark.read.parquet(os.path.join(path, "points"))
+
+
+def landing_matches_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parses the raw matches CSV lines by header name; writes the matches and the quarantine."""
+    path = _out(spark, out_dir, "landing_matches")
+    parsed, quarantine = landing.parse_matches(tables.landing_lines(spark, data_dir))
+    storage.write_parquet(parsed, os.path.join(path, "matches"))
+    storage.write_parquet(quarantine, os.path.join(path, "quarantine"))
+    return spark.read.parquet(os.path.join(path, "matches"))
+
+
+def season_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seasons=DEFAULT_EXPORT_SEASONS,
+    draw: str = DEFAULT_EXPORT_DRAW,
+) -> DataFrame:
+    """Raw season CSV drop in, one headed CSV of player-match metrics out."""
+    path = _out(spark, out_dir, "season_export")
+    return export.season_export(spark, tables.landing_lines(spark, data_dir), path, seasons, draw)
+
+
+def draw_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Player-match rows written as one output per draw (men's and women's)."""
+    return export.draw_split(spark, player_match_stats(spark, data_dir), _out(spark, out_dir, "draw_split"))
+
+
+def stats_partitioned_write(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seasons=None
+) -> DataFrame:
+    """Player-match table partitioned by season and draw, replacing only the requested seasons."""
+    path = _out(spark, out_dir, "stats_by_season")
+    return export.stats_partitioned_write(spark, player_match_stats(spark, data_dir), path, seasons)
+
+
+def match_lookup(spark: SparkSession, data_dir: str, match_id: str = "2019-grassopen-1000000") -> DataFrame:
+    """All joined point rows of one match, markers and winner included."""
+    return export.match_lookup(*_points_matches(spark, data_dir), match_id=match_id)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -183,3 +185,21 @@ def rule_report(spark: SparkSession, flagged: DataFrame) -> DataFrame:
     return rules.join(counts, "rule", "left").select(
         "rule", F.coalesce(F.col("failing"), F.lit(0).cast("long")).alias("failing")
     )
+
+
+def validate_points(spark: SparkSession, points: DataFrame, matches: DataFrame, out_dir: str) -> DataFrame:
+    """Checks every point row against the domain rules in one pass.
+
+    Rows breaking no rule are written unchanged to the ``status=passed``
+    partition of ``out_dir/checked``; the others, with the names of the rules
+    they break, to its ``status=quarantine`` partition.
+    The per-rule report is then computed from the small rule-name column of the
+    written tables instead of re-reading the input.
+    """
+    flagged = flag_point_rules(points, matches).withColumn(
+        "status", F.when(F.size("failed_rules") == 0, F.lit("passed")).otherwise(F.lit("quarantine"))
+    )
+    staged = os.path.join(out_dir, "checked")
+    flagged.write.mode("overwrite").partitionBy("status").parquet(staged)
+    written = spark.read.parquet(staged)
+    return rule_report(spark, written.filter(F.col("status") == "quarantine"))

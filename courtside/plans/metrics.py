@@ -40,14 +40,11 @@ from courtside.schema import (
 
 SIDES = (1, 2)
 
-PS = F.col("PointServer")
-SN = F.col("ServeNumber")
-PW = F.col("PointWinner")
-WST = F.col("WinnerShotType")
-
 
 def _point_aggregates() -> dict[str, Column]:
     """Aggregates of one (match_id, PointNumber) group, over all its rows."""
+    PS, SN, PW = F.col("PointServer"), F.col("ServeNumber"), F.col("PointWinner")
+    WST = F.col("WinnerShotType")
     aggs: dict[str, Column] = {
         "n_set1": F.count_if(F.col("SetWinner") == 1),
         "n_set2": F.count_if(F.col("SetWinner") == 2),

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from courtside import storage
 from courtside.plans import export, metrics, players, quality, reports
 from courtside.plans import matches as match_plans
-from courtside.schema import DEFAULT_EXPORT_DRAW, DEFAULT_EXPORT_SEASONS
+from courtside.schema import DEFAULT_EXPORT_DRAW, DEFAULT_EXPORT_SEASONS, POINT_SCHEMA
 from courtside.sources import landing, tables
+from courtside.streaming import live
 
 
 def _metric_job(*columns: str):
@@ -287,3 +288,56 @@ def stats_partitioned_write(
 def match_lookup(spark: SparkSession, data_dir: str, match_id: str = "2019-grassopen-1000000") -> DataFrame:
     """All joined point rows of one match, markers and winner included."""
     return export.match_lookup(*_points_matches(spark, data_dir), match_id=match_id)
+
+
+def _stream_points(spark: SparkSession, data_dir: str, files_per_batch: int | None):
+    return tables.table_stream(spark, data_dir, "points", POINT_SCHEMA, files_per_batch)
+
+
+def live_set_tracker(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Running sets won per side of every match as point files arrive."""
+    work = _out(spark, work_dir, "live_set_tracker")
+    return live.live_set_tracker(spark, _stream_points(spark, data_dir, files_per_batch), work)
+
+
+def windowed_point_counts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Points per event in 15-minute windows of play time, leaving out rows delivered too late."""
+    work = _out(spark, work_dir, "windowed_point_counts")
+    return live.windowed_point_counts(spark, _stream_points(spark, data_dir, files_per_batch), work)
+
+
+def ingest_lag_monitor(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Hourly count of delivered point rows, late rows and the worst delay."""
+    work = _out(spark, work_dir, "ingest_lag_monitor")
+    return live.ingest_lag_monitor(spark, _stream_points(spark, data_dir, files_per_batch), work)
+
+
+def points_stream_dedup(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Each distinct point version once, at its earliest delivery."""
+    work = _out(spark, work_dir, "points_stream_dedup")
+    return live.points_stream_dedup(spark, _stream_points(spark, data_dir, files_per_batch), work)
+
+
+def points_upsert(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Arriving point rows merged into a table keyed by match and point number."""
+    work = _out(spark, work_dir, "points_upsert")
+    return live.points_upsert(spark, _stream_points(spark, data_dir, files_per_batch), work)
+
+
+def stats_incremental_refresh(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """The player-match table kept current as point files arrive."""
+    work = _out(spark, work_dir, "stats_incremental_refresh")
+    stream = _stream_points(spark, data_dir, files_per_batch)
+    return live.stats_incremental_refresh(spark, stream, tables.matches(spark, data_dir), work)

@@ -39,3 +39,17 @@ def players(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw text lines of the scorers' CSV drop: ``file``, ``line_no``, ``line``."""
     return read_table(spark, data_dir, "landing_lines")
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Table ``name`` of ``data_dir`` read as a stream of arriving Parquet files.
+
+    The file source needs a folder or a glob; a one-character glob class on the
+    table's own name lets it take a table stored as one file as well as a
+    folder of files, with ``data_dir`` as the base path.
+    """
+    pattern = os.path.join(data_dir, f"{name}.parque[t]")
+    reader = spark.readStream.schema(schema).option("basePath", data_dir)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(pattern)

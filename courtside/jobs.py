@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside import storage
-from courtside.plans import export, metrics, players, quality, reports
+from courtside.plans import export, metrics, players, quality, reports, sketches
 from courtside.plans import matches as match_plans
 from courtside.schema import DEFAULT_EXPORT_DRAW, DEFAULT_EXPORT_SEASONS, POINT_SCHEMA
 from courtside.sources import landing, tables
@@ -341,3 +341,33 @@ def stats_incremental_refresh(
     work = _out(spark, work_dir, "stats_incremental_refresh")
     stream = _stream_points(spark, data_dir, files_per_batch)
     return live.stats_incremental_refresh(spark, stream, tables.matches(spark, data_dir), work)
+
+
+def approx_serve_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate serve-speed quantiles per season, draw and serve number."""
+    return sketches.approx_serve_speed_quantiles(*_points_matches(spark, data_dir))
+
+
+def approx_ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate delivery-delay quantiles per day of play."""
+    return sketches.approx_ingest_lag_quantiles(tables.points(spark, data_dir))
+
+
+def approx_distinct_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of different opponents per registered player."""
+    return sketches.approx_distinct_opponents(tables.matches(spark, data_dir))
+
+
+def heavy_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches holding an outsized share of all point rows."""
+    return sketches.heavy_matches(tables.points(spark, data_dir))
+
+
+def longest_point_streak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of consecutive points won by each player in each match."""
+    return reports.longest_point_streak(*_points_matches(spark, data_dir))
+
+
+def player_form_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's win rate over their last five matches, after every match."""
+    return reports.player_form_rolling(*_points_matches(spark, data_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.ids import draw_digit, id_season
 from courtside.functions.nulls import ratio
+from courtside.operators import sequence
 from courtside.plans.matches import is_clean_point, match_winner, unique_matches
 from courtside.plans.metrics import player_match_stats
 from courtside.plans.quality import current_played_points, micros_between, whole_seconds
@@ -413,3 +414,67 @@ def rally_length_frequency(
         .agg(F.count(F.lit(1)).alias("n"))
         .orderBy("p1_serve_avg_rally_length")
     )
+
+
+# Point numbers per chunk when numbering a match's points (bounds each window).
+POINTS_PER_CHUNK = 4096
+
+
+def longest_point_streak(points: DataFrame, matches: DataFrame) -> DataFrame:
+    """Longest run of consecutive points won by each side of each match.
+
+    Points are ordered by their number; runs come from positions computed per
+    chunk of point numbers (see :mod:`courtside.operators.sequence`), so a very
+    long match is numbered by many tasks.
+    """
+    numbered = numbered_points(points, matches).select("match_id", "PointNumber", "PointWinner", "point_no")
+    order = [F.col("point_no"), F.col("PointNumber")]
+    chunk = F.floor(F.col("point_no") / POINTS_PER_CHUNK)
+    streaks = (
+        sequence.runs(numbered, ["match_id"], "PointWinner", order, chunk)
+        .groupBy("match_id", "PointWinner", "run_id")
+        .agg(
+            F.count(F.lit(1)).alias("length"),
+            F.min("pos").alias("first_pos"),
+            F.min_by("PointNumber", "pos").alias("starts_at"),
+        )
+        .filter(F.col("PointWinner").isin(1, 2))
+    )
+    return streaks.groupBy("match_id", F.col("PointWinner").alias("side")).agg(
+        F.max("length").cast("int").alias("longest"),
+        F.max_by("starts_at", F.struct(F.col("length"), -F.col("first_pos"))).alias("starts_at"),
+    )
+
+
+def player_form_rolling(points: DataFrame, matches: DataFrame, last: int = 5) -> DataFrame:
+    """Each player's win rate over their last ``last`` matches, after every match.
+
+    A player's matches are numbered in schedule order per week (bounded
+    chunks), and the trailing window is an equi-join on those numbers.
+    """
+    decided = match_winner(points, matches).select("match_id", "MatchWinner")
+    dims = _match_dims(matches, "player1_id", "player2_id", "scheduled_at")
+    sides = _side_rows(
+        decided.join(dims, "match_id", "inner"),
+        ["match_id", "scheduled_at", "MatchWinner"],
+        {"player_id": (F.col("player1_id"), F.col("player2_id"))},
+    ).filter(F.col("player_id").isNotNull())
+    played = sides.select(
+        "player_id", "match_id", "scheduled_at", (F.col("MatchWinner") == F.col("side")).alias("won")
+    ).withColumn("_win", F.col("won").cast("int"))
+    placed = sequence.positions(
+        played,
+        ["player_id"],
+        [F.col("scheduled_at"), F.col("match_id")],
+        F.date_trunc("week", F.col("scheduled_at")),
+    )
+    rolled = sequence.trailing_sum(placed, ["player_id"], "pos", "_win", last)
+    return rolled.select(
+        "player_id",
+        "match_id",
+        "scheduled_at",
+        "won",
+        F.col("_win_sum").cast("int").alias("last5_wins"),
+        F.col("_win_rows").cast("int").alias("last5_matches"),
+        ratio(F.col("_win_sum"), F.col("_win_rows")).alias("form"),
+    )

@@ -228,3 +228,44 @@ WHERE substr(match_id, 16, 1) = '1'
   AND p1_serve_avg_rally_length IS NOT NULL
 GROUP BY 1 ORDER BY 1
 """
+
+# Gaps-and-islands over current whole-numbered points, with plain windows.
+LONGEST_POINT_STREAK_SQL = REPORT_STEPS_SQL + """,
+np AS (
+    SELECT match_id, PointNumber, PointWinner, CAST(PointNumber AS BIGINT) AS pn FROM cp
+    WHERE regexp_full_match(PointNumber, '[0-9]+')
+),
+ordered AS (
+    SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY pn, PointNumber)
+              - row_number() OVER (PARTITION BY match_id, PointWinner ORDER BY pn, PointNumber) AS grp,
+           row_number() OVER (PARTITION BY match_id ORDER BY pn, PointNumber) AS pos
+    FROM np
+),
+streaks AS (
+    SELECT match_id, PointWinner, grp, count(*) AS length, min(pos) AS first_pos, arg_min(PointNumber, pos) AS starts_at
+    FROM ordered GROUP BY 1, 2, 3
+)
+SELECT match_id, side, longest, starts_at FROM (
+    SELECT match_id, CAST(PointWinner AS INTEGER) AS side, CAST(length AS INTEGER) AS longest, starts_at,
+           row_number() OVER (PARTITION BY match_id, PointWinner ORDER BY length DESC, first_pos) AS r
+    FROM streaks WHERE PointWinner IN (1, 2)
+) WHERE r = 1
+"""
+
+PLAYER_FORM_ROLLING_SQL = f"""
+WITH winners AS ({MATCH_WINNER_SQL}),
+m AS (SELECT DISTINCT match_id, player1_id, player2_id, scheduled_at FROM matches),
+played AS (
+    SELECT m.player1_id AS player_id, w.match_id, m.scheduled_at, w.MatchWinner = 1 AS won
+    FROM winners w JOIN m USING (match_id) WHERE m.player1_id IS NOT NULL
+    UNION ALL
+    SELECT m.player2_id, w.match_id, m.scheduled_at, w.MatchWinner = 2
+    FROM winners w JOIN m USING (match_id) WHERE m.player2_id IS NOT NULL
+)
+SELECT player_id, match_id, scheduled_at, won,
+       CAST(sum(CAST(won AS INTEGER)) OVER w AS INTEGER) AS last5_wins,
+       CAST(count(*) OVER w AS INTEGER) AS last5_matches,
+       sum(CAST(won AS INTEGER)) OVER w / count(*) OVER w AS form
+FROM played
+WINDOW w AS (PARTITION BY player_id ORDER BY scheduled_at, match_id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside import storage
-from courtside.plans import export, metrics, players, quality, reports, sketches
+from courtside.plans import export, metrics, models, players, quality, reports, sketches
 from courtside.plans import matches as match_plans
 from courtside.schema import DEFAULT_EXPORT_DRAW, DEFAULT_EXPORT_SEASONS, POINT_SCHEMA
 from courtside.sources import landing, tables
@@ -371,3 +371,28 @@ def longest_point_streak(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_form_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's win rate over their last five matches, after every match."""
     return reports.player_form_rolling(*_points_matches(spark, data_dir))
+
+
+def player_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pools of players connected by chains of matches."""
+    return models.player_pools(spark, tables.matches(spark, data_dir))
+
+
+def player_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players ranked by the quality of the players they beat."""
+    return models.player_pagerank(spark, *_points_matches(spark, data_dir))
+
+
+def elo_ratings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Elo ratings updated match by match in schedule order."""
+    return models.elo_ratings(spark, *_points_matches(spark, data_dir), _out(spark, work_dir, "elo_slices"))
+
+
+def serve_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic model of first serve and serve speed on the server winning the point."""
+    return models.serve_win_model(spark, *_points_matches(spark, data_dir))
+
+
+def match_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match-winner predictions from players' earlier serve and return statistics."""
+    return models.match_outcome_model(spark, *_points_matches(spark, data_dir))

@@ -2,20 +2,21 @@
 
 Every metric is a function of one match's cleaned points and of the side
 ``s`` (1 or 2).  Several of them count *distinct* point numbers, so a repeated
-point number must count once.  All of them are computed from a single
-two-level aggregation:
-
-1. ``groupBy(match_id, PointNumber)`` turns the rows of one point number into
-   one row of sums, null counters and "this point has ..." indicators.  The
-   shuffle key includes the point number, so even a match holding a large share
-   of all points is spread over many tasks.
-2. ``groupBy(match_id)`` adds those rows up.  Partial aggregation runs before
-   this shuffle, so it carries at most one row per match per task.
-
-Distinct point counts become sums of per-point indicators, and distinct
-(point, category) pair counts become sums of per-point distinct-category
-counts.  The result is joined to the matches table at match grain (never at
-point grain) and turned into one row per side.
+point number must count once.  All of them come from one match-grain
+aggregation and an exact correction:
+
+1. ``groupBy(match_id)`` computes every sum, null counter and conditional row
+   count as if point numbers never repeated.  Partial aggregation combines the
+   rows of a match inside each task before the shuffle, so even a match holding
+   a large share of all points costs one small row per task.
+2. The narrow (match_id, PointNumber) keys are counted to find the point
+   numbers logged more than once; only their rows are re-read, and for each
+   such point the over-count (rows counted minus distinct points, or minus
+   distinct categories for the direction and depth shares) is summed per match
+   and subtracted.
+
+The result is joined to the matches table at match grain (never at point
+grain) and turned into one row per side.
 
 Missing values follow fixed rules: flag sums are null when any covered row has
 the flag null; speeds and distances treat 0 as "not measured" and skip it;
@@ -41,29 +42,34 @@ from courtside.schema import (
 SIDES = (1, 2)
 
 
-def _point_aggregates() -> dict[str, Column]:
-    """Aggregates of one (match_id, PointNumber) group, over all its rows."""
-    PS, SN, PW = F.col("PointServer"), F.col("ServeNumber"), F.col("PointWinner")
+def _row_aggregates() -> dict[str, Column]:
+    """Per-match sums and counters over rows (clean rows only, except the set counts)."""
+    PS, SN = F.col("PointServer"), F.col("ServeNumber")
     WST = F.col("WinnerShotType")
+    clean = is_clean_point()
+
+    def only_clean(x: Column) -> Column:
+        return F.when(clean, x)
+
     aggs: dict[str, Column] = {
-        "n_set1": F.count_if(F.col("SetWinner") == 1),
-        "n_set2": F.count_if(F.col("SetWinner") == 2),
-        "n_bh": F.count_if(WST == "B"),
-        "n_fh": F.count_if(WST == "F"),
+        "sets_p1": F.count_if(F.col("SetWinner") == 1),
+        "sets_p2": F.count_if(F.col("SetWinner") == 2),
+        "n_bh": F.count_if(clean & (WST == "B")),
+        "n_fh": F.count_if(clean & (WST == "F")),
     }
     for s in SIDES:
         serves = PS == s
-        aggs[f"n_serve_{s}"] = F.count_if(serves)
-        aggs[f"n_serve12_{s}"] = F.count_if(serves & SN.isin(1, 2))
+        aggs[f"n_serve_{s}"] = F.count_if(clean & serves)
+        aggs[f"n_serve12_{s}"] = F.count_if(clean & serves & SN.isin(1, 2))
         for n in (1, 2):
-            speed = F.when(serves & (SN == n), F.nullif(F.col("Speed_MPH"), F.lit(0.0)))
+            speed = F.when(clean & serves & (SN == n), F.nullif(F.col("Speed_MPH"), F.lit(0.0)))
             aggs[f"spd_sum_{n}_{s}"] = F.sum(speed)
             aggs[f"spd_cnt_{n}_{s}"] = F.count(speed)
         # Aces and double faults: both players' flags, credited to the server.
         for key, flag in (("ace", "Ace"), ("df", "DoubleFault")):
             both = F.col(f"P1{flag}") + F.col(f"P2{flag}")
-            aggs[f"{key}_sum_{s}"] = F.sum(F.when(serves, both))
-            aggs[f"{key}_nul_{s}"] = F.count_if(serves & both.isNull())
+            aggs[f"{key}_sum_{s}"] = F.sum(only_clean(F.when(serves, both)))
+            aggs[f"{key}_nul_{s}"] = F.count_if(clean & serves & both.isNull())
         # The player's own flags over every point of the match.
         for key, flag in (
             ("unf", "UnfErr"),
@@ -74,89 +80,51 @@ def _point_aggregates() -> dict[str, Column]:
             ("win", "Winner"),
         ):
             x = F.col(f"P{s}{flag}")
-            aggs[f"{key}_sum_{s}"] = F.sum(x)
-            aggs[f"{key}_nul_{s}"] = F.count_if(x.isNull())
+            aggs[f"{key}_sum_{s}"] = F.sum(only_clean(x))
+            aggs[f"{key}_nul_{s}"] = F.count_if(clean & x.isNull())
         for key, shot in (("winbh", "B"), ("winfh", "F")):
             x = F.col(f"P{s}Winner")
-            aggs[f"{key}_sum_{s}"] = F.sum(F.when(WST == shot, x))
-            aggs[f"{key}_nul_{s}"] = F.count_if((WST == shot) & x.isNull())
-        dist = F.nullif(F.col(f"P{s}DistanceRun"), F.lit(0.0))
+            aggs[f"{key}_sum_{s}"] = F.sum(only_clean(F.when(WST == shot, x)))
+            aggs[f"{key}_nul_{s}"] = F.count_if(clean & (WST == shot) & x.isNull())
+        dist = only_clean(F.nullif(F.col(f"P{s}DistanceRun"), F.lit(0.0)))
         aggs[f"dist_sum_{s}"] = F.sum(dist)
         aggs[f"dist_cnt_{s}"] = F.count(dist)
-        rally = F.when(serves, F.col("RallyCount"))
+        rally = only_clean(F.when(serves, F.col("RallyCount")))
         aggs[f"rally_sum_{s}"] = F.sum(rally)
         aggs[f"rally_cnt_{s}"] = F.count(rally)
-        aggs[f"rally_nul_{s}"] = F.count_if(serves & F.col("RallyCount").isNull())
-        # "This point number has a row with ..." indicators, for distinct counts.
-        aggs[f"has_first_{s}"] = F.count_if(serves & (SN == 1))
-        aggs[f"has_second_{s}"] = F.count_if(serves & (SN == 2))
-        aggs[f"has_first_won_{s}"] = F.count_if(serves & (SN == 1) & (PW == s))
-        aggs[f"has_second_won_{s}"] = F.count_if(serves & (SN == 2) & (PW == s))
-        for n in (1, 2):
-            for code, suffix in SERVE_WIDTHS:
-                aggs[f"has_w{n}_{suffix}_{s}"] = F.count_if(serves & (SN == n) & (F.col("ServeWidth") == code))
-        aggs[f"has_ctl_{s}"] = F.count_if(serves & (F.col("ServeDepth") == "CTL"))
-        aggs[f"has_deep_{s}"] = F.count_if(serves & (F.col("ReturnDepth") == "D"))
-    # Distinct serve categories of the point, for (point, category) pair counts.
-    # The set is bounded by the number of category combinations, not by rows.
-    aggs["categories"] = F.collect_set(
-        F.struct(
-            PS.alias("ps"),
-            SN.alias("sn"),
-            F.col("ServeWidth").alias("w"),
-            F.col("ServeDepth").alias("sd"),
-            F.col("ReturnDepth").alias("rd"),
-        )
-    )
+        aggs[f"rally_nul_{s}"] = F.count_if(clean & serves & F.col("RallyCount").isNull())
     return aggs
 
 
-def _distinct_values(categories: Column, keep: Callable[[Column], Column], field: str) -> Column:
-    """Number of distinct ``field`` values (null counting as one) among kept categories."""
-    kept = F.filter(categories, keep)
-    return F.size(F.array_distinct(F.transform(kept, lambda c: c[field])))
-
-
-def _served_by(s: int, n: int | None = None) -> Callable[[Column], Column]:
-    """Predicate on a category struct: served by ``s`` (on serve number ``n`` if given)."""
-    if n is None:
-        return lambda c: c["ps"] == s
-    return lambda c: (c["ps"] == s) & (c["sn"] == n)
-
-
-def _pair_counts() -> dict[str, Column]:
-    cats = F.col("categories")
+def _distinct_conditions() -> dict[str, Column]:
+    """Row conditions whose *distinct point numbers* the metrics count, by output name."""
+    PS, SN, PW = F.col("PointServer"), F.col("ServeNumber"), F.col("PointWinner")
     out: dict[str, Column] = {}
     for s in SIDES:
+        serves = PS == s
+        out[f"pts_serve_{s}"] = serves
+        out[f"pts_first_{s}"] = serves & (SN == 1)
+        out[f"pts_second_{s}"] = serves & (SN == 2)
+        out[f"pts_first_won_{s}"] = serves & (SN == 1) & (PW == s)
+        out[f"pts_second_won_{s}"] = serves & (SN == 2) & (PW == s)
         for n in (1, 2):
-            out[f"wpairs_{n}_{s}"] = _distinct_values(cats, _served_by(s, n), "w")
-        out[f"dpairs_{s}"] = _distinct_values(cats, _served_by(s), "sd")
-        out[f"rpairs_{s}"] = _distinct_values(cats, _served_by(s), "rd")
+            for code, suffix in SERVE_WIDTHS:
+                out[f"pts_w{n}_{suffix}_{s}"] = serves & (SN == n) & (F.col("ServeWidth") == code)
+        out[f"pts_ctl_{s}"] = serves & (F.col("ServeDepth") == "CTL")
+        out[f"pts_deep_{s}"] = serves & (F.col("ReturnDepth") == "D")
     return out
 
 
-_SUMMED_PREFIXES = (
-    "spd_sum_",
-    "spd_cnt_",
-    "ace_",
-    "df_",
-    "unf_",
-    "netw_",
-    "net_",
-    "bpw_",
-    "bp_",
-    "win_",
-    "winbh_",
-    "winfh_",
-    "dist_",
-    "rally_",
-    "n_serve",
-    "n_bh",
-    "n_fh",
-    "wpairs_",
-    "dpairs_",
-    "rpairs_",
-)
+def _pair_conditions() -> dict[str, tuple[Column, str]]:
+    """Row conditions whose distinct (point number, category) pairs the shares count."""
+    PS, SN = F.col("PointServer"), F.col("ServeNumber")
+    out: dict[str, tuple[Column, str]] = {}
+    for s in SIDES:
+        for n in (1, 2):
+            out[f"wpairs_{n}_{s}"] = ((PS == s) & (SN == n), "ServeWidth")
+        out[f"dpairs_{s}"] = (PS == s, "ServeDepth")
+        out[f"rpairs_{s}"] = (PS == s, "ReturnDepth")
+    return out
 
 
 def point_rollup(points: DataFrame) -> DataFrame:
@@ -165,29 +133,40 @@ def point_rollup(points: DataFrame) -> DataFrame:
     Set counts cover all rows of the match; everything else covers only its
     clean points.  Columns no metric asks for are pruned by the optimizer.
     """
-    per_point = points.groupBy("match_id", "PointNumber").agg(
-        *[c.alias(name) for name, c in _point_aggregates().items()]
-    )
-    per_point = per_point.withColumns(_pair_counts()).drop("categories")
     clean = is_clean_point()
-    aggs: list[Column] = [
-        F.sum("n_set1").alias("sets_p1"),
-        F.sum("n_set2").alias("sets_p2"),
-    ]
-    for name in per_point.columns:
-        if name in ("match_id", "PointNumber", "n_set1", "n_set2"):
-            continue
-        if name.startswith("has_"):
-            # Distinct clean point numbers having the property.
-            aggs.append(F.count_if(clean & (F.col(name) > 0)).alias("pts_" + name[4:]))
-        elif name.startswith(_SUMMED_PREFIXES):
-            aggs.append(F.sum(F.when(clean, F.col(name))).alias(name))
-        else:
-            raise AssertionError(f"unclassified point aggregate {name}")
-    # Distinct clean point numbers served by each side (any serve number).
-    for s in SIDES:
-        aggs.append(F.count_if(clean & (F.col(f"n_serve_{s}") > 0)).alias(f"pts_serve_{s}"))
-    return per_point.groupBy("match_id").agg(*aggs)
+    distinct = _distinct_conditions()
+    pairs = _pair_conditions()
+    # 1. Every row counted once, as if point numbers never repeated.
+    naive = [c.alias(name) for name, c in _row_aggregates().items()]
+    naive += [F.count_if(clean & cond).alias(name) for name, cond in distinct.items()]
+    naive += [F.count_if(clean & cond).alias(name) for name, (cond, _) in pairs.items()]
+    main = points.groupBy("match_id").agg(*naive)
+    # 2. Rows of point numbers logged more than once in their match, found by
+    #    counting the narrow (match_id, PointNumber) keys.
+    repeated = (
+        points.filter(clean)
+        .groupBy("match_id", "PointNumber")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .filter(F.col("_rows") > 1)
+        .drop("_rows")
+    )
+    dup_rows = points.filter(clean).join(repeated, ["match_id", "PointNumber"], "left_semi")
+    # 3. Over-count per repeated point: rows counted minus 1 if any, and rows
+    #    minus distinct categories for the pair counts.
+    per_point = [F.count_if(cond).alias(name) for name, cond in distinct.items()]
+    for name, (cond, attr) in pairs.items():
+        per_point.append(F.count_if(cond).alias(name))
+        per_point.append(F.collect_set(F.when(cond, F.struct(F.col(attr).alias("v")))).alias(f"_set_{name}"))
+    excess = dup_rows.groupBy("match_id", "PointNumber").agg(*per_point)
+    excess_cols = [(F.col(n) - F.least(F.col(n), F.lit(1))).alias(n) for n in distinct]
+    excess_cols += [(F.col(n) - F.size(F.col(f"_set_{n}"))).alias(n) for n in pairs]
+    corrections = excess.select("match_id", *excess_cols).groupBy("match_id").agg(
+        *[F.sum(n).alias(f"_minus_{n}") for n in list(distinct) + list(pairs)]
+    )
+    exact = main.join(corrections, "match_id", "left")
+    return exact.withColumns(
+        {n: F.col(n) - F.coalesce(F.col(f"_minus_{n}"), F.lit(0)) for n in list(distinct) + list(pairs)}
+    ).drop(*[f"_minus_{n}" for n in list(distinct) + list(pairs)])
 
 
 def _strict(total: str, nulls: str) -> Column:

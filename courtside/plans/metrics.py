@@ -260,42 +260,56 @@ def per_side(
     )
 
 
-def side_metrics(points: DataFrame, matches: DataFrame, metrics: Iterable[str]) -> DataFrame:
+def side_metrics(
+    points: DataFrame, matches: DataFrame, metrics: Iterable[str], rollup: DataFrame | None = None
+) -> DataFrame:
     """``(match_id, PointServer, *metrics)`` for every side that served a clean point.
 
     Only points of matches with a matches row count; the semi-join runs at
-    match grain after aggregation.
+    match grain after aggregation.  Pass ``rollup`` (from :func:`point_rollup`)
+    to build several metric tables from one aggregation.
     """
     metrics = list(metrics)
-    rollup = point_rollup(points)
+    rollup = point_rollup(points) if rollup is None else rollup
     known = unique_matches(matches.select("match_id"))
     rows = rollup.join(known, "match_id", "left_semi")
     return per_side(rows, {name: METRIC_BUILDERS[name] for name in metrics}, _has_serve)
 
 
-def player_match_stats(points: DataFrame, matches: DataFrame) -> DataFrame:
-    """The player-match table: 30 metrics, the match winner and the player's name.
+def player_match_rows(points: DataFrame, matches: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """The player-match table plus, on request, ``MatchWinner`` and the side's stored ``player_id``.
 
     One row per side that served a clean first or second serve, in matches that
     have a matches row and a completed set.  The four rally columns are blanked
     when the row has no first-serve direction share at all (direction not
     tracked).
     """
+    keep = list(keep)
     rollup = point_rollup(points)
-    names = unique_matches(matches.select("match_id", "player1", "player2"))
+    wanted = ["match_id", "player1", "player2"] + (["player1_id", "player2_id"] if "player_id" in keep else [])
+    names = unique_matches(matches.select(*wanted))
     won = winner_columns(F.col("sets_p1"), F.col("sets_p2"), F.col("player1"), F.col("player2"))
     rows = (
         rollup.filter((F.col("sets_p1") + F.col("sets_p2")) > 0)
         .join(names, "match_id", "inner")
-        .withColumn("wonby", won["wonby"])
+        .withColumns({"wonby": won["wonby"], "MatchWinner": won["MatchWinner"]})
     )
     columns = dict(METRIC_BUILDERS)
     columns["wonby"] = lambda s: F.col("wonby")
     columns["player"] = lambda s: F.col("player1") if s == 1 else F.col("player2")
+    if "MatchWinner" in keep:
+        columns["MatchWinner"] = lambda s: F.col("MatchWinner")
+    if "player_id" in keep:
+        columns["player_id"] = lambda s: F.col("player1_id") if s == 1 else F.col("player2_id")
     sided = per_side(rows, columns, _has_serve)
     tracked = F.coalesce(*[F.col(c) for c in FIRST_DIRECTION_COLUMNS]).isNotNull()
     sided = sided.withColumns({c: F.when(tracked, F.col(c)) for c in RALLY_COLUMNS})
-    return sided.select(*STATS_COLUMNS)
+    return sided.select(*STATS_COLUMNS, *keep)
+
+
+def player_match_stats(points: DataFrame, matches: DataFrame) -> DataFrame:
+    """The player-match table: 30 metrics, the match winner and the player's name."""
+    return player_match_rows(points, matches)
 
 
 def player_labels(points: DataFrame, matches: DataFrame) -> DataFrame:

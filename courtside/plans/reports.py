@@ -16,7 +16,7 @@ from courtside.functions.ids import draw_digit, id_season
 from courtside.functions.nulls import ratio
 from courtside.operators import sequence
 from courtside.plans.matches import is_clean_point, match_winner, unique_matches
-from courtside.plans.metrics import player_match_stats
+from courtside.plans.metrics import player_match_rows, player_match_stats
 from courtside.plans.quality import current_played_points, micros_between, whole_seconds
 from courtside.schema import FLAG_COLUMNS, SERVE_WIDTH_CODES
 
@@ -322,16 +322,9 @@ def points_by_side(points: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def stats_with_winner(points: DataFrame, matches: DataFrame) -> DataFrame:
-    """Player-match rows with the side's stored player id, the season and whether the side won."""
-    stats = player_match_stats(points, matches)
-    winners = match_winner(points, matches).select("match_id", "MatchWinner")
-    dims = _match_dims(matches, "player1_id", "player2_id")
+    """Player-match rows with the side's stored player id, the season, the draw and whether the side won."""
     return (
-        stats.join(winners, "match_id", "inner")
-        .join(dims, "match_id", "inner")
-        .withColumn(
-            "player_id", F.when(F.col("PointServer") == 1, F.col("player1_id")).otherwise(F.col("player2_id"))
-        )
+        player_match_rows(points, matches, keep=["MatchWinner", "player_id"])
         .withColumn("season", id_season("match_id"))
         .withColumn("draw", draw_digit("match_id"))
         .withColumn("won", F.col("MatchWinner") == F.col("PointServer"))

@@ -24,6 +24,7 @@ from courtside.schema import (
     SERVE_WIDTHS,
 )
 from courtside.sources import tables
+from courtside.storage import ensure_checkpoint_dir
 
 
 def _pm(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -123,14 +124,22 @@ def join_back(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def left_join_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Several metric tables left-joined onto the serve-speed rows, which decide the rows."""
+    """Several metric tables left-joined onto the serve-speed rows, which decide the rows.
+
+    The tables are cut from one rollup, stored once in the checkpoint folder.
+    """
     points, matches = _pm(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    rollup = metrics.point_rollup(points).checkpoint()
     frames = [
-        metrics.side_metrics(points, matches, ["avg_first_serve_speed", "avg_second_serve_speed"]),
-        metrics.side_metrics(points, matches, ["aces"]),
-        metrics.side_metrics(points, matches, ["dfs"]),
-        metrics.side_metrics(points, matches, ["first_serve_perc"]),
-        metrics.side_metrics(points, matches, ["perc_ctl"]),
+        metrics.side_metrics(points, matches, names, rollup=rollup)
+        for names in (
+            ["avg_first_serve_speed", "avg_second_serve_speed"],
+            ["aces"],
+            ["dfs"],
+            ["first_serve_perc"],
+            ["perc_ctl"],
+        )
     ]
     return relational.left_join_all(frames, ["match_id", "PointServer"])
 
@@ -267,12 +276,13 @@ def union_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def stack_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player-match table cut into one frame per season and stacked again by column name.
 
-    The frames share one plan up to the season filter, so Spark computes the
-    table once and reuses its shuffle output for every frame.
+    The table is computed once and stored in the checkpoint folder; every
+    season's frame reads it back.
     """
     points, matches = _pm(spark, data_dir)
-    stats = metrics.player_match_stats(points, matches).withColumn("season", id_season("match_id"))
-    seasons = sorted(r[0] for r in matches.select("season").distinct().collect() if r[0] is not None)
+    ensure_checkpoint_dir(spark)
+    stats = metrics.player_match_stats(points, matches).withColumn("season", id_season("match_id")).checkpoint()
+    seasons = sorted(r[0] for r in stats.select("season").distinct().collect() if r[0] is not None)
     return relational.stack_frames([stats.filter(F.col("season") == season) for season in seasons])
 
 

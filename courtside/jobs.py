@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from courtside import storage
 from courtside.plans import export, metrics, models, players, quality, reports, sketches
 from courtside.plans import matches as match_plans
-from courtside.schema import DEFAULT_EXPORT_DRAW, DEFAULT_EXPORT_SEASONS, POINT_SCHEMA
-from courtside.sources import landing, tables
+from courtside.schema import DEFAULT_EXPORT_DRAW, DEFAULT_EXPORT_SEASONS, POINT_SCHEMA, STATS_SCHEMA
+from courtside.sources import csv_files, landing, tables
 from courtside.streaming import live
 
 
@@ -396,3 +396,10 @@ def serve_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match-winner predictions from players' earlier serve and return statistics."""
     return models.match_outcome_model(spark, *_points_matches(spark, data_dir))
+
+
+def csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the player-match table as a headed CSV (``NA`` for missing) and reads it back by name."""
+    path = _out(spark, out_dir, "player_match_stats_csv")
+    csv_files.write_csv(player_match_stats(spark, data_dir), path)
+    return csv_files.read_csv(spark, path, STATS_SCHEMA)

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtside import storage
 from courtside.functions.ids import draw_digit, id_season
@@ -32,7 +33,8 @@ def with_draw(stats: DataFrame) -> DataFrame:
 def draw_split(spark: SparkSession, stats: DataFrame, out_dir: str) -> DataFrame:
     """Writes one output folder per draw (``draw=1``, ``draw=2``) and returns the rows written."""
     storage.write_parquet(with_draw(stats), out_dir, partition_by=["draw"])
-    return spark.read.parquet(out_dir).select(*STATS_COLUMNS, "draw")
+    schema = T.StructType(STATS_SCHEMA.fields + [T.StructField("draw", T.StringType())])
+    return spark.read.schema(schema).parquet(out_dir).select(*STATS_COLUMNS, "draw")
 
 
 def stats_partitioned_write(
@@ -49,7 +51,10 @@ def stats_partitioned_write(
     if seasons is not None:
         rows = rows.filter(F.col("season").isin(*list(seasons)))
     storage.write_parquet(rows, out_dir, partition_by=["season", "draw"], dynamic=True)
-    written = spark.read.parquet(out_dir)
+    schema = T.StructType(
+        STATS_SCHEMA.fields + [T.StructField("season", T.IntegerType()), T.StructField("draw", T.StringType())]
+    )
+    written = spark.read.schema(schema).parquet(out_dir)
     if seasons is not None:
         written = written.filter(F.col("season").isin(*list(seasons)))
     return written.select(*STATS_COLUMNS, "season", "draw")

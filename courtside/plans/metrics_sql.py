@@ -286,3 +286,31 @@ SELECT d.match_id, d.PointNumber, d.SetWinner, d.PointServer, d.PointWinner, d.S
 FROM d JOIN m USING (match_id)
 """
 )
+
+# The player-match table split into the men's and women's draws.
+DRAW_SPLIT_SQL = f"""
+SELECT *, substr(match_id, 16, 1) AS draw FROM ({PLAYER_MATCH_STATS_SQL})
+WHERE substr(match_id, 16, 1) IN ('1', '2')
+"""
+
+# The player-match table with the season and draw it is partitioned by.
+STATS_PARTITIONED_WRITE_SQL = f"""
+SELECT *, CAST(substr(match_id, 1, 4) AS INTEGER) AS season, substr(match_id, 16, 1) AS draw
+FROM ({PLAYER_MATCH_STATS_SQL})
+"""
+
+# Every row of one match with names and winner.
+MATCH_LOOKUP_SQL = (
+    METRIC_STEPS_SQL
+    + """
+SELECT p.match_id, p.PointNumber, p.SetWinner, p.PointServer, p.PointWinner, p.ServeNumber, p.Speed_MPH,
+       p.RallyCount, p.ServeWidth, p.ServeDepth, p.ReturnDepth, p.WinnerShotType, p.P1DistanceRun,
+       p.P2DistanceRun, p.P1Ace, p.P2Ace, p.P1DoubleFault, p.P2DoubleFault, p.P1UnfErr, p.P2UnfErr,
+       p.P1Winner, p.P2Winner, p.P1NetPoint, p.P2NetPoint, p.P1NetPointWon, p.P2NetPointWon,
+       p.P1BreakPoint, p.P2BreakPoint, p.P1BreakPointWon, p.P2BreakPointWon, p.SetNo, p.GameNo,
+       p.P1Score, p.P2Score, p.recorded_at, p.ingested_at, m.player1, m.player2,
+       CAST(w.MatchWinner AS INTEGER) AS MatchWinner, w.wonby
+FROM points p JOIN m USING (match_id) JOIN winner w USING (match_id)
+WHERE p.match_id = '2019-grassopen-1000000'
+"""
+)

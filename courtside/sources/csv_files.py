@@ -11,7 +11,6 @@ CSV_READ_OPTIONS = {
     "nullValue": "NA",
     "ignoreLeadingWhiteSpace": "true",
     "ignoreTrailingWhiteSpace": "true",
-    "enforceSchema": "false",
     "mode": "PERMISSIVE",
 }
 
@@ -24,6 +23,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     that does not parse as the wanted type is null.  Empty text is missing.
     """
     raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    raw = raw.toDF(*[c.lstrip("\ufeff").strip() for c in raw.columns])
     present = set(raw.columns)
     columns = []
     for field in schema.fields:
@@ -50,10 +50,20 @@ def read_seasons(spark: SparkSession, paths_by_season: dict[int, str], schema: T
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrites ``path`` with a headed CSV where missing values are ``NA``.
 
-    By default every task writes its own part file (each with the header), so
+    Every value is quoted and written untrimmed, so text with blanks at its
+    ends reads back unchanged.  By default every task writes its own part file
+    (each with the header), so
     the export scales with the cluster.  ``single_file`` funnels all rows
     through one task to produce one file, which is only sensible for small
     exports.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", "true").option("nullValue", "NA").option("emptyValue", "").csv(path)
+    (
+        out.write.mode("overwrite")
+        .option("header", "true")
+        .option("nullValue", "NA")
+        .option("quoteAll", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtside import storage
 from courtside.plans import export, metrics, models, players, quality, reports, sketches
@@ -242,22 +243,35 @@ def points_current_table(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(path)
 
 
+def _landing_parse(spark: SparkSession, data_dir: str, out_dir: str | None, name: str, suffix: str, fields):
+    path = _out(spark, out_dir, name)
+    checked = landing.check_lines(tables.landing_lines(spark, data_dir), suffix, fields).withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("parsed")).otherwise(F.lit("quarantine"))
+    )
+    storage.write_parquet(checked, path, partition_by=["status"])
+    return spark.read.parquet(path)
+
+
 def landing_points_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parses the raw points CSV lines by header name; writes the points and the quarantine."""
-    path = _out(spark, out_dir, "landing_points")
-    parsed, quarantine = landing.parse_points(tables.landing_lines(spark, data_dir))
-    storage.write_parquet(parsed, os.path.join(path, "points"))
-    storage.write_parquet(quarantine, os.path.join(path, "quarantine"))
-    return spark.read.parquet(os.path.join(path, "points"))
+    """Parses the raw points CSV lines by header name, in one pass.
+
+    Writes the parsed rows (``status=parsed``) and the quarantined lines with
+    their reason (``status=quarantine``) and returns the parsed points.
+    """
+    written = _landing_parse(spark, data_dir, out_dir, "landing_points", "-points.csv", landing.POINT_FIELDS)
+    columns = ["file", "line_no", "season", *[n for n, _ in landing.POINT_FIELDS]]
+    return written.filter(F.col("status") == "parsed").select(*columns)
 
 
 def landing_matches_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parses the raw matches CSV lines by header name; writes the matches and the quarantine."""
-    path = _out(spark, out_dir, "landing_matches")
-    parsed, quarantine = landing.parse_matches(tables.landing_lines(spark, data_dir))
-    storage.write_parquet(parsed, os.path.join(path, "matches"))
-    storage.write_parquet(quarantine, os.path.join(path, "quarantine"))
-    return spark.read.parquet(os.path.join(path, "matches"))
+    """Parses the raw matches CSV lines by header name, in one pass.
+
+    Writes the parsed rows and the quarantined lines as for the points, and
+    returns the parsed matches.
+    """
+    written = _landing_parse(spark, data_dir, out_dir, "landing_matches", "-matches.csv", landing.MATCH_FIELDS)
+    columns = ["file", "line_no", "season", *[n for n, _ in landing.MATCH_FIELDS]]
+    return written.filter(F.col("status") == "parsed").select(*columns)
 
 
 def season_export(

@@ -34,6 +34,22 @@ def share_of_group(df: DataFrame, count: str, parent: Sequence[str], name: str =
     return df.withColumn(name, F.try_divide(F.col(count).cast("double"), total.cast("double")))
 
 
+def with_group_aggregate(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Puts each group's aggregates on every row of the group (a whole-partition window).
+
+    ``avg(x) OVER (PARTITION BY keys)`` sends every row of a key to one task.
+    Here the aggregates combine map-side first and are joined back on the
+    keys; a group holding a large share of the rows is then a skewed join
+    partition, which adaptive execution splits across tasks.  The join is
+    null-safe, so a null key forms its own group as it would in the window.
+    """
+    keys = list(keys)
+    summary = df.groupBy(*keys).agg(*aggregates)
+    renamed = summary.select(*[F.col(k).alias(f"_g_{k}") for k in keys], *[c for c in summary.columns if c not in keys])
+    on = [df[k].eqNullSafe(renamed[f"_g_{k}"]) for k in keys]
+    return df.join(renamed, on, "inner").drop(*[f"_g_{k}" for k in keys])
+
+
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int = 1) -> DataFrame:
     """The first ``n`` rows of each group in ``order``; plans as a group limit before the shuffle."""
     ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))

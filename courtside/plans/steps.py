@@ -238,8 +238,9 @@ def row_number(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned serve with the mean measured speed of its match, server and serve number."""
     clean = _clean(spark, data_dir).select("match_id", "PointNumber", "PointServer", "ServeNumber", "Speed_MPH")
-    group = Window.partitionBy("match_id", "PointServer", "ServeNumber")
-    return clean.withColumn("avg_serve_speed", F.avg(nulls.null_if("Speed_MPH", 0.0)).over(group))
+    return relational.with_group_aggregate(
+        clean, ["match_id", "PointServer", "ServeNumber"], F.avg(nulls.null_if("Speed_MPH", 0.0)).alias("avg_serve_speed")
+    )
 
 
 def share_of_group(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,3 +109,14 @@ def test_season_export_equals_stats_over_parsed_tables(spark, sf_small):
     direct = player_match_stats(points.select(*[n for n, _ in METRIC_POINT_FIELDS]), names.select("match_id", "player1", "player2"))
     exported = season_export_rows(lines)
     assert sorted(map(tuple, direct.collect()), key=repr) == sorted(map(tuple, exported.collect()), key=repr)
+
+
+def test_salted_header_join_equals_the_broadcast_join(spark, sf_small):
+    """Past the broadcast bound, lines meet their header through salted keys; the rows are the same."""
+    lines = tables.landing_lines(spark, sf_small)
+    for suffix, fields in (("-points.csv", landing.POINT_FIELDS), ("-matches.csv", landing.MATCH_FIELDS)):
+        broadcast = landing.check_lines(lines, suffix, fields)
+        salted = landing.check_lines(lines, suffix, fields, max_broadcast_headers=0)
+        assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+        want = sorted(map(tuple, broadcast.collect()), key=repr)
+        assert want and sorted(map(tuple, salted.collect()), key=repr) == want

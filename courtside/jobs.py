@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside import storage
-from courtside.plans import export, metrics, models, players, quality, reports, sketches
+from courtside.plans import export, metrics, models, players, quality, reports, serving, sketches
 from courtside.plans import matches as match_plans
 from courtside.schema import DEFAULT_EXPORT_DRAW, DEFAULT_EXPORT_SEASONS, POINT_SCHEMA, STATS_SCHEMA
 from courtside.sources import csv_files, landing, tables
@@ -214,6 +214,16 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.head_to_head(*_points_matches(spark, data_dir))
 
 
+def serve_plus_one_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of measured service points each player won within three shots, per season."""
+    return serving.serve_plus_one_rate(*_points_matches(spark, data_dir))
+
+
+def pressure_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each server's win rate on break points faced against other service points, per season."""
+    return serving.pressure_points(*_points_matches(spark, data_dir))
+
+
 def rally_length_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency of player 1's mean serve rally length in the default men's export."""
     return reports.rally_length_frequency(*_points_matches(spark, data_dir))

@@ -14,16 +14,28 @@ from courtside.schema import FLAG_COLUMNS, POINT_COLUMNS, SERVE_WIDTH_CODES
 POINT_KEY = ["match_id", "PointNumber"]
 
 
+def version_order() -> list[Column]:
+    """Newest version of a point first: latest ``ingested_at``, then latest ``recorded_at``.
+
+    Rows tied on both times but differing in content are ordered by their
+    remaining columns in schema order, so the pick never depends on row order
+    and a recomputed partition picks the same version.
+    """
+    rest = [c for c in POINT_COLUMNS if c not in (*POINT_KEY, "ingested_at", "recorded_at")]
+    return [F.col("ingested_at").desc(), F.col("recorded_at").desc(), *[F.col(c).asc_nulls_last() for c in rest]]
+
+
 def points_current(points: DataFrame) -> DataFrame:
     """The current version of every logged point.
 
-    Per (match_id, PointNumber) the row with the latest ``ingested_at`` wins,
-    then the latest ``recorded_at``; re-sent copies and corrections collapse.
+    Per (match_id, PointNumber) the first row in :func:`version_order` wins:
+    the latest ``ingested_at``, then the latest ``recorded_at``; re-sent copies
+    and corrections collapse.
     Rows without a point number are dropped.  The window is partitioned by the
     full point key, so no group is larger than the versions of one point, and
     the ``row_number() = 1`` filter plans as a group limit.
     """
-    latest = Window.partitionBy(*POINT_KEY).orderBy(F.col("ingested_at").desc(), F.col("recorded_at").desc())
+    latest = Window.partitionBy(*POINT_KEY).orderBy(*version_order())
     return (
         points.filter(F.col("PointNumber").isNotNull())
         .withColumn("_version", F.row_number().over(latest))

@@ -6,13 +6,25 @@ POINT_COLUMN_LIST = """match_id, PointNumber, SetWinner, PointServer, PointWinne
     P1NetPoint, P2NetPoint, P1NetPointWon, P2NetPointWon, P1BreakPoint, P2BreakPoint,
     P1BreakPointWon, P2BreakPointWon, SetNo, GameNo, P1Score, P2Score, recorded_at, ingested_at"""
 
+# Newest version of a point first; rows tied on both times are ordered by their other columns.
+VERSION_ORDER_SQL = """ingested_at DESC, recorded_at DESC,
+    SetWinner ASC NULLS LAST, PointServer ASC NULLS LAST, PointWinner ASC NULLS LAST, ServeNumber ASC NULLS LAST,
+    Speed_MPH ASC NULLS LAST, RallyCount ASC NULLS LAST, ServeWidth ASC NULLS LAST, ServeDepth ASC NULLS LAST,
+    ReturnDepth ASC NULLS LAST, WinnerShotType ASC NULLS LAST, P1DistanceRun ASC NULLS LAST,
+    P2DistanceRun ASC NULLS LAST, P1Ace ASC NULLS LAST, P2Ace ASC NULLS LAST, P1DoubleFault ASC NULLS LAST,
+    P2DoubleFault ASC NULLS LAST, P1UnfErr ASC NULLS LAST, P2UnfErr ASC NULLS LAST, P1Winner ASC NULLS LAST,
+    P2Winner ASC NULLS LAST, P1NetPoint ASC NULLS LAST, P2NetPoint ASC NULLS LAST, P1NetPointWon ASC NULLS LAST,
+    P2NetPointWon ASC NULLS LAST, P1BreakPoint ASC NULLS LAST, P2BreakPoint ASC NULLS LAST,
+    P1BreakPointWon ASC NULLS LAST, P2BreakPointWon ASC NULLS LAST, SetNo ASC NULLS LAST, GameNo ASC NULLS LAST,
+    P1Score ASC NULLS LAST, P2Score ASC NULLS LAST"""
+
 # Latest delivered row per (match_id, PointNumber).
 POINTS_CURRENT_SQL = f"""
 SELECT {POINT_COLUMN_LIST}
 FROM points
 WHERE PointNumber IS NOT NULL
 QUALIFY row_number() OVER (
-    PARTITION BY match_id, PointNumber ORDER BY ingested_at DESC, recorded_at DESC) = 1
+    PARTITION BY match_id, PointNumber ORDER BY {VERSION_ORDER_SQL}) = 1
 """
 
 # Keys whose rows describe more than one point once re-sent fields are ignored.

@@ -1,15 +1,16 @@
 """Reference SQL for the season, event, court and player reports, for DuckDB checks."""
 
 from courtside.plans.metrics_sql import MATCH_WINNER_SQL, PLAYER_MATCH_STATS_SQL
+from courtside.plans.quality_sql import VERSION_ORDER_SQL
 
 # Current versions of played points of known matches ("cp"), cleaned points ("d")
 # and one row per match ("m").
-REPORT_STEPS_SQL = """
+REPORT_STEPS_SQL = f"""
 WITH m AS (SELECT DISTINCT * FROM matches),
 cur AS (
     SELECT * FROM points WHERE PointNumber IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY match_id, PointNumber ORDER BY ingested_at DESC, recorded_at DESC) = 1
+        PARTITION BY match_id, PointNumber ORDER BY {VERSION_ORDER_SQL}) = 1
 ),
 cp AS (
     SELECT * FROM cur

@@ -179,12 +179,12 @@ def points_upsert(spark: SparkSession, stream: DataFrame, work_dir: str) -> Data
     """Merges each batch into a table keyed by (match_id, PointNumber).
 
     A row replaces the stored one when it was delivered later (ties: played
-    later).  Each batch stores its own winners per key; the table is the
+    later, then the fixed column order of ``quality.version_order``).  Each batch stores its own winners per key; the table is the
     latest version per key over all batches, so re-running a batch changes
     nothing and the order of batches does not matter.
     """
     checkpoint, table = _dirs(work_dir)
-    newest = [F.col("ingested_at").desc(), F.col("recorded_at").desc()]
+    newest = quality.version_order()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.filter(F.col("PointNumber").isNotNull()).withColumn(sinks.BATCH, F.lit(batch_id))

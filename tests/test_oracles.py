@@ -7,7 +7,7 @@ import os
 import pytest
 
 from courtside import jobs
-from courtside.plans import metrics_sql, players_sql, quality_sql, reports_sql
+from courtside.plans import metrics_sql, players_sql, quality_sql, reports_sql, serving_sql
 from tests.support import assert_same_rows, duck_connection, duck_frame
 
 CHECKED = {
@@ -58,6 +58,8 @@ CHECKED = {
     "player_season_rankings": reports_sql.PLAYER_SEASON_RANKINGS_SQL,
     "head_to_head": reports_sql.HEAD_TO_HEAD_SQL,
     "rally_length_frequency": reports_sql.RALLY_LENGTH_FREQUENCY_SQL,
+    "serve_plus_one_rate": serving_sql.SERVE_PLUS_ONE_RATE_SQL,
+    "pressure_points": serving_sql.PRESSURE_POINTS_SQL,
 }
 
 

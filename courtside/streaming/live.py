@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from courtside.functions.ids import id_event
 from courtside.plans.matches import is_played_point
 from courtside.plans.metrics import player_match_stats
-from courtside.plans.quality import lag_micros, whole_seconds
+from courtside.plans.quality import lag_micros, version_order, whole_seconds
 from courtside.schema import METRIC_POINT_COLUMNS, POINT_COLUMNS, POINT_SCHEMA, STATS_SCHEMA
 from courtside.streaming import sinks
 
@@ -179,12 +179,13 @@ def points_upsert(spark: SparkSession, stream: DataFrame, work_dir: str) -> Data
     """Merges each batch into a table keyed by (match_id, PointNumber).
 
     A row replaces the stored one when it was delivered later (ties: played
-    later, then the fixed column order of ``quality.version_order``).  Each batch stores its own winners per key; the table is the
-    latest version per key over all batches, so re-running a batch changes
+    later, then the fixed column order of ``version_order``).  Each batch
+    stores its own winners per key; the table is the latest version per key
+    over all batches, so re-running a batch changes
     nothing and the order of batches does not matter.
     """
     checkpoint, table = _dirs(work_dir)
-    newest = quality.version_order()
+    newest = version_order()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.filter(F.col("PointNumber").isNotNull()).withColumn(sinks.BATCH, F.lit(batch_id))

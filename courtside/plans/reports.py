@@ -410,32 +410,27 @@ def rally_length_frequency(
 
 
 # Point numbers per chunk when numbering a match's points (bounds each window).
-POINTS_PER_CHUNK = 4096
+POINTS_PER_CHUNK = 1 << 16
 
 
 def longest_point_streak(points: DataFrame, matches: DataFrame) -> DataFrame:
     """Longest run of consecutive points won by each side of each match.
 
-    Points are ordered by their number; runs come from positions computed per
-    chunk of point numbers (see :mod:`courtside.operators.sequence`), so a very
-    long match is numbered by many tasks.
+    Points are ordered by their number; runs are found per chunk of point
+    numbers and joined up across chunk edges (see
+    :func:`courtside.operators.sequence.runs`), so a very long match is spread
+    over many tasks.  Ties between equally long runs go to the earliest.
     """
     numbered = numbered_points(points, matches).select("match_id", "PointNumber", "PointWinner", "point_no")
     order = [F.col("point_no"), F.col("PointNumber")]
     chunk = F.floor(F.col("point_no") / POINTS_PER_CHUNK)
-    streaks = (
-        sequence.runs(numbered, ["match_id"], "PointWinner", order, chunk)
-        .groupBy("match_id", "PointWinner", "run_id")
-        .agg(
-            F.count(F.lit(1)).alias("length"),
-            F.min("pos").alias("first_pos"),
-            F.min_by("PointNumber", "pos").alias("starts_at"),
-        )
-        .filter(F.col("PointWinner").isin(1, 2))
+    streaks = sequence.runs(numbered, ["match_id"], "PointWinner", order, chunk, "PointNumber").filter(
+        F.col("PointWinner").isin(1, 2)
     )
+    earliest_longest = F.struct(F.col("length"), -F.col("chunk"), -F.col("run_no"))
     return streaks.groupBy("match_id", F.col("PointWinner").alias("side")).agg(
         F.max("length").cast("int").alias("longest"),
-        F.max_by("starts_at", F.struct(F.col("length"), -F.col("first_pos"))).alias("starts_at"),
+        F.max_by("PointNumber", earliest_longest).alias("starts_at"),
     )
 
 

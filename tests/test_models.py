@@ -110,6 +110,44 @@ def test_positions_and_prefix_sums_match_pandas(spark):
     assert got == want
 
 
+def _runs_by_brute_force(rows):
+    """Maximal runs of equal non-null values per key, in (t, tag) order, as (k, v, length, first tag, index)."""
+    out = []
+    for k in sorted({r[0] for r in rows}):
+        seq = sorted((r for r in rows if r[0] == k), key=lambda r: (r[1], r[3]))
+        i = index = 0
+        while i < len(seq):
+            j = i
+            while j + 1 < len(seq) and seq[i][2] is not None and seq[j + 1][2] == seq[i][2]:
+                j += 1
+            if seq[i][2] is not None:
+                out.append((k, seq[i][2], j - i + 1, seq[i][3], index))
+            index += 1
+            i = j + 1
+    return out
+
+
+def test_runs_across_chunk_edges_match_brute_force(spark):
+    # Made-up sequences: runs longer than a chunk, runs ending exactly on chunk edges,
+    # a null value inside a run, empty chunks (gaps in t) and a key with one row.
+    rng = np.random.default_rng(7)
+    rows = []
+    for i, v in enumerate([1] * 11 + [2] * 3 + [1] + [2] * 7 + [None, 2, 2] + [1] * 4):
+        rows.append(("a", i, v, f"a{i:03d}"))
+    for i in range(60):
+        rows.append(("b", int(i * 1.7), int(rng.integers(1, 3)), f"b{i:03d}"))
+    rows.append(("c", 100, 2, "c100"))
+    df = spark.createDataFrame(rows, "k string, t int, v int, tag string")
+    got = sequence.runs(df, ["k"], "v", [F.col("t"), F.col("tag")], F.floor(F.col("t") / 3), "tag")
+    got_rows = got.collect()
+    want = _runs_by_brute_force(rows)
+    assert sorted((r.k, r.v, r.length, r.tag) for r in got_rows) == sorted(w[:4] for w in want)
+    # (chunk, run_no) orders the runs of a key as the brute force does.
+    for k in ("a", "b", "c"):
+        ordered = [r.tag for r in sorted((r for r in got_rows if r.k == k), key=lambda r: (r.chunk, r.run_no))]
+        assert ordered == [w[3] for w in want if w[0] == k]
+
+
 def test_quantile_sketches_stay_within_rank_error(spark, sf_mid):
     got = jobs.approx_serve_speed_quantiles(spark, sf_mid).collect()
     pts = tables.points(spark, sf_mid)

@@ -64,12 +64,18 @@ def season_export_rows(
     lines: DataFrame,
     seasons: Iterable[int] = DEFAULT_EXPORT_SEASONS,
     draw: str = DEFAULT_EXPORT_DRAW,
+    staging_dir: str | None = None,
 ) -> DataFrame:
     """Player-match rows computed from the raw CSV drop, for the chosen seasons and draw.
 
     Matches are chosen by the season folder of their matches file and the draw
     digit of their id; a match listed twice counts once.  Malformed lines are
     left out (see :func:`courtside.sources.landing.parse_files`).
+
+    The metrics read their points three times (the rollup and its exact
+    repeat correction).  With ``staging_dir`` the parsed points of the chosen
+    draw are written there once as Parquet and read back, so the CSV lines are
+    split and typed once and each later read takes only the columns it needs.
     """
     seasons = list(seasons)
     parsed_points, _ = landing.parse_points(lines)
@@ -77,7 +83,12 @@ def season_export_rows(
     chosen = parsed_matches.filter(
         F.col("season").isin(*seasons) & (draw_digit("match_id") == draw) & F.col("match_id").isNotNull()
     ).select("match_id", "player1", "player2")
-    points = parsed_points.select(*METRIC_POINT_COLUMNS).filter(F.col("match_id").isNotNull())
+    points = parsed_points.select(*METRIC_POINT_COLUMNS).filter(
+        F.col("match_id").isNotNull() & (draw_digit("match_id") == draw)
+    )
+    if staging_dir is not None:
+        storage.write_parquet(points, staging_dir)
+        points = points.sparkSession.read.parquet(staging_dir)
     return player_match_stats(points, chosen)
 
 
@@ -88,12 +99,17 @@ def season_export(
     seasons: Iterable[int] = DEFAULT_EXPORT_SEASONS,
     draw: str = DEFAULT_EXPORT_DRAW,
     single_file: bool = False,
+    staging_dir: str | None = None,
 ) -> DataFrame:
     """The whole export: raw CSV lines in, one headed CSV (``NA`` for missing) out.
 
-    Overwrites ``out_dir`` and returns the rows parsed back from it by column name.
+    The parsed points are staged in ``staging_dir`` (by default a new folder
+    below the session's shared checkpoint folder), which also cuts the lineage
+    between parsing and the metrics.  Overwrites ``out_dir`` and returns the
+    rows parsed back from it by column name.
     """
-    rows = season_export_rows(lines, seasons, draw)
+    staging = staging_dir or storage.new_output_dir(spark, "season_export_points")
+    rows = season_export_rows(lines, seasons, draw, staging)
     csv_files.write_csv(rows, out_dir, single_file=single_file)
     return csv_files.read_csv(spark, out_dir, STATS_SCHEMA)
 

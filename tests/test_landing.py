@@ -101,14 +101,17 @@ def test_season_export_round_trips_through_csv(spark, sf_small, tmp_path):
     assert got == want
 
 
-def test_season_export_equals_stats_over_parsed_tables(spark, sf_small):
+def test_season_export_equals_stats_over_parsed_tables(spark, sf_small, tmp_path):
     lines = tables.landing_lines(spark, sf_small)
     points, _ = landing.parse_points(lines)
     matches, _ = landing.parse_matches(lines)
     names = matches.filter("season in (2016, 2017, 2018, 2019, 2021, 2022) and substring(match_id, 16, 1) = '1'")
     direct = player_match_stats(points.select(*[n for n, _ in METRIC_POINT_FIELDS]), names.select("match_id", "player1", "player2"))
+    want = sorted(map(tuple, direct.collect()), key=repr)
     exported = season_export_rows(lines)
-    assert sorted(map(tuple, direct.collect()), key=repr) == sorted(map(tuple, exported.collect()), key=repr)
+    assert want and sorted(map(tuple, exported.collect()), key=repr) == want
+    staged = season_export_rows(lines, staging_dir=str(tmp_path / "staged"))
+    assert sorted(map(tuple, staged.collect()), key=repr) == want
 
 
 def test_salted_header_join_equals_the_broadcast_join(spark, sf_small):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from courtside import jobs
 
@@ -37,3 +38,21 @@ def test_metric_queries_compute_only_what_they_return(spark, sf_small):
     plan = plan_text(jobs.aces(spark, sf_small))
     scans = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "PointNumber" in line]
     assert scans and not any("Speed_MPH" in line or "RallyCount" in line for line in scans)
+
+
+def test_point_dedup_keeps_one_row_per_task_before_the_shuffle(spark, sf_small):
+    plan = plan_text(jobs.points_current(spark, sf_small))
+    assert "WindowGroupLimit" in plan and "row_number(), 1, Partial" in plan
+
+
+def test_streaks_shuffle_point_rows_once_by_match_and_chunk(spark, sf_small):
+    df = jobs.longest_point_streak(spark, sf_small)
+    df.collect()
+    text = plan_text(df)
+    final_tree = text.split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
+    shuffled_by = [
+        re.search(rf"\({node}\) Exchange\n(?:.*\n)*?Arguments: (.*)", text).group(1)
+        for node in re.findall(r"\+- Exchange \((\d+)\)", final_tree)
+    ]
+    assert len([args for args in shuffled_by if "_chunk" in args]) == 1
+    assert "ReusedExchange" in final_tree

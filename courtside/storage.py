@@ -59,3 +59,15 @@ def write_parquet(df, path: str, partition_by=None, mode: str = "overwrite", dyn
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def staged(spark: SparkSession, df, name: str):
+    """Writes ``df`` once to a new table below the shared folder and returns the table.
+
+    Iterative jobs read their input many times; reading a written table cuts
+    the lineage (a lost executor re-reads files instead of recomputing the
+    plan) and makes every pass a pruned columnar scan.
+    """
+    path = new_output_dir(spark, name)
+    write_parquet(df, path)
+    return spark.read.parquet(path)

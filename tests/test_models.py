@@ -179,3 +179,31 @@ def test_heavy_matches_lists_every_match_above_one_percent(spark, sf_small):
             assert got[match_id].rows == n and got[match_id].share == pytest.approx(share)
         if share < 0.005:
             assert match_id not in got
+
+
+def test_match_features_equal_running_means_by_brute_force(spark, sf_small):
+    pts, m = tables.points(spark, sf_small), tables.matches(spark, sf_small)
+    got = models.match_features(pts, m).toPandas().set_index("match_id").sort_index()
+    dims = m.select("match_id", "scheduled_at").dropDuplicates(["match_id"])
+    rows = (
+        reports.stats_with_winner(pts, m)
+        .filter(F.col("player_id").isNotNull())
+        .join(dims, "match_id")
+        .withColumn("won_i", F.col("won").cast("double"))
+        .toPandas()
+        .sort_values(["player_id", "scheduled_at", "match_id"])
+    )
+    for s in models.FORM_STATS:
+        value = rows[s].astype("float64")
+        present = value.notna().astype("float64")
+        total_before = value.fillna(0.0).groupby(rows.player_id).cumsum() - value.fillna(0.0)
+        count_before = present.groupby(rows.player_id).cumsum() - present
+        rows[s] = np.where(count_before > 0, total_before / count_before.where(count_before > 0, 1.0), 0.0)
+    one = rows[rows.PointServer == 1].set_index("match_id")
+    two = rows[rows.PointServer == 2].set_index("match_id")
+    both = one.index.intersection(two.index)
+    assert len(both) > 0 and sorted(got.index) == sorted(both)
+    for s in models.FORM_STATS:
+        want = (one.loc[both, s] - two.loc[both, s]).sort_index()
+        assert np.allclose(got[f"d_{s}"].to_numpy(), want.to_numpy(), rtol=1e-9, atol=1e-12)
+    assert (got.player1_won == (got.MatchWinner == 1).astype(float)).all()

@@ -5,7 +5,9 @@ over the training rows: the gradient and the Hessian of the log-likelihood are
 sums over rows, so they are computed in parallel with a map-side combine, and
 only a k-vector and a k-by-k matrix (k = number of features) reach the driver,
 where the k-by-k system is solved.  The result is the exact maximum-likelihood
-fit, usually within ten steps.
+fit, usually within ten steps.  When features are collinear (for example a
+column that is 0 on every row), the minimum-norm step is taken, so the
+redundant directions get no weight instead of failing the fit.
 """
 
 from __future__ import annotations
@@ -48,7 +50,9 @@ def fit_logistic(
         for i in range(k):
             for j in range(i, k):
                 hess[i, j] = hess[j, i] = got[f"h{i}_{j}"] or 0.0
-        step = np.linalg.solve(hess, grad)
+        # The minimum-norm solution equals the plain solve for an invertible
+        # Hessian and stays defined when a feature is constant or duplicated.
+        step = np.linalg.lstsq(hess, grad, rcond=None)[0]
         beta = beta + step
         if np.max(np.abs(step)) < tolerance:
             break

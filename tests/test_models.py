@@ -207,3 +207,18 @@ def test_match_features_equal_running_means_by_brute_force(spark, sf_small):
         want = (one.loc[both, s] - two.loc[both, s]).sort_index()
         assert np.allclose(got[f"d_{s}"].to_numpy(), want.to_numpy(), rtol=1e-9, atol=1e-12)
     assert (got.player1_won == (got.MatchWinner == 1).astype(float)).all()
+
+
+def test_logistic_fit_gives_a_constant_zero_feature_no_weight(spark):
+    # Made-up rows: one informative feature, and a column that is 0 everywhere (a singular Hessian).
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=400)
+    y = (rng.random(400) < 1 / (1 + np.exp(-(0.3 + 1.2 * x)))).astype(float)
+    df = spark.createDataFrame(
+        [(1.0, float(a), 0.0, float(b)) for a, b in zip(x, y)], "intercept double, x double, z double, y double"
+    )
+    full, n = logistic.fit_logistic(df, ["intercept", "x", "z"], "y")
+    reduced, _ = logistic.fit_logistic(df, ["intercept", "x"], "y")
+    assert n == 400
+    assert full[2] == 0.0
+    assert np.allclose(full[:2], reduced, rtol=1e-8, atol=1e-10)

@@ -3,8 +3,9 @@
 Each round is one join of the edges with the current node values and one
 aggregation; the node table is checkpointed to the shared checkpoint folder
 every round, which cuts the growing lineage and lets a lost executor be
-recovered from the last round instead of from the start.  Only one number per
-round (the convergence measure) reaches the driver.
+recovered from the last round instead of from the start.  Only a few numbers per
+round (the convergence measure, and for PageRank the dangling mass) reach
+the driver.
 """
 
 from __future__ import annotations
@@ -73,8 +74,9 @@ def pagerank(
     nodes = nodes.checkpoint()
     n = nodes.count()
     scores = nodes.select("node", "has_out", F.lit(1.0 / n).alias("score")).checkpoint()
+    dangling_mass = F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0))
+    dangling = scores.agg(dangling_mass).first()[0]
     for _ in range(max_rounds):
-        dangling = scores.filter(~F.col("has_out")).agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
         inflow = (
             transitions.join(scores, transitions.src == scores.node)
             .groupBy(F.col("dst").alias("node"))
@@ -90,7 +92,8 @@ def pagerank(
             F.col("score").alias("_prev"),
         )
         nxt = nxt.checkpoint()
-        delta = nxt.agg(F.sum(F.abs(F.col("score") - F.col("_prev")))).first()[0]
+        # One pass gives the change of this round and the dangling mass of the next.
+        delta, dangling = nxt.agg(F.sum(F.abs(F.col("score") - F.col("_prev"))), dangling_mass).first()
         scores = nxt.drop("_prev")
         if delta < tolerance:
             break

@@ -70,20 +70,32 @@ def duck(sf_small):
     return duck_connection(sf_small)
 
 
-@pytest.mark.parametrize("name", sorted(CHECKED))
-def test_query_matches_reference_sql(spark, sf_small, duck, name, tmp_path):
-    job = getattr(jobs, name)
-    if name == "points_validation":
-        df = job(spark, sf_small, out_dir=str(tmp_path / "checked"))
-    else:
-        df = job(spark, sf_small)
-    assert_same_rows(df, duck_frame(duck, CHECKED[name]))
-
-
-def test_flagship_matches_on_odd_rows(spark, data_root):
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
     """The copy of the tables with nulls, repeated rows and repeated keys."""
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd-rows folder next to the scale folders")
-    want = duck_frame(duck_connection(odd), metrics_sql.PLAYER_MATCH_STATS_SQL)
-    assert_same_rows(jobs.player_match_stats(spark, odd), want)
+    return odd
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_dir):
+    return duck_connection(odd_dir)
+
+
+def _run(spark, name, data_dir, tmp_path):
+    job = getattr(jobs, name)
+    if name == "points_validation":
+        return job(spark, data_dir, out_dir=str(tmp_path / "checked"))
+    return job(spark, data_dir)
+
+
+@pytest.mark.parametrize("name", sorted(CHECKED))
+def test_query_matches_reference_sql(spark, sf_small, duck, name, tmp_path):
+    assert_same_rows(_run(spark, name, sf_small, tmp_path), duck_frame(duck, CHECKED[name]))
+
+
+@pytest.mark.parametrize("name", sorted(CHECKED))
+def test_query_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_duck, name, tmp_path):
+    assert_same_rows(_run(spark, name, odd_dir, tmp_path), duck_frame(odd_duck, CHECKED[name]))

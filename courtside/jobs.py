@@ -224,6 +224,11 @@ def pressure_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.pressure_points(*_points_matches(spark, data_dir))
 
 
+def return_points_won_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of return points each player won, overall and per serve number, per season."""
+    return serving.return_points_won_rate(*_points_matches(spark, data_dir))
+
+
 def rally_length_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency of player 1's mean serve rally length in the default men's export."""
     return reports.rally_length_frequency(*_points_matches(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Serving reports per registered player and season.
+"""Serving and returning reports per registered player and season.
 
 Both follow the report pattern: count per match and serving side first (the
 partial aggregation combines a match's rows inside each task, so a match with
@@ -21,12 +21,12 @@ from courtside.plans.quality import current_played_points
 SERVE_PLUS_ONE_SHOTS = 3
 
 
-def _per_player_season(per_side: DataFrame, matches: DataFrame, sums: list[str]) -> DataFrame:
-    """Adds per-(match, server) counts up per registered player and season."""
+def _per_player_season(
+    per_side: DataFrame, matches: DataFrame, sums: list[str], side: str = "PointServer"
+) -> DataFrame:
+    """Adds per-(match, side) counts up per registered player and season; ``side`` names the side column."""
     dims = unique_matches(matches.select("match_id", "season", "player1_id", "player2_id"))
-    player = F.when(F.col("PointServer") == 1, F.col("player1_id")).when(
-        F.col("PointServer") == 2, F.col("player2_id")
-    )
+    player = F.when(F.col(side) == 1, F.col("player1_id")).when(F.col(side) == 2, F.col("player2_id"))
     return (
         per_side.join(dims, "match_id", "inner")
         .select("season", player.alias("player_id"), *sums)
@@ -89,3 +89,43 @@ def pressure_points(points: DataFrame, matches: DataFrame) -> DataFrame:
     saved = ratio(F.col("break_points_saved"), F.col("break_points_faced"))
     held = ratio(F.col("other_won"), F.col("other_points"))
     return totals.withColumns({"saved_rate": saved, "other_won_rate": held, "pressure_gap": saved - held})
+
+
+def return_points_won_rate(points: DataFrame, matches: DataFrame) -> DataFrame:
+    """Share of the opponent's service points each player won while receiving, per season.
+
+    The receiver is the side that is not serving.  The overall rate counts
+    every service point of the opponent; the first- and second-serve rates
+    count only points played on that serve (serve number 0 is in neither).
+    """
+    receiver_won = F.col("PointWinner") == 3 - F.col("PointServer")
+    first = F.col("ServeNumber") == 1
+    second = F.col("ServeNumber") == 2
+    per_side = (
+        _served(points, matches)
+        .groupBy("match_id", (3 - F.col("PointServer")).alias("receiver"))
+        .agg(
+            F.count(F.lit(1)).alias("return_points"),
+            F.count_if(receiver_won).alias("return_points_won"),
+            F.count_if(first).alias("first_serve_returns"),
+            F.count_if(first & receiver_won).alias("first_serve_returns_won"),
+            F.count_if(second).alias("second_serve_returns"),
+            F.count_if(second & receiver_won).alias("second_serve_returns_won"),
+        )
+    )
+    sums = [
+        "return_points",
+        "return_points_won",
+        "first_serve_returns",
+        "first_serve_returns_won",
+        "second_serve_returns",
+        "second_serve_returns_won",
+    ]
+    totals = _per_player_season(per_side, matches, sums, side="receiver")
+    return totals.withColumns(
+        {
+            "rate": ratio(F.col("return_points_won"), F.col("return_points")),
+            "first_serve_rate": ratio(F.col("first_serve_returns_won"), F.col("first_serve_returns")),
+            "second_serve_rate": ratio(F.col("second_serve_returns_won"), F.col("second_serve_returns")),
+        }
+    )

@@ -8,6 +8,9 @@ served AS (
     SELECT m.season,
            CASE cp.PointServer WHEN 1 THEN m.player1_id WHEN 2 THEN m.player2_id END AS player_id,
            cp.PointWinner = cp.PointServer AS server_won,
+           CASE cp.PointServer WHEN 1 THEN m.player2_id WHEN 2 THEN m.player1_id END AS receiver_id,
+           cp.PointWinner = 3 - cp.PointServer AS receiver_won,
+           cp.ServeNumber,
            cp.RallyCount,
            CASE cp.PointServer WHEN 1 THEN cp.P2BreakPoint ELSE cp.P1BreakPoint END AS returner_bp
     FROM cp JOIN m USING (match_id)
@@ -42,3 +45,22 @@ SELECT *,
            - CAST(other_won AS DOUBLE) / nullif(other_points, 0) AS pressure_gap
 FROM totals
 """
+
+RETURN_POINTS_WON_RATE_SQL = _SERVED_SQL + """,
+totals AS (
+    SELECT season, receiver_id AS player_id,
+           count(*) AS return_points,
+           count(*) FILTER (WHERE receiver_won) AS return_points_won,
+           count(*) FILTER (WHERE ServeNumber = 1) AS first_serve_returns,
+           count(*) FILTER (WHERE ServeNumber = 1 AND receiver_won) AS first_serve_returns_won,
+           count(*) FILTER (WHERE ServeNumber = 2) AS second_serve_returns,
+           count(*) FILTER (WHERE ServeNumber = 2 AND receiver_won) AS second_serve_returns_won
+    FROM served WHERE receiver_id IS NOT NULL
+    GROUP BY season, receiver_id
+)
+SELECT *,
+       CAST(return_points_won AS DOUBLE) / nullif(return_points, 0) AS rate,
+       CAST(first_serve_returns_won AS DOUBLE) / nullif(first_serve_returns, 0) AS first_serve_rate,
+       CAST(second_serve_returns_won AS DOUBLE) / nullif(second_serve_returns, 0) AS second_serve_rate
+FROM totals
+"""

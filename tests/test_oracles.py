@@ -62,6 +62,7 @@ CHECKED = {
     "player_form_rolling": reports_sql.PLAYER_FORM_ROLLING_SQL,
     "serve_plus_one_rate": serving_sql.SERVE_PLUS_ONE_RATE_SQL,
     "pressure_points": serving_sql.PRESSURE_POINTS_SQL,
+    "return_points_won_rate": serving_sql.RETURN_POINTS_WON_RATE_SQL,
 }
 
 

@@ -21,7 +21,8 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` and is
     treated as undirected.  Labels spread one hop per round along both
-    directions until no label changes.
+    directions until no label changes.  Fails rather than return labels
+    that have not settled within ``max_rounds``.
     """
     ensure_checkpoint_dir(spark)
     links = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -44,8 +45,8 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         )
         labels = nxt.select("node", "component")
         if nxt.filter("_moved").count() == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 
 
 def pagerank(

@@ -40,6 +40,25 @@ def test_components_match_union_find(spark, sf_small):
     assert got == want
 
 
+def _chain_graph(spark, length):
+    """A path of ``length`` nodes with shuffled ids, a triangle, a self-loop node and a lone node.
+
+    Labels travel one hop per round, so the path needs about ``length`` rounds.
+    """
+    ids = [int(x) for x in np.random.default_rng(7).permutation(np.arange(1000, 1000 + length))]
+    edges = [(a, b) for a, b in zip(ids, ids[1:])]
+    edges += [(5, 6), (6, 7), (7, 5), (9, 9), (5, 6)]
+    nodes = spark.createDataFrame([(x,) for x in [*ids, 5, 6, 7, 9, 11]], "node long")
+    want = {x: min(ids) for x in ids} | {5: 5, 6: 5, 7: 5, 9: 9, 11: 11}
+    return nodes, spark.createDataFrame(edges, "src long, dst long"), want
+
+
+def test_components_fail_when_not_settled(spark):
+    nodes, edges, _ = _chain_graph(spark, 100)
+    with pytest.raises(RuntimeError):
+        graph.connected_components(spark, nodes, edges, max_rounds=2)
+
+
 def test_pagerank_matches_power_iteration(spark):
     # Made-up results: loser -> winner edges, node 4 never wins, node 5 never loses.
     edges = [(1, 2), (2, 3), (3, 1), (1, 3), (4, 3), (2, 5), (3, 5)]

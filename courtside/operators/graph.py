@@ -16,36 +16,41 @@ from pyspark.sql import functions as F
 from courtside.storage import ensure_checkpoint_dir
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Smallest node id reachable from every node (``node``, ``component``).
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` and is
-    treated as undirected.  Labels spread one hop per round along both
-    directions until no label changes.  Fails rather than return labels
-    that have not settled within ``max_rounds``.
+    treated as undirected.  Every round hangs the larger neighbours of each
+    node below its smallest neighbour, then does the same with the smaller
+    ones, so that components shrink to stars around their smallest node in a
+    number of rounds that grows with the logarithm of their size.  Fails rather than
+    return labels that have not settled within ``max_rounds``.
     """
     ensure_checkpoint_dir(spark)
-    links = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = links.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("component", F.col("node")).checkpoint()
+    pairs = (
+        edges.filter(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+        .distinct()
+        .checkpoint()
+    )
+    state = None
     for _ in range(max_rounds):
-        offered = (
-            links.join(labels, links.src == labels.node)
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("component").alias("offer"))
-        )
-        nxt = (
-            labels.join(offered, "node", "left")
-            .select(
-                "node",
-                F.least("component", F.coalesce("offer", "component")).alias("component"),
-                F.coalesce(F.col("offer") < F.col("component"), F.lit(False)).alias("_moved"),
+        found = pairs.agg(F.count("*"), F.expr("bit_xor(xxhash64(hi, lo))")).first()
+        if found == state or not found[0]:
+            stars = pairs.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+            return nodes.select("node").distinct().join(stars, "node", "left").select(
+                "node", F.coalesce("component", "node").alias("component")
             )
-            .checkpoint()
+        state = found
+        both = pairs.select(F.col("hi").alias("node"), F.col("lo").alias("other")).union(pairs.select("lo", "hi"))
+        least = both.groupBy("node").agg(F.min("other").alias("least"))
+        large = both.filter("other > node").join(least, "node").select(
+            F.col("other").alias("node"), F.least("least", "node").alias("other")
         )
-        labels = nxt.select("node", "component")
-        if nxt.filter("_moved").count() == 0:
-            return labels
+        large = large.distinct()
+        root = large.groupBy("node").agg(F.min("other").alias("root"))
+        small = large.join(root, "node").filter("other != root").select("other", "root")
+        pairs = root.union(small).toDF("hi", "lo").distinct().checkpoint()
     raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 
 

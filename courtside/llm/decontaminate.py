@@ -158,19 +158,21 @@ def contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, **
 
 def decontaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark window, with all their columns."""
-    text_col = options.get("text_col", "text")
-    items = _item_blocks(benchmark, options.get("item_col", "item_id"), options.get("item_text_col", "text"), 8 << 20)
-    kept = docs
-    for block in items:
+    text_col, item_text_col = options.get("text_col", "text"), options.get("item_text_col", "text")
+    blocks = _item_blocks(benchmark, options.get("item_col", "item_id"), item_text_col, options.get("block_bytes", 8 << 20))
+    for block in blocks:
         search = spark.sparkContext.broadcast(WindowSearch(block, options.get("window", 10)))
+        docs = docs.filter(_free_of(search)(F.col(text_col).cast("binary")))
+    return docs
 
-        @F.pandas_udf("boolean")
-        def clean(texts: Iterator[pd.Series], search=search) -> Iterator[pd.Series]:
-            for batch in texts:
-                yield pd.Series([not _touched(search.value, data) for data in batch], dtype=bool)
 
-        kept = kept.filter(clean(F.col(text_col).cast("binary")))
-    return kept
+def _free_of(search):
+    @F.pandas_udf("boolean")
+    def clean(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            yield pd.Series([not _touched(search.value, data) for data in batch], dtype=bool)
+
+    return clean
 
 
 def _touched(table: WindowSearch, data: bytes | None) -> bool:

@@ -51,12 +51,16 @@ def nearest_lattice_points(points: np.ndarray) -> np.ndarray:
 
 
 def cells(unit: np.ndarray, tables: int, neighbours: int, scale: float) -> np.ndarray:
-    """Keys of the cells of every vector, by table; its own cell first, then the nearest neighbours."""
+    """Keys of the cells of every vector, by table; its own cell first, then the nearest neighbours.
+
+    ``scale`` is the size of a projected direction against that of a cell; it
+    grows with the square root of the vectors' length, as a projection shrinks.
+    """
     found = []
     for table in range(tables):
         random = np.random.default_rng([table, unit.shape[1]])
         directions = np.linalg.qr(random.normal(size=(max(8, unit.shape[1]), 8)))[0][: unit.shape[1]]
-        points = unit @ directions * scale
+        points = unit @ directions * (scale * np.sqrt(unit.shape[1]))
         home = nearest_lattice_points(points)
         step = np.argsort(-((points - home) @ STEPS.T), axis=1, kind="stable")[:, :neighbours]
         all_cells = np.concatenate([home[:, None], home[:, None] + STEPS[step]], axis=1)
@@ -134,7 +138,7 @@ def near_duplicate_vectors(
     threshold: float = 0.95,
     tables: int = 5,
     neighbours: int = 4,
-    scale: float = 6.0,
+    scale: float = 0.75,
     block_rows: int = 2048,
     id_col: str = "vec_id",
     vector_col: str = "embedding",

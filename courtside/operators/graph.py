@@ -66,7 +66,8 @@ def pagerank(
     ``edges`` has ``src``, ``dst`` and ``weight``.  With probability
     ``damping`` the walk follows an out-edge in proportion to its weight,
     otherwise it jumps to a uniformly chosen node; nodes without out-edges
-    always jump.  Scores sum to 1.
+    always jump.  Scores sum to 1.  Fails rather than return scores that have
+    not settled within ``max_rounds``.
     """
     ensure_checkpoint_dir(spark)
     weighted = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
@@ -102,5 +103,5 @@ def pagerank(
         delta, dangling = nxt.agg(F.sum(F.abs(F.col("score") - F.col("_prev"))), dangling_mass).first()
         scores = nxt.drop("_prev")
         if delta < tolerance:
-            break
-    return scores.select("node", "score")
+            return scores.select("node", "score")
+    raise RuntimeError(f"scores did not settle within {max_rounds} rounds")

@@ -29,7 +29,10 @@ def _linear(features: Sequence[str], beta: np.ndarray) -> Column:
 def fit_logistic(
     rows: DataFrame, features: Sequence[str], label: str, max_steps: int = 50, tolerance: float = 1e-10
 ) -> tuple[np.ndarray, int]:
-    """Coefficients for ``features`` (include an intercept column yourself) and the row count."""
+    """Coefficients for ``features`` (include an intercept column yourself) and the row count.
+
+    Fails rather than return coefficients that have not settled within ``max_steps``.
+    """
     features = list(features)
     k = len(features)
     beta = np.zeros(k)
@@ -54,9 +57,9 @@ def fit_logistic(
         # Hessian and stays defined when a feature is constant or duplicated.
         step = np.linalg.lstsq(hess, grad, rcond=None)[0]
         beta = beta + step
-        if np.max(np.abs(step)) < tolerance:
-            break
-    return beta, int(n or 0)
+        if np.max(np.abs(step)) < tolerance * max(1.0, np.max(np.abs(beta))):
+            return beta, int(n or 0)
+    raise RuntimeError(f"the coefficients did not settle within {max_steps} steps")
 
 
 def predict_probability(rows: DataFrame, features: Sequence[str], beta: np.ndarray) -> Column:

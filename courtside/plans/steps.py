@@ -179,8 +179,8 @@ def count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def max_skip_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Direction shares collapsed to one row per match and server (largest non-null value)."""
-    shares = serve_width_shares(spark, data_dir)
+    """First-serve direction shares collapsed to one row per match and server (largest non-null value)."""
+    shares = serve_width_shares(spark, data_dir).filter(F.col("ServeNumber") == 1)
     return shares.groupBy("match_id", "PointServer").agg(
         *[F.max(F.when(F.col("ServeWidth") == code, F.col("share"))).alias(code) for code in SERVE_WIDTH_CODES]
     )
@@ -283,8 +283,8 @@ def stack_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     points, matches = _pm(spark, data_dir)
     ensure_checkpoint_dir(spark)
     stats = metrics.player_match_stats(points, matches).withColumn("season", id_season("match_id")).checkpoint()
-    seasons = sorted(r[0] for r in stats.select("season").distinct().collect() if r[0] is not None)
-    return relational.stack_frames([stats.filter(F.col("season") == season) for season in seasons])
+    seasons = [r[0] for r in stats.select("season").distinct().orderBy("season").collect()]
+    return relational.stack_frames([stats.filter(F.col("season").eqNullSafe(season)) for season in seasons])
 
 
 def unpivot_sides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,8 +341,9 @@ def null_if(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_if_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-match mean distances with the 0 sentinel removed from every numeric column."""
-    return nulls.null_if_all_columns(mean_skip_null(spark, data_dir).fillna(0.0), 0.0)
+    """Distance and speed of every cleaned point, with 0 (not measured) turned into null in every numeric column."""
+    measured = _clean(spark, data_dir).select("match_id", "PointNumber", "P1DistanceRun", "P2DistanceRun", "Speed_MPH")
+    return nulls.null_if_all_columns(measured, 0.0)
 
 
 def null_where(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,12 +352,13 @@ def null_where(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def if_else(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each match side's player name; a missing side code gives a missing name."""
+    """Each match side's player name; a side code other than 1 and 2 gives a missing name."""
     per_side = _clean(spark, data_dir).select("match_id", "PointServer").distinct()
     names = match_plans.unique_matches(tables.matches(spark, data_dir).select("match_id", "player1", "player2"))
     joined = per_side.join(names, "match_id")
+    second = F.when(F.col("PointServer") == 2, F.col("player2"))
     return joined.select(
-        "match_id", "PointServer", nulls.if_else(F.col("PointServer") == 1, F.col("player1"), F.col("player2")).alias("player")
+        "match_id", "PointServer", nulls.if_else(F.col("PointServer") == 1, F.col("player1"), second).alias("player")
     )
 
 
@@ -386,9 +388,12 @@ def substring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aces of both players added and divided by the service points (division by zero is null)."""
+    """Aces of both players added and divided by the service points.
+
+    One missing ace flag makes the total unknown; division by zero is null.
+    """
     clean = _clean(spark, data_dir)
     per_server = clean.groupBy("match_id", "PointServer").agg(
-        (F.sum("P1Ace") + F.sum("P2Ace")).alias("aces"), F.count(F.lit(1)).alias("service_points")
+        (nulls.strict_sum("P1Ace") + nulls.strict_sum("P2Ace")).alias("aces"), F.count(F.lit(1)).alias("service_points")
     )
     return per_server.withColumn("aces_per_point", nulls.ratio(F.col("aces"), F.col("service_points")))

@@ -73,6 +73,12 @@ def first_documents(phrases: list[bytes], firsts: np.ndarray, length: int) -> li
     return np.split(least[equal], np.cumsum(sizes)[:-1])
 
 
+def small_frames(frames: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        for start in range(0, len(frame), rows):
+            yield frame.iloc[start : start + rows]
+
+
 def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = 50) -> DataFrame:
     """Starts of strings that a document with a smaller id has too: ``id`` and ``spans`` of (``start``, ``mask``).
 
@@ -81,39 +87,47 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = 50) -> Da
     """
 
     def triggers(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for doc, data in zip(frame["id"], frame["data"]):
-                yield pd.DataFrame({"id": doc, "trigger": np.unique(parse(data, length)[0])})
+        for part in small_frames(frames):
+            own = [np.unique(parse(data, length)[0]) for data in part["data"]]
+            ids = np.repeat(part["id"].to_numpy(), [len(t) for t in own])
+            yield pd.DataFrame({"id": ids, "trigger": np.concatenate(own)})
 
     found = docs.mapInPandas(triggers, "id long, trigger long")
     shared = found.groupBy("trigger").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("trigger")
     wanted = found.join(shared, "trigger").groupBy("id").agg(F.collect_list("trigger").alias("shared"))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for doc, data, shared in zip(frame["id"], frame["data"], frame["shared"]):
+        for part in small_frames(frames):
+            triggers, starts, phrases, counts = [], [], [], []
+            for data, shared in zip(part["data"], part["shared"]):
                 trigger, start, n = parse(data, length)
                 own = np.isin(trigger, shared)
-                trigger, start, n = trigger[own], start[own], n[own]
-                phrase = [data[a : a + k + length - 1] for a, k in zip(start.tolist(), n.tolist())]
-                yield pd.DataFrame({"id": doc, "trigger": trigger, "start": start, "phrase": phrase})
+                triggers.append(trigger[own])
+                starts.append(start[own])
+                counts.append(int(own.sum()))
+                phrases += [data[a : a + k + length - 1] for a, k in zip(start[own].tolist(), n[own].tolist())]
+            ids = np.repeat(part["id"].to_numpy(), counts)
+            columns = {"id": ids, "trigger": np.concatenate(triggers), "start": np.concatenate(starts), "phrase": phrases}
+            yield pd.DataFrame(columns)
 
     phrases = docs.join(wanted, "id").mapInPandas(cut, "id long, trigger long, start int, phrase binary")
-    phrases = staged(spark, phrases, "phrases")
-    dictionary = phrases.groupBy("trigger", "phrase").agg(F.min("id").alias("first"))
-    dictionary = staged(spark, dictionary, "phrase-dictionary")
-    parts = max(1, dictionary.count() // 50_000)
+    # Two hashes stand for a phrase, so that its bytes are moved only into the dictionary.
+    keys = [F.xxhash64("phrase").alias("key"), F.xxhash64(F.lit(1), "phrase").alias("key2")]
+    phrases = staged(spark, phrases.select("id", "start", "trigger", "phrase", *keys), "phrases")
+    dictionary = phrases.groupBy("key", "key2", "trigger", "phrase").agg(F.min("id").alias("first"))
+    parts = max(1, phrases.count() // 100_000)
 
     def order(frame: pd.DataFrame) -> pd.DataFrame:
         firsts = first_documents(frame["phrase"].tolist(), frame["first"].to_numpy(), length)
-        return frame.assign(firsts=firsts)[["trigger", "phrase", "firsts"]]
+        return frame.assign(firsts=firsts)[["key", "key2", "firsts"]]
 
     ordered = dictionary.groupBy(F.pmod("trigger", F.lit(parts)).alias("part")).applyInPandas(
-        lambda frame: order(frame), "trigger long, phrase binary, firsts array<long>"
+        lambda frame: order(frame), "key long, key2 long, firsts array<long>"
     )
     repeated = F.transform("firsts", lambda first: first < F.col("id"))
     return (
-        phrases.join(ordered, ["trigger", "phrase"])
+        phrases.select("id", "start", "key", "key2")
+        .join(ordered, ["key", "key2"])
         .select("id", "start", repeated.alias("mask"))
         .filter(F.exists("mask", lambda m: m))
         .groupBy("id")

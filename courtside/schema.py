@@ -72,8 +72,8 @@ EXTRA_POINT_FIELDS = [
     ("GameNo", T.IntegerType()),
     ("P1Score", T.StringType()),
     ("P2Score", T.StringType()),
-    ("recorded_at", T.TimestampType()),
-    ("ingested_at", T.TimestampType()),
+    ("recorded_at", T.TimestampNTZType()),
+    ("ingested_at", T.TimestampNTZType()),
 ]
 POINT_FIELDS = METRIC_POINT_FIELDS + EXTRA_POINT_FIELDS
 POINT_COLUMNS = [name for name, _ in POINT_FIELDS]
@@ -94,7 +94,7 @@ MATCH_FIELDS = [
     ("player1_id", T.LongType()),
     ("player2_id", T.LongType()),
     ("status", T.StringType()),
-    ("scheduled_at", T.TimestampType()),
+    ("scheduled_at", T.TimestampNTZType()),
 ]
 MATCH_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in MATCH_FIELDS])
 

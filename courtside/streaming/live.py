@@ -83,6 +83,7 @@ WINDOW_SCHEMA = T.StructType(
         T.StructField("points", T.LongType()),
     ]
 )
+FRONTIER_SCHEMA = T.StructType([T.StructField("delivered", T.TimestampNTZType())])
 
 
 def windowed_point_counts(
@@ -91,26 +92,46 @@ def windowed_point_counts(
     """Points played per event in fixed windows of play time, leaving out rows delivered too late.
 
     A row is too late when it reaches the store more than ``too_late_seconds``
-    after it was played.  The watermark on ``recorded_at`` trails the newest
-    play time by the same limit, so a row that is not too late is never
-    dropped by it, and the state of a window is freed once no row that is not
-    too late can still fall into it.
+    after it was played.  Every batch writes its own counts, and the result adds
+    them up, so it is the same however the input was cut or ordered.
+
+    Once rows delivered in order can no longer fall into a window, the window is
+    also written, a single time, to the table ``closed`` below ``work_dir``.
     """
     checkpoint, table = _dirs(work_dir)
-    kept = stream.filter(
-        is_played_point() & (lag_micros() <= F.lit(too_late_seconds * 1_000_000))
-    ).withWatermark("recorded_at", f"{too_late_seconds} seconds")
-    counts = kept.groupBy(id_event("match_id").alias("event"), F.window("recorded_at", f"{minutes} minutes")).agg(
-        F.count(F.lit(1)).alias("points")
-    )
-    rows = counts.select(
-        "event",
-        F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("window.end").cast("timestamp_ntz").alias("window_end"),
-        "points",
-    )
-    sinks.run_available(rows, checkpoint, lambda df, bid: sinks.write_batch(df, table, bid))
-    return sinks.latest_per_key(sinks.read_batches(spark, table, WINDOW_SCHEMA), ["event", "window_start"])
+    frontier, closed = os.path.join(work_dir, "frontier"), closed_windows_dir(work_dir)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.filter(is_played_point() & (lag_micros() <= F.lit(too_late_seconds * 1_000_000)))
+        counts = kept.groupBy(id_event("match_id").alias("event"), F.window("recorded_at", f"{minutes} minutes")).agg(
+            F.count(F.lit(1)).alias("points")
+        )
+        rows = counts.select(
+            "event", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "points"
+        )
+        sinks.write_batch(rows, table, batch_id)
+        sinks.write_batch(batch.agg(F.max("ingested_at").alias("delivered")), frontier, batch_id)
+        upto = F.col(sinks.BATCH) <= batch_id
+        newest = sinks.read_batches(spark, frontier, FRONTIER_SCHEMA).filter(upto).agg(F.max("delivered")).first()[0]
+        # As text, because a literal Python datetime would be read in the session's time zone.
+        reached = F.lit(newest and newest.isoformat()).cast("timestamp_ntz")
+        final = F.col("window_end") + F.expr(f"INTERVAL {too_late_seconds} SECOND") <= reached
+        ready = sinks.read_batches(spark, table, WINDOW_SCHEMA).filter(upto & final)
+        before = sinks.read_batches(spark, closed, WINDOW_SCHEMA).filter(F.col(sinks.BATCH) < batch_id)
+        fresh = ready.join(before.select("event", "window_start"), ["event", "window_start"], "left_anti")
+        sinks.write_batch(window_totals(fresh), closed, batch_id)
+
+    sinks.run_available(stream, checkpoint, on_batch, output_mode="append")
+    return window_totals(sinks.read_batches(spark, table, WINDOW_SCHEMA))
+
+
+def closed_windows_dir(work_dir: str) -> str:
+    """Where ``windowed_point_counts`` writes each window once it is complete."""
+    return os.path.join(work_dir, "closed")
+
+
+def window_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("event", "window_start", "window_end").agg(F.sum("points").alias("points"))
 
 
 LAG_SCHEMA = T.StructType(
@@ -118,7 +139,7 @@ LAG_SCHEMA = T.StructType(
         T.StructField("hour", T.TimestampNTZType()),
         T.StructField("rows", T.LongType()),
         T.StructField("late_rows", T.LongType()),
-        T.StructField("max_lag_seconds", T.LongType()),
+        T.StructField("max_lag", T.LongType()),
     ]
 )
 
@@ -126,28 +147,27 @@ LAG_SCHEMA = T.StructType(
 def ingest_lag_monitor(spark: SparkSession, stream: DataFrame, work_dir: str, late_seconds: int = 3600) -> DataFrame:
     """Rows delivered per hour of delivery, how many were late and the worst delay.
 
-    Rows arrive in delivery order, so an hour is complete once delivery time has
-    moved past it; the watermark frees its state then.
+    Every batch writes its own hourly figures, and the result combines them, so
+    it is the same however the input was cut or ordered.
     """
     checkpoint, table = _dirs(work_dir)
     lag = lag_micros()
-    hourly = (
-        stream.withWatermark("ingested_at", "1 hour")
-        .groupBy(F.window("ingested_at", "1 hour"))
-        .agg(
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        hourly = batch.groupBy(F.window("ingested_at", "1 hour")["start"].alias("hour")).agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(lag > F.lit(late_seconds * 1_000_000)).alias("late_rows"),
-            F.max(lag).alias("_max_lag"),
-        )
-        .select(
-            F.col("window.start").cast("timestamp_ntz").alias("hour"),
-            "rows",
-            "late_rows",
-            whole_seconds(F.col("_max_lag")).alias("max_lag_seconds"),
+            F.max(lag).alias("max_lag"),
         )
+        sinks.write_batch(hourly, table, batch_id)
+
+    sinks.run_available(stream, checkpoint, on_batch, output_mode="append")
+    hours = sinks.read_batches(spark, table, LAG_SCHEMA).groupBy("hour")
+    return hours.agg(
+        F.sum("rows").alias("rows"),
+        F.sum("late_rows").alias("late_rows"),
+        whole_seconds(F.max("max_lag")).alias("max_lag_seconds"),
     )
-    sinks.run_available(hourly, checkpoint, lambda df, bid: sinks.write_batch(df, table, bid))
-    return sinks.latest_per_key(sinks.read_batches(spark, table, LAG_SCHEMA), ["hour"])
 
 
 VERSION_COLUMNS = [c for c in POINT_COLUMNS if c != "ingested_at"]

@@ -4,9 +4,8 @@ Every micro-batch is written to its own folder ``batch=<id>`` of the output
 table with mode ``overwrite``.  When a query is stopped and restarted, Spark
 replays the last uncommitted batch from its checkpoint with the same id, so the
 replay replaces exactly what the interrupted attempt wrote: each batch lands
-once.  Readers reconcile the folders (latest version per key), which is a
-merge-on-read table; :func:`compact` folds the folders into one version when
-the log grows long.
+once.  Readers reconcile the folders: they add up the batches' counts or take
+the latest version per key.
 """
 
 from __future__ import annotations
@@ -69,9 +68,3 @@ def run_available(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def compact(spark: SparkSession, table_dir: str, schema: T.StructType, keys: Iterable[str], target_dir: str) -> DataFrame:
-    """Writes the reconciled table once to ``target_dir`` and returns it."""
-    latest_per_key(read_batches(spark, table_dir, schema), keys).write.mode("overwrite").parquet(target_dir)
-    return spark.read.parquet(target_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtside import jobs
 from courtside.plans.metrics_sql import PLAYER_MATCH_STATS_SQL
-from courtside.streaming import live_sql
+from courtside.streaming import live, live_sql
 from tests.support import assert_same_rows, duck_connection, duck_frame
 
 PARTS = 6
@@ -66,3 +66,33 @@ def test_rerunning_a_finished_job_changes_nothing(spark, arrival, tmp_path):
     first = sorted(map(tuple, jobs.points_upsert(spark, str(root), work_dir=work).collect()), key=repr)
     again = sorted(map(tuple, jobs.points_upsert(spark, str(root), work_dir=work).collect()), key=repr)
     assert first == again
+
+
+@pytest.fixture
+def far_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_counts_do_not_depend_on_delivery_order_or_time_zone(spark, sf_small, tmp_path, far_time_zone):
+    points = spark.read.parquet(os.path.join(sf_small, "points.parquet"))
+    # Rows are dealt by match, so every file holds early and late deliveries.
+    mixed = points.repartition(4, "match_id")
+    mixed.write.parquet(str(tmp_path / "points.parquet"))
+    duck = duck_connection(sf_small)
+    for name in ("windowed_point_counts", "ingest_lag_monitor"):
+        found = getattr(jobs, name)(spark, str(tmp_path), work_dir=str(tmp_path / name), files_per_batch=1)
+        assert_same_rows(found, duck_frame(duck, CASES[name]))
+
+
+def test_each_complete_window_is_written_once(spark, arrival, tmp_path, far_time_zone):
+    root, landing, with_slot = arrival
+    if not landing.exists():
+        deliver(with_slot, landing, range(PARTS))
+    work = str(tmp_path / "windows")
+    total = jobs.windowed_point_counts(spark, str(root), work_dir=work, files_per_batch=1)
+    closed = spark.read.parquet(live.closed_windows_dir(work)).drop("batch")
+    assert closed.count() == closed.select("event", "window_start").distinct().count() > 0
+    assert closed.exceptAll(total.select(closed.columns)).count() == 0

@@ -4,11 +4,10 @@ A line is the set of its five-word shingles (a shorter line is one shingle).
 Two lines match at a Jaccard similarity of at least ``threshold``, and every
 line that matches an earlier one is removed.
 
-Shingles are ordered by the rarity of their first word.  Two lines can only
-reach the threshold if they share one of their few rarest shingles (prefix
-filter; shingles that tie with the last of them count too), have similar sizes
-(length filter) and have enough shingles that are no rarer than the shared one
-(positional filter).  What passes is verified on the whole sets.  Equal lines
+Shingles are ordered by the rarity of their first word, ties by their hash.  Two
+lines can only reach the threshold if they share one of their few rarest
+shingles (prefix filter), have similar sizes (length filter) and have enough
+shingles from the shared one on (positional filter).  What passes is verified on the whole sets.  Equal lines
 are compared once, as one.
 """
 
@@ -23,12 +22,14 @@ from courtside.storage import staged
 SHINGLE_WORDS = 5
 #: Words are counted by the first bits of their hash; the order of these counts is the order of rarity.
 RARITY_BITS = 14
+#: What parts words besides a space.
+BLANKS = "\t\r\f\v"
 
 
 def text_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``at`` (document id and line number) and ``line`` of every line that has a word."""
     lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("no", "line"))
-    return lines.filter(F.trim("line") != "").select(F.struct("doc", "no").alias("at"), "line")
+    return lines.filter(F.col("line").rlike(f"[^ {BLANKS}]")).select(F.struct("doc", "no").alias("at"), "line")
 
 
 def once(value: Column, use) -> Column:
@@ -36,59 +37,54 @@ def once(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def line_words(line: Column) -> Column:
-    return F.array_remove(F.split(F.translate(line, "\t\r\f\v", "    "), " "), "")
+def word_hashes(line: Column) -> Column:
+    spaced = F.when(line.rlike(f"[{BLANKS}]"), F.translate(line, BLANKS, " " * len(BLANKS))).otherwise(line)
+    return F.transform(F.array_remove(F.split(spaced, " "), ""), lambda word: F.xxhash64(word))
 
 
-def shingle_at(words: Column, start: Column) -> Column:
-    return F.xxhash64(F.slice(words, start, SHINGLE_WORDS))
-
-
-def n_shingles(words: Column) -> Column:
-    return F.greatest(F.lit(1), F.size(words) - (SHINGLE_WORDS - 1))
-
-
-def word_bits(word: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(word), 64 - RARITY_BITS).cast("int")
+def rarity_bits(word_hash: Column) -> Column:
+    return F.shiftrightunsigned(word_hash, 64 - RARITY_BITS).cast("int")
 
 
 def rarity_order(lines: DataFrame) -> Column:
     """For each value of the first hash bits of a word, its place from the rarest to the most frequent."""
-    words = lines.select(F.explode(line_words(F.col("line"))).alias("word"))
-    found = dict(words.groupBy(word_bits(F.col("word")).alias("bits")).count().collect())
+    words = lines.select(F.explode(F.transform(word_hashes(F.col("line")), rarity_bits)).alias("bits"))
+    found = dict(words.groupBy("bits").count().collect())
     place = [0] * (1 << RARITY_BITS)
     for rank, bits in enumerate(sorted(range(len(place)), key=lambda b: (found.get(b, 0), b))):
         place[bits] = rank
     return F.split(F.lit(",".join(map(str, place))), ",").cast("array<int>")
 
 
-def rarest_shingles(lines: DataFrame, threshold: float) -> DataFrame:
-    """Distinct lines: ``key``, number ``n`` of shingles, the ``rarest`` ones, first place ``at`` and ``copies``.
+def line_shingles(line: Column, order: Column) -> Column:
+    """The distinct shingles of a line as numbers that ascend from the rarest to the most frequent.
 
-    ``rarest`` holds the hash of each shingle and how many of the line's shingles are no rarer.
+    The first bits of a number are the rarity of the shingle's first word, the rest a hash of the shingle.
     """
-    order = rarity_order(lines)
 
-    def rarest_of(words: Column, n: Column, ranks: Column) -> Column:
-        kept = n - F.ceil(F.lit(threshold) * n - 1e-9).cast("int") + 1
+    def of_words(words: Column) -> Column:
+        def shingle(first: Column, at: Column) -> Column:
+            # Single words are picked because a slice would copy the whole line each time.
+            whole = F.xxhash64(first, *[F.get(words, at + k) for k in range(1, SHINGLE_WORDS)])
+            rarity = F.shiftleft(F.get(order, rarity_bits(first)).cast("long"), 63 - RARITY_BITS)
+            return rarity.bitwiseOR(F.shiftrightunsigned(whole, RARITY_BITS + 1))
 
-        def up_to(ordered: Column, last: Column) -> Column:
-            start = F.filter(F.transform(ranks, lambda r, i: F.when(r <= last, F.struct(r.alias("r"), i.alias("i")))), F.isnotnull)
-            left = lambda r: (n + 1 - F.array_position(ordered, r)).cast("int")
-            return F.transform(start, lambda s: F.struct(shingle_at(words, s["i"] + 1).alias("shingle"), left(s["r"]).alias("left")))
+        starts = F.greatest(F.lit(1), F.size(words) - (SHINGLE_WORDS - 1))
+        return F.array_distinct(F.sort_array(F.transform(F.slice(words, F.lit(1), starts), shingle)))
 
-        return once(F.sort_array(ranks), lambda ordered: once(F.element_at(ordered, kept), lambda last: up_to(ordered, last)))
+    return once(word_hashes(line), of_words)
 
-    def described(words: Column) -> Column:
-        rank = lambda n: F.transform(F.slice(words, F.lit(1), n), lambda w: F.get(order, word_bits(w)))
-        return once(
-            n_shingles(words),
-            lambda n: once(rank(n), lambda ranks: F.struct(n.alias("n"), rarest_of(words, n, ranks).alias("rarest"))),
-        )
+
+def rarest_shingles(lines: DataFrame, order: Column, threshold: float) -> DataFrame:
+    """Distinct lines: ``key``, number ``n`` of shingles, the ``rarest`` ones, first place ``at`` and ``copies``."""
+
+    def described(shingles: Column) -> Column:
+        n = F.size(shingles)
+        kept = n - F.ceil(F.lit(threshold) * n - 1e-9).cast("int") + 1
+        return F.struct(n.alias("n"), F.slice(shingles, F.lit(1), kept).alias("rarest"))
 
     line = F.col("line")
-    rarest = lines.select(line_key(line).alias("key"), "at", once(line_words(line), described).alias("found"))
-    rarest = rarest.select("key", "at", F.inline(F.array("found")))
+    rarest = lines.select(line_key(line).alias("key"), "at", F.inline(F.array(once(line_shingles(line, order), described))))
     return rarest.groupBy("key", "n", "rarest").agg(F.min("at").alias("at"), F.count("*").alias("copies"))
 
 
@@ -97,8 +93,10 @@ def matching_lines(spark: SparkSession, lines: DataFrame, threshold: float) -> D
 
     Only lines with another copy or an earlier match are returned.
     """
-    distinct = staged(spark, rarest_shingles(lines, threshold), "distinct-lines")
-    rare = distinct.select(F.col("key.a").alias("id"), "n", F.inline("rarest"))
+    order = rarity_order(lines)
+    distinct = staged(spark, rarest_shingles(lines, order, threshold), "distinct-lines")
+    rare = distinct.select(F.col("key.a").alias("id"), "n", F.posexplode("rarest").alias("place", "shingle"))
+    rare = rare.select("id", "n", "shingle", (F.col("n") - F.col("place")).alias("left"))
     one, two = (rare.toDF(f"id{k}", f"n{k}", "shingle", f"left{k}") for k in (1, 2))
     candidates = (
         one.join(two, "shingle")
@@ -113,16 +111,13 @@ def matching_lines(spark: SparkSession, lines: DataFrame, threshold: float) -> D
     wanted = candidates.select(F.col("id1").alias("id")).union(candidates.select("id2")).distinct()
     places = distinct.select(F.col("key.a").alias("id"), "key", "at").join(wanted, "id")
     places = staged(spark, places, "candidate-lines")
-    shingles = lambda words: F.transform(F.sequence(F.lit(1), n_shingles(words)), lambda i: shingle_at(words, i))
-    whole = lines.join(places, "at").select(
-        "id", "key", "at", F.array_distinct(once(line_words(F.col("line")), shingles)).alias("set")
-    )
+    whole = lines.join(places, "at").select("id", "key", "at", line_shingles(F.col("line"), order).alias("set"))
     whole = staged(spark, whole, "candidate-sets")
     common = F.size(F.array_intersect("set1", "set2"))
     similar = (
         candidates.join(whole.toDF("id1", "key1", "at1", "set1"), "id1")
         .join(whole.toDF("id2", "key2", "at2", "set2"), "id2")
-        .filter(common >= F.lit(threshold) * (F.size("set1") + F.size("set2") - common) - 1e-9)
+        .filter(common * (1 + threshold) >= F.lit(threshold) * (F.size("set1") + F.size("set2")) - 1e-9)
     )
     later = F.when(F.col("at1") < F.col("at2"), F.col("key2")).otherwise(F.col("key1"))
     matches = similar.select(later.alias("key"), F.least("at1", "at2").alias("earliest"))

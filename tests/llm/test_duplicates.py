@@ -123,3 +123,11 @@ def test_vector_links_equal_brute_force(spark):
     assert {i: r.n_links for i, r in rows.items()} == {i: sum(linked(i, j) for j in ids if i != j) for i in ids}
     assert {i: r.component_id for i, r in rows.items()} == components(ids, linked)
     assert all(r.kept == (r.component_id == i) for i, r in rows.items())
+
+
+def test_blank_lines_stay_and_long_repetitive_lines_match(spark):
+    long = "to and fro " * 20_000
+    docs = spark.createDataFrame([(1, f"\t\n{long}\nred"), (2, f"\t\n{long} once\n\tred\r")], "doc_id long, text string")
+    removed = linededup.repeated_lines(spark, docs).collect()
+    # The second long line has one shingle more than the 3 of the first: not similar enough.
+    assert [(r.doc_id, r.removed) for r in removed] == [(2, [2])]

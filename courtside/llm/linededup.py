@@ -88,41 +88,53 @@ def rarest_shingles(lines: DataFrame, order: Column, threshold: float) -> DataFr
     return rarest.groupBy("key", "n", "rarest").agg(F.min("at").alias("at"), F.count("*").alias("copies"))
 
 
+def candidate_pairs(later: DataFrame, earlier: DataFrame, threshold: float) -> DataFrame:
+    """Places ``at`` and ``earlier`` of lines that share a rare shingle and may reach the threshold."""
+    size, left = F.col("n") + F.col("earlier_n"), F.least("left", "earlier_left")
+    return (
+        later.join(earlier.toDF("shingle", "earlier", "earlier_n", "earlier_left"), "shingle")
+        .filter(F.col("earlier") < F.col("at"))
+        .filter(F.least("n", "earlier_n") >= F.lit(threshold) * F.greatest("n", "earlier_n"))
+        .filter(left * (1 + threshold) >= F.lit(threshold) * size - 1e-9)
+        .select("at", "earlier")
+        .distinct()
+    )
+
+
 def matching_lines(spark: SparkSession, lines: DataFrame, threshold: float) -> DataFrame:
-    """Equal and similar lines: ``key`` of a line, and ``earliest``, where its first match stands.
+    """Equal and similar lines: ``key`` of a line, and ``earlier``, where a match of it stands.
 
-    Only lines with another copy or an earlier match are returned.
+    Only lines with another copy or an earlier match are returned.  One earlier
+    match is enough to remove a line.  So each line is first compared with the
+    earliest line of each of its rare shingles, which settles most lines of a
+    large group of similar ones; only lines without a match there are compared
+    with all others.
     """
     order = rarity_order(lines)
     distinct = staged(spark, rarest_shingles(lines, order, threshold), "distinct-lines")
-    rare = distinct.select(F.col("key.a").alias("id"), "n", F.posexplode("rarest").alias("place", "shingle"))
-    rare = rare.select("id", "n", "shingle", (F.col("n") - F.col("place")).alias("left"))
-    one, two = (rare.toDF(f"id{k}", f"n{k}", "shingle", f"left{k}") for k in (1, 2))
-    candidates = (
-        one.join(two, "shingle")
-        .filter(F.col("id1") < F.col("id2"))
-        .filter(F.least("n1", "n2") >= F.lit(threshold) * F.greatest("n1", "n2"))
-        .filter(F.least("left1", "left2") * (1 + threshold) >= F.lit(threshold) * (F.col("n1") + F.col("n2")) - 1e-9)
-        .select("id1", "id2")
-        .distinct()
-    )
-    candidates = staged(spark, candidates, "line-candidates")
-
-    wanted = candidates.select(F.col("id1").alias("id")).union(candidates.select("id2")).distinct()
-    places = distinct.select(F.col("key.a").alias("id"), "key", "at").join(wanted, "id")
-    places = staged(spark, places, "candidate-lines")
-    whole = lines.join(places, "at").select("id", "key", "at", line_shingles(F.col("line"), order).alias("set"))
+    rare = distinct.select("at", "n", F.posexplode("rarest").alias("place", "shingle"))
+    rare = rare.select("shingle", "at", "n", (F.col("n") - F.col("place")).alias("left"))
+    frequent = rare.groupBy("shingle").count().filter("count > 1").select("shingle")
+    shared = staged(spark, rare.join(frequent, "shingle"), "shared-shingles")
+    whole = lines.join(shared.select("at").distinct(), "at")
+    whole = whole.select("at", line_key(F.col("line")).alias("key"), line_shingles(F.col("line"), order).alias("set"))
     whole = staged(spark, whole, "candidate-sets")
-    common = F.size(F.array_intersect("set1", "set2"))
-    similar = (
-        candidates.join(whole.toDF("id1", "key1", "at1", "set1"), "id1")
-        .join(whole.toDF("id2", "key2", "at2", "set2"), "id2")
-        .filter(common * (1 + threshold) >= F.lit(threshold) * (F.size("set1") + F.size("set2")) - 1e-9)
-    )
-    later = F.when(F.col("at1") < F.col("at2"), F.col("key2")).otherwise(F.col("key1"))
-    matches = similar.select(later.alias("key"), F.least("at1", "at2").alias("earliest"))
-    copies = distinct.filter("copies > 1").select("key", F.col("at").alias("earliest"))
-    return matches.union(copies).groupBy("key").agg(F.min("earliest").alias("earliest"))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        common = F.size(F.array_intersect("set", "earlier_set"))
+        return (
+            pairs.join(whole, "at")
+            .join(whole.select(F.col("at").alias("earlier"), F.col("set").alias("earlier_set")), "earlier")
+            .filter(common * (1 + threshold) >= F.lit(threshold) * (F.size("set") + F.size("earlier_set")) - 1e-9)
+            .select("at", "key", "earlier")
+        )
+
+    firsts = shared.groupBy("shingle").agg(F.min(F.struct("at", "n", "left")).alias("first")).select("shingle", "first.*")
+    settled = staged(spark, similar(candidate_pairs(shared, firsts, threshold)), "settled-lines")
+    others = shared.join(settled.select("at").distinct(), "at", "left_anti").select(shared.columns)
+    matches = settled.union(similar(candidate_pairs(others, shared, threshold))).select("key", "earlier")
+    copies = distinct.filter("copies > 1").select("key", F.col("at").alias("earlier"))
+    return matches.union(copies).groupBy("key").agg(F.min("earlier").alias("earlier"))
 
 
 def line_key(line: Column) -> Column:
@@ -144,7 +156,7 @@ def repeated_lines(
     return (
         lines.select(line_key(F.col("line")).alias("key"), "at")
         .join(matching, "key")
-        .filter("earliest < at")
+        .filter("earlier < at")
         .groupBy(F.col("at.doc").alias(id_col))
         .agg(F.sort_array(F.collect_list("at.no")).alias("removed"))
     )

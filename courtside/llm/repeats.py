@@ -29,7 +29,7 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 def parse(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Phrases of a text: hash of the trigger, first start and number of starts of the strings it covers."""
-    trigger = max(1, length * 2 // 3)
+    trigger = max(1, length // 3)
     window = length - trigger + 1
     if len(data) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)

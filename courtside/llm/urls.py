@@ -3,8 +3,9 @@
 Rules settle the pages they fit.  For all others, the hosts of allowed pages
 are seeds of trust and the hosts of blocked pages seeds of distrust.  Trust
 follows links, as a personalised PageRank; distrust runs against them, since
-whoever links to a blocked host shares its fault.  Each host is judged by the
-difference of the two.
+whoever links to a blocked host shares its fault.  Both are counted in seed
+pages, and each host is judged by how the two compare on that host, so pages
+that no edge connects to it have no say.
 
 Host edges are the absolute links in the pages and, because whoever runs a
 domain answers for the hosts below it, an edge both ways between each host and
@@ -70,7 +71,8 @@ def personalised_pagerank(
 
     ``edges`` has ``walk``, ``src``, ``dst`` and ``weight``; ``seeds`` has
     ``walk``, ``node`` and ``weight``.  Walks with different names are independent and
-    advance together.  Each round adds what one more step brings.  That
+    advance together.  A walk starts with the whole weight of its seeds, so scores of
+    different walks compare as their seeds do.  Each round adds what one more step brings.  That
     shrinks by ``damping`` every round, so the number of rounds follows from
     ``tolerance`` alone.
     """
@@ -78,9 +80,7 @@ def personalised_pagerank(
     out = edges.groupBy("walk", "src").agg(F.sum("weight").alias("total"))
     chance = (F.col("weight") / F.col("total") * damping).alias("p")
     moves = edges.join(out, ["walk", "src"]).select("walk", F.col("src").alias("node"), "dst", chance).checkpoint()
-    total = seeds.groupBy("walk").agg(F.sum("weight").alias("total"))
-    start = (F.col("weight") / F.col("total") * (1 - damping)).alias("score")
-    front = seeds.join(total, "walk").select("walk", "node", start).checkpoint()
+    front = seeds.select("walk", "node", (F.col("weight") * (1 - damping)).alias("score")).checkpoint()
     scores, left = front, 1.0
     while left > tolerance:
         front = front.join(moves, ["walk", "node"]).groupBy("walk", F.col("dst").alias("node")).agg(
@@ -102,8 +102,8 @@ def judged_urls(
     """``pages`` without the html, with ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``).
 
     A page that no rule fits is blocked if its host has more distrust than
-    trust by over ``margin``; hosts that neither reaches are allowed.  Null
-    urls and urls without ``://`` have an empty host and are allowed.
+    trust, by over ``margin`` as a share of both together; hosts that neither
+    reaches are allowed.  Null urls and urls without ``://`` have an empty host and are allowed.
     """
     host, path = url_parts(F.col(url_col))
     others = [c for c in pages.columns if c not in (html_col, "host", "path", "rule", "verdict")]
@@ -118,10 +118,11 @@ def judged_urls(
     back = edges.select(F.lit("block").alias("walk"), F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     scores = personalised_pagerank(spark, forth.union(back), seeds)
     trust = F.sum(F.when(F.col("walk") == "allow", F.col("score")).otherwise(-F.col("score")))
+    balance = F.round(trust / F.sum("score"), 9)  # equal trust and distrust stay equal in whatever order they were added
     blocked = (
         scores.groupBy(F.col("node").alias("host"))
-        .agg(trust.alias("trust"))
-        .filter(F.col("trust") < -margin)
+        .agg(balance.alias("balance"))
+        .filter(F.col("balance") < -margin)
         .select("host", F.lit("block").alias("by_host"))
     )
     return ruled.join(blocked, "host", "left").select(

@@ -81,6 +81,15 @@ def test_rules_and_trust_over_links(spark):
     assert [rows[i].verdict for i in range(6, 12)] == ["allow", "allow", "block", "block", "block", "allow"]
 
 
+def test_pages_of_other_domains_change_no_verdict(spark):
+    starts = ["fair.com/fr/1", "fair.com/fr/2", "fair.com/de/", "fair.com/", "even.com/fr/", "even.com/de/", "even.com/", "foul.com/fr/", "foul.com/de/1", "foul.com/de/2", "foul.com/"]
+    few = [(i, "http://" + u, "") for i, u in enumerate(starts)]
+    for others in ([], [(100 + i, f"http://far.org/{i}", "") for i in range(50)], [(100 + i, f"http://far.com/de/{i}", "") for i in range(50)]):
+        frame = spark.createDataFrame(few + others, "page_id long, url string, html string")
+        rows = {r.page_id: r.verdict for r in urls.judged_urls(spark, frame).collect()}
+        assert [rows[i] for i in (3, 6, 10)] == ["allow", "allow", "block"]
+
+
 def test_languages_of_held_out_documents(spark, sf_mid):
     docs = spark.read.parquet(os.path.join(sf_mid, "documents.parquet"))
     held_out = langid.document_fold(3) == 1

@@ -8,8 +8,8 @@ pages, and each host is judged by how the two compare on that host, so pages
 that no edge connects to it have no say.
 
 Host edges are the absolute links in the pages and, because whoever runs a
-domain answers for the hosts below it, an edge both ways between each host and
-its parent domain.
+domain answers for the hosts below it, edges both ways at every step from a host
+up to its registered domain, whether or not the domains between have pages.
 """
 
 from __future__ import annotations
@@ -32,6 +32,11 @@ RULES = (
 #: The host of a link to another site.
 ABSOLUTE_LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
 
+#: Endings under which anyone can register a name (as ``co.uk``), and numeric addresses: neither is a parent domain.
+NO_PARENT = r"^(?:(?:ac|co|com|edu|gob|gov|gouv|mil|ne|net|nom|or|org)\.[a-z]{2}|[\d.]+)(?::\d*)?$"
+#: The longest name a host can have.
+LONGEST_HOST = 253
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -52,13 +57,24 @@ def rule_for(host: Column, path: Column, rules=RULES) -> Column:
     return found
 
 
+def parent_edges(hosts: DataFrame) -> DataFrame:
+    """Every step ``src`` to ``dst`` from the hosts in column ``host`` up through their parent domains, once each."""
+    named = hosts.filter((F.length("host") <= LONGEST_HOST) & ~F.col("host").rlike(NO_PARENT)).distinct()
+    labels = F.split("host", r"\.")
+    domain = lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
+    steps = F.transform(F.sequence(F.lit(1), F.size(labels) - 2), lambda i: F.struct(domain(i).alias("src"), domain(i + 1).alias("dst")))
+    steps = named.filter(F.size(labels) > 2).select(F.explode(steps).alias("step")).select("step.*")
+    return steps.filter(~F.col("dst").rlike(NO_PARENT)).distinct()
+
+
 def host_edges(pages: DataFrame) -> DataFrame:
     """Weighted edges ``src``, ``dst`` between different hosts, from ``host`` and ``html`` of pages."""
     linked = pages.select(F.col("host").alias("src"), F.explode(F.regexp_extract_all("html", F.lit(ABSOLUTE_LINK), 1)).alias("dst"))
     linked = linked.withColumn("dst", F.translate("dst", _UPPER, _LOWER))
     linked = linked.groupBy("src", "dst").agg(F.count("*").cast("double").alias("weight"))
-    hosts = pages.select(F.col("host").alias("src")).distinct()
-    parent = hosts.select("src", F.regexp_extract("src", r"^[^.]+\.([^.]+\..+)$", 1).alias("dst"), F.lit(1.0).alias("weight"))
+    linked = linked.checkpoint()
+    hosts = pages.select("host").union(linked.select("dst"))
+    parent = parent_edges(hosts).select("src", "dst", F.lit(1.0).alias("weight"))
     below = parent.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     edges = linked.unionByName(parent).unionByName(below).filter("src != '' and dst != '' and src != dst")
     return edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))

@@ -90,6 +90,20 @@ def test_pages_of_other_domains_change_no_verdict(spark):
         assert [rows[i] for i in (3, 6, 10)] == ["allow", "allow", "block"]
 
 
+def test_trust_passes_parent_domains_without_pages(spark):
+    link = '<a href="http://www.bad.net/">x</a>'
+    pages = [
+        (1, "http://bad.com/de/", ""), (2, "http://m.a.bad.com/", ""), (3, "http://x.y.z.bad.com/", ""), (4, "http://m.good.com/", ""),
+        (5, "http://m.bad.co.uk/blocked", ""), (6, "http://a.bad.co.uk/", ""), (7, "http://m.good.co.uk/", ""),
+        (8, "http://bad.net/blocked", ""), (9, "http://friend.net/", link),
+        (10, "http://10.0.0.1/blocked", ""), (11, "http://10.1.0.1/", ""),
+    ]
+    rules = (*urls.RULES, ("block", "bad.co.uk", "/blocked"), ("block", "bad.net", "/blocked"), ("block", "10.0.0.1", "/blocked"))
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rows = {r.page_id: r.verdict for r in urls.judged_urls(spark, frame, rules).collect()}
+    assert sorted(i for i, v in rows.items() if v == "allow") == [4, 7, 11]
+
+
 def test_languages_of_held_out_documents(spark, sf_mid):
     docs = spark.read.parquet(os.path.join(sf_mid, "documents.parquet"))
     held_out = langid.document_fold(3) == 1

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,18 +15,29 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "true",
     "ignoreTrailingWhiteSpace": "true",
     "mode": "PERMISSIVE",
+    "recursiveFileLookup": "true",
 }
 
+#: The folder of a season, ``2019`` or ``season=2019``; the innermost one counts.
+SEASON_FOLDER = r"^.*/(?:season=)?(\d{4})/"
+
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads a headed CSV (file or folder of one layout) and binds columns by header name.
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: T.StructType, skip_repeated_headers: bool = False
+) -> DataFrame:
+    """Reads headed CSVs (files or folders of one layout) and binds columns by header name.
 
     Every column is read as text with the file's own header, then selected by
     name and cast; a wanted column missing from the header is null, and text
     that does not parse as the wanted type is null.  Empty text is missing.
+    ``skip_repeated_headers`` leaves out rows that are the header once more, as
+    in files that were joined end to end.
     """
     raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
     raw = raw.toDF(*[c.lstrip("\ufeff").strip() for c in raw.columns])
+    if skip_repeated_headers:
+        repeats = [F.translate(F.col(f"`{c}`"), "\ufeff", "").eqNullSafe(c) for c in raw.columns]
+        raw = raw.filter(~reduce(Column.__and__, repeats))
     present = set(raw.columns)
     columns = []
     for field in schema.fields:
@@ -36,15 +50,28 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return raw.select(*columns)
 
 
-def read_seasons(spark: SparkSession, paths_by_season: dict[int, str], schema: T.StructType) -> DataFrame:
-    """Reads one file per season, each by its own header, and stacks them with a ``season`` column."""
-    frames = [
-        read_csv(spark, path, schema).withColumn("season", F.lit(season)) for season, path in sorted(paths_by_season.items())
-    ]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+def csv_tables(spark: SparkSession, folder: str, ending: str) -> list[str]:
+    """Paths below ``folder`` that end with ``ending``: single files, or folders that hold one file in parts."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    table = F.regexp_extract("path", f"^(.*{re.escape(ending)})(?:/.*)?$", 1).alias("table")
+    return sorted(row.table for row in files.select(table).filter("table != ''").distinct().collect())
+
+
+def read_seasons(spark: SparkSession, folder: str, ending: str, schema: T.StructType) -> DataFrame:
+    """Every CSV below ``folder`` whose name ends with ``ending``, with the ``season`` of its folder.
+
+    Each file is read by its own header.  Files with the same header are read
+    together, so the plan grows with the number of layouts, not of files.
+    Header lines repeated further down are no rows.
+    """
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for table in csv_tables(spark, folder, ending):
+        header = tuple(spark.read.options(**CSV_READ_OPTIONS).csv(table).columns)
+        layouts.setdefault(header, []).append(table)
+    season = F.regexp_extract("_metadata.file_path", SEASON_FOLDER, 1).try_cast("int")
+    frames = [read_csv(spark, paths, schema, skip_repeated_headers=True).withColumn("season", season) for paths in layouts.values()]
+    empty = spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("season", T.IntegerType())]))
+    return reduce(DataFrame.unionByName, frames) if frames else empty
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -6,6 +6,7 @@ import csv
 import io
 
 import pandas as pd
+from pyspark.sql import types as T
 
 from courtside.plans.export import season_export_rows
 from courtside.plans.metrics import player_match_stats
@@ -123,3 +124,25 @@ def test_salted_header_join_equals_the_broadcast_join(spark, sf_small):
         assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
         want = sorted(map(tuple, broadcast.collect()), key=repr)
         assert want and sorted(map(tuple, salted.collect()), key=repr) == want
+
+
+def test_seasons_read_every_file_by_its_own_header(spark, tmp_path):
+    # Made-up files: two events in one season, another column order, a repeated header, and one file in two parts.
+    files = {
+        "2019/east-points.csv": "match_id,n\n2019-a,1\nmatch_id,n\n2019-a,2\n",
+        "2019/west-points.csv": "n,extra,match_id\n3,x,2019-b\n",
+        "2019/east-matches.csv": "match_id,n\n2019-a,9\n",
+        "season=2020/east-points.csv/part-0.csv": "match_id,n\n2020-a,NA\n",
+        "season=2020/east-points.csv/part-1.csv": "match_id,n\n2020-a,5\n",
+    }
+    for name, text in files.items():
+        path = tmp_path / "drop" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    schema = T.StructType([T.StructField("match_id", T.StringType()), T.StructField("n", T.IntegerType())])
+    read = lambda ending: {tuple(r) for r in csv_files.read_seasons(spark, str(tmp_path / "drop"), ending, schema).collect()}
+    assert read("-points.csv") == {
+        ("2019-a", 1, 2019), ("2019-a", 2, 2019), ("2019-b", 3, 2019), ("2020-a", None, 2020), ("2020-a", 5, 2020)
+    }
+    assert read("-matches.csv") == {("2019-a", 9, 2019)}
+    assert read("-draws.csv") == set()

@@ -20,6 +20,7 @@ from courtside.schema import (
     FIRST_DIRECTION_COLUMNS,
     METRIC_POINT_COLUMNS,
     RALLY_COLUMNS,
+    SECOND_DIRECTION_COLUMNS,
     SERVE_WIDTH_CODES,
     SERVE_WIDTHS,
 )
@@ -123,25 +124,38 @@ def join_back(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.join_back(points, winners, ["match_id"])
 
 
+#: The metrics of each table that the fold joins; the first table decides the rows.
+METRIC_TABLES = (
+    ["avg_first_serve_speed", "avg_second_serve_speed"],
+    ["aces"],
+    ["dfs"],
+    ["unforced_errors"],
+    ["net_perc"],
+    ["bp_perc"],
+    ["first_serve_perc"],
+    ["first_serve_won_perc"],
+    ["second_serve_won_perc"],
+    ["winners"],
+    ["winners_bh"],
+    ["winners_fh"],
+    ["avg_dist_run"],
+    RALLY_COLUMNS,
+    FIRST_DIRECTION_COLUMNS,
+    SECOND_DIRECTION_COLUMNS,
+    ["perc_ctl"],
+    ["perc_deep"],
+)
+
+
 def left_join_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Several metric tables left-joined onto the serve-speed rows, which decide the rows.
+    """All 18 metric tables left-joined in turn onto the serve-speed rows, which decide the rows.
 
-    The tables are cut from one rollup, stored once in the checkpoint folder.
+    The tables are cut from one aggregation, stored once in the checkpoint folder.
     """
-    points, matches = _pm(spark, data_dir)
     ensure_checkpoint_dir(spark)
-    rollup = metrics.point_rollup(points).checkpoint()
-    frames = [
-        metrics.side_metrics(points, matches, names, rollup=rollup)
-        for names in (
-            ["avg_first_serve_speed", "avg_second_serve_speed"],
-            ["aces"],
-            ["dfs"],
-            ["first_serve_perc"],
-            ["perc_ctl"],
-        )
-    ]
-    return relational.left_join_all(frames, ["match_id", "PointServer"])
+    keys = ["match_id", "PointServer"]
+    sides = metrics.side_metrics(*_pm(spark, data_dir), [name for names in METRIC_TABLES for name in names]).checkpoint()
+    return relational.left_join_all([sides.select(*keys, *names) for names in METRIC_TABLES], keys)
 
 
 # Aggregations

@@ -2,7 +2,9 @@
 
 import pytest
 
-from courtside.plans import steps
+from courtside.plans import metrics, steps
+from courtside.schema import METRIC_COLUMNS
+from tests.support import spark_rows
 
 #: Values that matter to a test replace these in a made-up point.
 POINT = {
@@ -49,3 +51,10 @@ def test_a_missing_ace_flag_makes_the_total_unknown(spark, tables):
     folder = tables([{"P1Ace": 1}, {}, {"PointServer": 2, "P2Ace": 1}, {"PointServer": 2, "P1Ace": None}])
     found = {r.PointServer: (r.aces, r.aces_per_point) for r in steps.arithmetic(spark, folder).collect()}
     assert found == {1: (1, 0.5), 2: (None, None)}
+
+
+def test_left_join_all_folds_every_metric(spark, sf_small):
+    points, matches = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("points", "matches"))
+    folded = steps.left_join_all(spark, sf_small)
+    assert sorted(folded.columns[2:]) == sorted(METRIC_COLUMNS)
+    assert spark_rows(folded, folded.columns) == spark_rows(metrics.side_metrics(points, matches, folded.columns[2:]))

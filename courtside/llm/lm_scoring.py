@@ -124,14 +124,20 @@ def count_words(texts: DataFrame, distinct: int = 200_000) -> DataFrame:
 
 
 def build_vocabulary(counts: DataFrame, texts: int, frequent: int, own: int, shared: int) -> Vocabulary:
-    """Sums up a table of word counts: ``own`` words with a class each, the rest over ``shared`` classes."""
-    head = counts.orderBy(F.desc("n"), "word").limit(frequent).collect()
-    alone = min(own, len(head))
+    """Sums up a table of word counts.
+
+    Words that make up at least one in ``frequent`` tokens go into the
+    vocabulary; the first ``own`` of them get a class each, all other words
+    share ``shared`` classes.
+    """
     sums = counts.groupBy((F.crc32("word") % shared).alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
     n, words = np.zeros(shared, np.int64), np.zeros(shared, np.int64)
     for row in sums:
         n[row["class"]], words[row["class"]] = row.n, row.words
     tokens, distinct = int(n.sum()) + texts, int(words.sum()) + (texts > 0)
+    # No more than ``frequent`` words can hold that share of the tokens each.
+    head = sorted(counts.filter(F.col("n") * frequent >= tokens).collect(), key=lambda row: (-row.n, row.word))
+    alone = min(own, len(head))
     for row in head[:alone]:
         n[zlib.crc32(row.word) % shared] -= row.n
         words[zlib.crc32(row.word) % shared] -= 1
@@ -176,7 +182,7 @@ def score_texts(
     may_learn: Column,
     id_col: str = "doc_id",
     text_col: str = "text",
-    frequent: int = 1 << 16,
+    frequent: int = 1 << 20,
     own: int = 480,
     shared: int = 32,
     size: int = 16,

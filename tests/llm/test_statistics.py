@@ -131,7 +131,7 @@ def test_text_scores(spark):
     frame = spark.createDataFrame([(i, t, 0.5) for i, t in enumerate(texts)], "doc_id long, text string, score double")
     frame = frame.union(frame.filter("doc_id = 61"))
     learnt = lambda i: i % 5 != 1
-    rows = lm_scoring.score_texts(spark, frame, F.col("doc_id") % 5 != 1, frequent=100, own=20, shared=3).collect()
+    rows = lm_scoring.score_texts(spark, frame, F.col("doc_id") % 5 != 1, frequent=400, own=20, shared=3).collect()
     assert len(rows) == len(texts) + 1
     tokens = [(t or "").encode().lower().split() + [None] for t in texts]
     counts = collections.Counter(itertools.chain(*(t for i, t in enumerate(tokens) if learnt(i))))
@@ -148,7 +148,7 @@ def test_text_scores(spark):
 def test_word_probabilities_add_up_to_one(spark):
     counts = collections.Counter(prose(3, 400).encode().split())
     table = spark.createDataFrame([(bytearray(w), n) for w, n in counts.items()], "word binary, n long")
-    known = lm_scoring.build_vocabulary(table, 5, frequent=30, own=10, shared=4)
+    known = lm_scoring.build_vocabulary(table, 5, frequent=200, own=10, shared=4)
     within = collections.Counter()
     for word, n in counts.items():
         place = known.places.get(word)

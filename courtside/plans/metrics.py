@@ -1,19 +1,16 @@
 """Per-player match metrics from the point log.
 
 Every metric is a function of one match's cleaned points and of the side
-``s`` (1 or 2).  Several of them count *distinct* point numbers, so a repeated
-point number must count once.  All of them come from one match-grain
-aggregation and an exact correction:
-
-1. ``groupBy(match_id)`` computes every sum, null counter and conditional row
-   count as if point numbers never repeated.  Partial aggregation combines the
-   rows of a match inside each task before the shuffle, so even a match holding
-   a large share of all points costs one small row per task.
-2. The narrow (match_id, PointNumber) keys are counted to find the point
-   numbers logged more than once; only their rows are re-read, and for each
-   such point the over-count (rows counted minus distinct points, or minus
-   distinct categories for the direction and depth shares) is summed per match
-   and subtracted.
+``s`` (1 or 2).  Two aggregations feed them all:
+
+1. ``groupBy(match_id)`` computes every sum, null counter and row count.
+   Partial aggregation combines the rows of a match inside each task before the
+   shuffle, so even a match holding a large share of all points costs one small
+   row per task.
+2. Rates and shares count *distinct* point numbers, so a repeated point number
+   must count once.  The conditions a row meets are packed into the bits of one
+   integer, merged by ``bit_or`` for each (match_id, PointNumber), and the set
+   bits are counted by match.  Only keys and that integer are shuffled.
 
 The result is joined to the matches table at match grain (never at point
 grain) and turned into one row per side.
@@ -26,6 +23,7 @@ rates whose numerator is 0 are null, not 0; every division by zero is null.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,77 +94,97 @@ def _row_aggregates() -> dict[str, Column]:
     return aggs
 
 
-def _distinct_conditions() -> dict[str, Column]:
-    """Row conditions whose *distinct point numbers* the metrics count, by output name."""
-    PS, SN, PW = F.col("PointServer"), F.col("ServeNumber"), F.col("PointWinner")
-    out: dict[str, Column] = {}
-    for s in SIDES:
-        serves = PS == s
-        out[f"pts_serve_{s}"] = serves
-        out[f"pts_first_{s}"] = serves & (SN == 1)
-        out[f"pts_second_{s}"] = serves & (SN == 2)
-        out[f"pts_first_won_{s}"] = serves & (SN == 1) & (PW == s)
-        out[f"pts_second_won_{s}"] = serves & (SN == 2) & (PW == s)
-        for n in (1, 2):
-            for code, suffix in SERVE_WIDTHS:
-                out[f"pts_w{n}_{suffix}_{s}"] = serves & (SN == n) & (F.col("ServeWidth") == code)
-        out[f"pts_ctl_{s}"] = serves & (F.col("ServeDepth") == "CTL")
-        out[f"pts_deep_{s}"] = serves & (F.col("ReturnDepth") == "D")
-    return out
+#: Categories of the shares that have a bit of their own, besides the missing category.
+CATEGORIES = {
+    "ServeWidth": dict(SERVE_WIDTHS),
+    "ServeDepth": {"CTL": "ctl", "NCTL": "not_ctl"},
+    "ReturnDepth": {"D": "deep", "ND": "not_deep"},
+}
+
+#: Numerator and denominator of every count-based metric, as names of counts.
+RATES = {
+    "first_serve_perc": ("first", "serve"),
+    "first_serve_won_perc": ("first_won", "first"),
+    "second_serve_won_perc": ("second_won", "second"),
+    **{f"perc_first_{suffix}": (f"first_{suffix}", "first_widths") for _, suffix in SERVE_WIDTHS},
+    **{f"perc_second_{suffix}": (f"second_{suffix}", "second_widths") for _, suffix in SERVE_WIDTHS},
+    "perc_ctl": ("depth_ctl", "depths"),
+    "perc_deep": ("return_deep", "returns"),
+}
+
+
+def _share_groups() -> dict[str, tuple[str, str, Callable[[int], Column]]]:
+    """By name of a share's total: the prefix of its counts, its category column, and the rows it covers."""
+    serves = lambda s: F.col("PointServer") == s
+    return {
+        "first_widths": ("first", "ServeWidth", lambda s: serves(s) & (F.col("ServeNumber") == 1)),
+        "second_widths": ("second", "ServeWidth", lambda s: serves(s) & (F.col("ServeNumber") == 2)),
+        "depths": ("depth", "ServeDepth", serves),
+        "returns": ("return", "ReturnDepth", serves),
+    }
 
 
-def _pair_conditions() -> dict[str, tuple[Column, str]]:
-    """Row conditions whose distinct (point number, category) pairs the shares count."""
-    PS, SN = F.col("PointServer"), F.col("ServeNumber")
-    out: dict[str, tuple[Column, str]] = {}
+def distinct_point_counts(points: DataFrame, metrics: Iterable[str]) -> DataFrame | None:
+    """Per match, the distinct point numbers behind the count-based ones of ``metrics``.
+
+    A share's total counts a point number once for each category it was logged
+    with, the missing one included.  Categories without a bit of their own come
+    as extra rows with the category in the key.  None if no metric needs a count.
+    """
+    wanted = {count for metric in metrics if metric in RATES for count in RATES[metric]}
+    if not wanted:
+        return None
+    serve, won = F.col("ServeNumber"), F.col("PointWinner")
+    bits: dict[str, Column] = {}
+    totals: dict[str, list[str]] = {}
+    others: dict[str, list[tuple[str, Column]]] = {}
     for s in SIDES:
-        for n in (1, 2):
-            out[f"wpairs_{n}_{s}"] = ((PS == s) & (SN == n), "ServeWidth")
-        out[f"dpairs_{s}"] = (PS == s, "ServeDepth")
-        out[f"rpairs_{s}"] = (PS == s, "ReturnDepth")
-    return out
+        side = F.col("PointServer") == s
+        plain = {
+            "serve": side,
+            "first": side & (serve == 1),
+            "second": side & (serve == 2),
+            "first_won": side & (serve == 1) & (won == s),
+            "second_won": side & (serve == 2) & (won == s),
+        }
+        bits |= {f"{name}_{s}": condition for name, condition in plain.items() if name in wanted}
+        for total, (prefix, column, covers) in _share_groups().items():
+            if total in wanted:
+                named = {f"{prefix}_{suffix}_{s}": covers(s) & (F.col(column) == code) for code, suffix in CATEGORIES[column].items()}
+                missing = f"{prefix}_missing_{s}"
+                bits |= named | {missing: covers(s) & F.col(column).isNull()}
+                totals[f"{total}_{s}"] = [*named, missing]
+                others.setdefault(column, []).append((missing, covers(s)))
+
+    place = {name: 1 << i for i, name in enumerate(bits)}
+    pack = lambda found: sum((F.when(condition, F.lit(place[name])).otherwise(0) for name, condition in found), F.lit(0).cast("long"))
+    row = F.struct(F.lit(None).cast("string").alias("other"), pack(bits.items()).alias("bits"))
+    rows = F.array(row)
+    if others:
+        is_other = {c: F.coalesce(~F.col(c).isin(*CATEGORIES[c]), F.lit(False)) for c in others}
+        extra = [
+            F.when(is_other[c], F.struct(F.concat(F.lit(f"{c}="), F.col(c)).alias("other"), pack(found).alias("bits")))
+            for c, found in others.items()
+        ]
+        any_other = reduce(Column.__or__, is_other.values())
+        rows = F.when(any_other, F.filter(F.array(row, *extra), lambda x: x.isNotNull())).otherwise(rows)
+    keyed = points.filter(is_clean_point()).select("match_id", "PointNumber", F.inline(rows))
+    merged = keyed.groupBy("match_id", "PointNumber", "other").agg(F.bit_or("bits").alias("bits"))
+    counted = merged.groupBy("match_id").agg(
+        *(F.count_if(F.col("bits").bitwiseAND(F.lit(bit)) != 0).alias(name) for name, bit in place.items())
+    )
+    return counted.withColumns({total: sum((F.col(name) for name in names), F.lit(0)) for total, names in totals.items()})
 
 
-def point_rollup(points: DataFrame) -> DataFrame:
-    """One row per match with every sum, counter and distinct count the metrics need.
+def point_rollup(points: DataFrame, metrics: Iterable[str] | None = None) -> DataFrame:
+    """One row per match with every sum, counter and distinct count that ``metrics`` (default: all) need.
 
     Set counts cover all rows of the match; everything else covers only its
     clean points.  Columns no metric asks for are pruned by the optimizer.
     """
-    clean = is_clean_point()
-    distinct = _distinct_conditions()
-    pairs = _pair_conditions()
-    # 1. Every row counted once, as if point numbers never repeated.
-    naive = [c.alias(name) for name, c in _row_aggregates().items()]
-    naive += [F.count_if(clean & cond).alias(name) for name, cond in distinct.items()]
-    naive += [F.count_if(clean & cond).alias(name) for name, (cond, _) in pairs.items()]
-    main = points.groupBy("match_id").agg(*naive)
-    # 2. Rows of point numbers logged more than once in their match, found by
-    #    counting the narrow (match_id, PointNumber) keys.
-    repeated = (
-        points.filter(clean)
-        .groupBy("match_id", "PointNumber")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") > 1)
-        .drop("_rows")
-    )
-    dup_rows = points.filter(clean).join(repeated, ["match_id", "PointNumber"], "left_semi")
-    # 3. Over-count per repeated point: rows counted minus 1 if any, and rows
-    #    minus distinct categories for the pair counts.
-    per_point = [F.count_if(cond).alias(name) for name, cond in distinct.items()]
-    for name, (cond, attr) in pairs.items():
-        per_point.append(F.count_if(cond).alias(name))
-        per_point.append(F.collect_set(F.when(cond, F.struct(F.col(attr).alias("v")))).alias(f"_set_{name}"))
-    excess = dup_rows.groupBy("match_id", "PointNumber").agg(*per_point)
-    excess_cols = [(F.col(n) - F.least(F.col(n), F.lit(1))).alias(n) for n in distinct]
-    excess_cols += [(F.col(n) - F.size(F.col(f"_set_{n}"))).alias(n) for n in pairs]
-    corrections = excess.select("match_id", *excess_cols).groupBy("match_id").agg(
-        *[F.sum(n).alias(f"_minus_{n}") for n in list(distinct) + list(pairs)]
-    )
-    exact = main.join(corrections, "match_id", "left")
-    return exact.withColumns(
-        {n: F.col(n) - F.coalesce(F.col(f"_minus_{n}"), F.lit(0)) for n in list(distinct) + list(pairs)}
-    ).drop(*[f"_minus_{n}" for n in list(distinct) + list(pairs)])
+    rows = points.groupBy("match_id").agg(*(c.alias(name) for name, c in _row_aggregates().items()))
+    counts = distinct_point_counts(points, METRIC_BUILDERS if metrics is None else metrics)
+    return rows if counts is None else rows.join(counts, "match_id", "left")
 
 
 def _strict(total: str, nulls: str) -> Column:
@@ -208,9 +226,6 @@ def _metric_builders() -> dict[str, Callable[[int], Column]]:
         "unforced_errors": lambda s: _strict(f"unf_sum_{s}", f"unf_nul_{s}"),
         "net_perc": lambda s: ratio(_strict(f"netw_sum_{s}", f"netw_nul_{s}"), _strict(f"net_sum_{s}", f"net_nul_{s}")),
         "bp_perc": lambda s: ratio(_strict(f"bpw_sum_{s}", f"bpw_nul_{s}"), _strict(f"bp_sum_{s}", f"bp_nul_{s}")),
-        "first_serve_perc": lambda s: _rate(f"pts_first_{s}", f"pts_serve_{s}"),
-        "first_serve_won_perc": lambda s: _rate(f"pts_first_won_{s}", f"pts_first_{s}"),
-        "second_serve_won_perc": lambda s: _rate(f"pts_second_won_{s}", f"pts_second_{s}"),
         "winners": lambda s: _strict(f"win_sum_{s}", f"win_nul_{s}"),
         "winners_bh": lambda s: F.when(F.col("n_bh") > 0, _strict(f"winbh_sum_{s}", f"winbh_nul_{s}")),
         "winners_fh": lambda s: F.when(F.col("n_fh") > 0, _strict(f"winfh_sum_{s}", f"winfh_nul_{s}")),
@@ -218,14 +233,10 @@ def _metric_builders() -> dict[str, Callable[[int], Column]]:
     }
     for name in RALLY_COLUMNS:
         m[name] = _rally_column(name)
-    for n, label in ((1, "first"), (2, "second")):
-        for _, suffix in SERVE_WIDTHS:
-            m[f"perc_{label}_{suffix}"] = lambda s, n=n, suffix=suffix: _rate(
-                f"pts_w{n}_{suffix}_{s}", f"wpairs_{n}_{s}"
-            )
-    m["perc_ctl"] = lambda s: _rate(f"pts_ctl_{s}", f"dpairs_{s}")
-    # Deep returns of side s are the points its opponent served.
-    m["perc_deep"] = lambda s: _rate(f"pts_deep_{3 - s}", f"rpairs_{3 - s}")
+    for name, (numerator, denominator) in RATES.items():
+        # Deep returns of side s are the points its opponent served.
+        side = (lambda s: 3 - s) if name == "perc_deep" else (lambda s: s)
+        m[name] = lambda s, n=numerator, d=denominator, side=side: _rate(f"{n}_{side(s)}", f"{d}_{side(s)}")
     return m
 
 
@@ -270,22 +281,29 @@ def side_metrics(
     to build several metric tables from one aggregation.
     """
     metrics = list(metrics)
-    rollup = point_rollup(points) if rollup is None else rollup
+    rollup = point_rollup(points, metrics) if rollup is None else rollup
     known = unique_matches(matches.select("match_id"))
     rows = rollup.join(known, "match_id", "left_semi")
     return per_side(rows, {name: METRIC_BUILDERS[name] for name in metrics}, _has_serve)
 
 
-def player_match_rows(points: DataFrame, matches: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+def player_match_rows(
+    points: DataFrame, matches: DataFrame, keep: Iterable[str] = (), metrics: Iterable[str] | None = None
+) -> DataFrame:
     """The player-match table plus, on request, ``MatchWinner`` and the side's stored ``player_id``.
 
+    With ``metrics`` only those metrics are computed and returned.
+
     One row per side that served a clean first or second serve, in matches that
     have a matches row and a completed set.  The four rally columns are blanked
     when the row has no first-serve direction share at all (direction not
     tracked).
     """
     keep = list(keep)
-    rollup = point_rollup(points)
+    metrics = list(METRIC_BUILDERS if metrics is None else metrics)
+    rally = [c for c in RALLY_COLUMNS if c in metrics]
+    needed = {*metrics, *(FIRST_DIRECTION_COLUMNS if rally else [])}
+    rollup = point_rollup(points, needed)
     wanted = ["match_id", "player1", "player2"] + (["player1_id", "player2_id"] if "player_id" in keep else [])
     names = unique_matches(matches.select(*wanted))
     won = winner_columns(F.col("sets_p1"), F.col("sets_p2"), F.col("player1"), F.col("player2"))
@@ -294,7 +312,7 @@ def player_match_rows(points: DataFrame, matches: DataFrame, keep: Iterable[str]
         .join(names, "match_id", "inner")
         .withColumns({"wonby": won["wonby"], "MatchWinner": won["MatchWinner"]})
     )
-    columns = dict(METRIC_BUILDERS)
+    columns = {name: build for name, build in METRIC_BUILDERS.items() if name in needed}
     columns["wonby"] = lambda s: F.col("wonby")
     columns["player"] = lambda s: F.col("player1") if s == 1 else F.col("player2")
     if "MatchWinner" in keep:
@@ -302,9 +320,11 @@ def player_match_rows(points: DataFrame, matches: DataFrame, keep: Iterable[str]
     if "player_id" in keep:
         columns["player_id"] = lambda s: F.col("player1_id") if s == 1 else F.col("player2_id")
     sided = per_side(rows, columns, _has_serve)
-    tracked = F.coalesce(*[F.col(c) for c in FIRST_DIRECTION_COLUMNS]).isNotNull()
-    sided = sided.withColumns({c: F.when(tracked, F.col(c)) for c in RALLY_COLUMNS})
-    return sided.select(*STATS_COLUMNS, *keep)
+    if rally:
+        tracked = F.coalesce(*[F.col(c) for c in FIRST_DIRECTION_COLUMNS]).isNotNull()
+        sided = sided.withColumns({c: F.when(tracked, F.col(c)) for c in rally})
+    left_out = set(METRIC_BUILDERS) - set(metrics)
+    return sided.select(*(c for c in STATS_COLUMNS if c not in left_out), *keep)
 
 
 def player_match_stats(points: DataFrame, matches: DataFrame) -> DataFrame:
@@ -317,7 +337,7 @@ def player_labels(points: DataFrame, matches: DataFrame) -> DataFrame:
 
     Same rows as :func:`player_match_stats`, without the metrics.
     """
-    rollup = point_rollup(points)
+    rollup = point_rollup(points, metrics=())
     names = unique_matches(matches.select("match_id", "player1", "player2"))
     won = winner_columns(F.col("sets_p1"), F.col("sets_p2"), F.col("player1"), F.col("player2"))
     rows = (

@@ -16,7 +16,7 @@ from courtside.functions.ids import draw_digit, id_season
 from courtside.functions.nulls import ratio
 from courtside.operators import sequence
 from courtside.plans.matches import is_clean_point, match_winner, unique_matches
-from courtside.plans.metrics import player_match_rows, player_match_stats
+from courtside.plans.metrics import player_match_rows
 from courtside.plans.quality import current_played_points, micros_between, whole_seconds
 from courtside.schema import FLAG_COLUMNS, SERVE_WIDTH_CODES
 
@@ -321,10 +321,13 @@ def points_by_side(points: DataFrame, matches: DataFrame) -> DataFrame:
     return _side_rows(cleaned, ["match_id", "PointNumber"], per_side)
 
 
-def stats_with_winner(points: DataFrame, matches: DataFrame) -> DataFrame:
-    """Player-match rows with the side's stored player id, the season, the draw and whether the side won."""
+def stats_with_winner(points: DataFrame, matches: DataFrame, metrics=None) -> DataFrame:
+    """Player-match rows with the side's stored player id, the season, the draw and whether the side won.
+
+    Only ``metrics`` are computed, if given.
+    """
     return (
-        player_match_rows(points, matches, keep=["MatchWinner", "player_id"])
+        player_match_rows(points, matches, keep=["MatchWinner", "player_id"], metrics=metrics)
         .withColumn("season", id_season("match_id"))
         .withColumn("draw", draw_digit("match_id"))
         .withColumn("won", F.col("MatchWinner") == F.col("PointServer"))
@@ -333,7 +336,8 @@ def stats_with_winner(points: DataFrame, matches: DataFrame) -> DataFrame:
 
 def player_season_summary(points: DataFrame, matches: DataFrame) -> DataFrame:
     """Season totals per registered player from the player-match table."""
-    rows = stats_with_winner(points, matches).filter(F.col("player_id").isNotNull())
+    used = ["aces", "dfs", "winners", "unforced_errors", "avg_first_serve_speed"]
+    rows = stats_with_winner(points, matches, used).filter(F.col("player_id").isNotNull())
     return rows.groupBy("player_id", "season").agg(
         F.count(F.lit(1)).alias("matches"),
         F.count_if("won").alias("wins"),
@@ -347,7 +351,7 @@ def player_season_summary(points: DataFrame, matches: DataFrame) -> DataFrame:
 
 def player_season_rankings(points: DataFrame, matches: DataFrame) -> DataFrame:
     """Players ranked within each season and draw by matches won (ties share the lowest position)."""
-    rows = stats_with_winner(points, matches).filter(F.col("player_id").isNotNull())
+    rows = stats_with_winner(points, matches, metrics=()).filter(F.col("player_id").isNotNull())
     totals = rows.groupBy("season", "draw", "player_id").agg(
         F.count(F.lit(1)).alias("matches"), F.count_if("won").alias("wins")
     )
@@ -396,7 +400,7 @@ def rally_length_frequency(
     points: DataFrame, matches: DataFrame, seasons=(2016, 2017, 2018, 2019, 2021, 2022), draw: str = "1"
 ) -> DataFrame:
     """Frequency of player 1's mean serve rally length in an export of chosen seasons and draw."""
-    stats = player_match_stats(points, matches)
+    stats = player_match_rows(points, matches, metrics=["p1_serve_avg_rally_length"])
     chosen = stats.filter(
         (draw_digit("match_id") == draw)
         & id_season("match_id").isin(*seasons)

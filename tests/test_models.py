@@ -217,14 +217,15 @@ def test_match_features_equal_running_means_by_brute_force(spark, sf_small):
         present = value.notna().astype("float64")
         total_before = value.fillna(0.0).groupby(rows.player_id).cumsum() - value.fillna(0.0)
         count_before = present.groupby(rows.player_id).cumsum() - present
-        rows[s] = np.where(count_before > 0, total_before / count_before.where(count_before > 0, 1.0), 0.0)
+        rows[s] = np.where(count_before > 0, total_before / count_before.where(count_before > 0, 1.0), np.nan)
     one = rows[rows.PointServer == 1].set_index("match_id")
     two = rows[rows.PointServer == 2].set_index("match_id")
     both = one.index.intersection(two.index)
     assert len(both) > 0 and sorted(got.index) == sorted(both)
     for s in models.FORM_STATS:
-        want = (one.loc[both, s] - two.loc[both, s]).sort_index()
-        assert np.allclose(got[f"d_{s}"].to_numpy(), want.to_numpy(), rtol=1e-9, atol=1e-12)
+        for p, side in ((1, one), (2, two)):
+            want = side.loc[both, s].sort_index().to_numpy()
+            assert np.allclose(got[f"{s}_{p}"].to_numpy(float), want, rtol=1e-9, atol=1e-12, equal_nan=True)
     assert (got.player1_won == (got.MatchWinner == 1).astype(float)).all()
 
 

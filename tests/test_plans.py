@@ -56,3 +56,21 @@ def test_streaks_shuffle_point_rows_once_by_match_and_chunk(spark, sf_small):
     ]
     assert len([args for args in shuffled_by if "_chunk" in args]) == 1
     assert "ReusedExchange" in final_tree
+
+
+def test_flagship_shuffles_points_once_as_keys_and_one_integer(spark, sf_small):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = plan_text(jobs.player_match_stats(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    by_point = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((?:.*PointNumber.*)\)", plan)
+    assert [re.sub(r"#\d+L?", "", columns) for columns in by_point] == ["match_id, PointNumber, other, bit_or"]
+    scans = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "PointServer" in line]
+    assert len(scans) == 2
+
+
+def test_season_totals_scan_only_the_metrics_they_add_up(spark, sf_small):
+    plan = plan_text(jobs.player_season_summary(spark, sf_small))
+    assert "ServeWidth" not in plan and "hashpartitioning(match_id#" in plan and "PointNumber, other" not in plan

@@ -72,10 +72,10 @@ def season_export_rows(
     digit of their id; a match listed twice counts once.  Malformed lines are
     left out (see :func:`courtside.sources.landing.parse_files`).
 
-    The metrics read their points three times (the rollup and its exact
-    repeat correction).  With ``staging_dir`` the parsed points of the chosen
-    draw are written there once as Parquet and read back, so the CSV lines are
-    split and typed once and each later read takes only the columns it needs.
+    The metrics read their points twice.  With ``staging_dir`` the parsed points
+    of the chosen matches are written there once as Parquet and read back, so the
+    CSV lines are split and typed once and each later read takes only the columns
+    it needs.
     """
     seasons = list(seasons)
     parsed_points, _ = landing.parse_points(lines)
@@ -83,9 +83,8 @@ def season_export_rows(
     chosen = parsed_matches.filter(
         F.col("season").isin(*seasons) & (draw_digit("match_id") == draw) & F.col("match_id").isNotNull()
     ).select("match_id", "player1", "player2")
-    points = parsed_points.select(*METRIC_POINT_COLUMNS).filter(
-        F.col("match_id").isNotNull() & (draw_digit("match_id") == draw)
-    )
+    points = parsed_points.select(*METRIC_POINT_COLUMNS).filter(draw_digit("match_id") == draw)
+    points = points.join(chosen.select("match_id").distinct(), "match_id", "left_semi")
     if staging_dir is not None:
         storage.write_parquet(points, staging_dir)
         points = points.sparkSession.read.parquet(staging_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import re
 from functools import reduce
 
@@ -22,54 +23,66 @@ CSV_READ_OPTIONS = {
 SEASON_FOLDER = r"^.*/(?:season=)?(\d{4})/"
 
 
+def header_names(line: str) -> list[str]:
+    """Column names of a header line, without quotes, outer blanks and byte-order mark."""
+    return [name.strip() for name in next(csv.reader([line.removeprefix("\ufeff")], skipinitialspace=True), [])]
+
+
 def read_csv(
-    spark: SparkSession, path: str | list[str], schema: T.StructType, skip_repeated_headers: bool = False
+    spark: SparkSession, path: str | list[str], schema: T.StructType, header: str | None = None, skip_repeated_headers: bool = False
 ) -> DataFrame:
     """Reads headed CSVs (files or folders of one layout) and binds columns by header name.
 
-    Every column is read as text with the file's own header, then selected by
-    name and cast; a wanted column missing from the header is null, and text
-    that does not parse as the wanted type is null.  Empty text is missing.
-    ``skip_repeated_headers`` leaves out rows that are the header once more, as
-    in files that were joined end to end.
+    Every column is read as text, picked by the place of its name in the header
+    and cast; a wanted column missing from the header is null, and text that
+    does not parse as the wanted type is null.  Of columns with the same name
+    the first counts.  Empty text is missing.  ``header`` is the header line, if
+    it is known already.  ``skip_repeated_headers`` leaves out rows that are the
+    header once more, as in files that were joined end to end.
     """
-    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
-    raw = raw.toDF(*[c.lstrip("\ufeff").strip() for c in raw.columns])
+    if header is None:
+        first = spark.read.option("recursiveFileLookup", "true").text(path).first()
+        header = first.value if first else ""
+    names = header_names(header)
+    by_place = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(max(1, len(names)))])
+    raw = spark.read.options(**CSV_READ_OPTIONS).schema(by_place).csv(path)
     if skip_repeated_headers:
-        repeats = [F.translate(F.col(f"`{c}`"), "\ufeff", "").eqNullSafe(c) for c in raw.columns]
-        raw = raw.filter(~reduce(Column.__and__, repeats))
-    present = set(raw.columns)
+        repeats = [F.translate(f"c{i}", "\ufeff", "").eqNullSafe(F.lit(name or None)) for i, name in enumerate(names)]
+        raw = raw.filter(~reduce(Column.__and__, repeats, F.lit(bool(repeats))))
     columns = []
     for field in schema.fields:
-        if field.name in present:
-            text = F.nullif(F.col(f"`{field.name}`"), F.lit(""))
-            value = text if isinstance(field.dataType, T.StringType) else text.try_cast(field.dataType)
-        else:
-            value = F.lit(None).cast(field.dataType)
-        columns.append(value.alias(field.name))
+        text = F.nullif(F.col(f"c{names.index(field.name)}"), F.lit("")) if field.name in names else F.lit(None).cast("string")
+        columns.append((text if field.dataType == T.StringType() else text.try_cast(field.dataType)).alias(field.name))
     return raw.select(*columns)
 
 
-def csv_tables(spark: SparkSession, folder: str, ending: str) -> list[str]:
-    """Paths below ``folder`` that end with ``ending``: single files, or folders that hold one file in parts."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    table = F.regexp_extract("path", f"^(.*{re.escape(ending)})(?:/.*)?$", 1).alias("table")
-    return sorted(row.table for row in files.select(table).filter("table != ''").distinct().collect())
+def csv_layouts(spark: SparkSession, folder: str, ending: str) -> dict[str, list[str]]:
+    """CSV files below ``folder`` by their header line, found in one job for all of them.
+
+    ``ending`` is that of a file's name, or of a folder that holds one file in parts.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
+    path = F.col("_metadata.file_path")
+    starts = lines.filter(path.rlike(f"{re.escape(ending)}(/[^/]*)?$") & (F.col("_metadata.file_block_start") == 0))
+    headers = starts.groupBy(path.alias("path")).agg(F.first("value").alias("header"))
+    layouts: dict[str, list[str]] = {}
+    for row in sorted(headers.collect()):
+        layouts.setdefault(row.header.removeprefix("\ufeff"), []).append(row.path)
+    return layouts
 
 
 def read_seasons(spark: SparkSession, folder: str, ending: str, schema: T.StructType) -> DataFrame:
     """Every CSV below ``folder`` whose name ends with ``ending``, with the ``season`` of its folder.
 
     Each file is read by its own header.  Files with the same header are read
-    together, so the plan grows with the number of layouts, not of files.
+    together, so jobs and plan grow with the number of layouts, not of files.
     Header lines repeated further down are no rows.
     """
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for table in csv_tables(spark, folder, ending):
-        header = tuple(spark.read.options(**CSV_READ_OPTIONS).csv(table).columns)
-        layouts.setdefault(header, []).append(table)
     season = F.regexp_extract("_metadata.file_path", SEASON_FOLDER, 1).try_cast("int")
-    frames = [read_csv(spark, paths, schema, skip_repeated_headers=True).withColumn("season", season) for paths in layouts.values()]
+    frames = [
+        read_csv(spark, paths, schema, header, skip_repeated_headers=True).withColumn("season", season)
+        for header, paths in csv_layouts(spark, folder, ending).items()
+    ]
     empty = spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("season", T.IntegerType())]))
     return reduce(DataFrame.unionByName, frames) if frames else empty
 

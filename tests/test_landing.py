@@ -115,15 +115,51 @@ def test_season_export_equals_stats_over_parsed_tables(spark, sf_small, tmp_path
     assert sorted(map(tuple, staged.collect()), key=repr) == want
 
 
-def test_salted_header_join_equals_the_broadcast_join(spark, sf_small):
-    """Past the broadcast bound, lines meet their header through salted keys; the rows are the same."""
+def test_lines_meet_their_header_without_a_broadcast_too(spark, sf_small):
     lines = tables.landing_lines(spark, sf_small)
-    for suffix, fields in (("-points.csv", landing.POINT_FIELDS), ("-matches.csv", landing.MATCH_FIELDS)):
-        broadcast = landing.check_lines(lines, suffix, fields)
-        salted = landing.check_lines(lines, suffix, fields, max_broadcast_headers=0)
-        assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
-        want = sorted(map(tuple, broadcast.collect()), key=repr)
-        assert want and sorted(map(tuple, salted.collect()), key=repr) == want
+    want = sorted(map(tuple, landing.parse_points(lines)[0].collect()), key=repr)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        joined = landing.parse_points(lines)[0]
+        assert "_salt" in joined._jdf.queryExecution().optimizedPlan().toString()
+        assert want and sorted(map(tuple, joined.collect()), key=repr) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+# Made-up headers with quoted, padded, repeated and empty names; the first "PointNumber" counts.
+HEADER = 'junk,"match_id", PointNumber ,,PointNumber,,"Speed_MPH"'
+
+
+def test_header_names_may_be_quoted_repeated_or_empty(spark, tmp_path):
+    text = [HEADER, "a,m1,7,x,8,y,99.5", 'b,"m2",NA,,9,,', HEADER, "too,short"]
+    rows = [("drop/2020/x-points.csv", i + 1, line) for i, line in enumerate(text)]
+    parsed, refused = landing.parse_points(spark.createDataFrame(rows, "file string, line_no int, line string"))
+    found = {(r.match_id, r.PointNumber, r.Speed_MPH, r.ServeWidth) for r in parsed.collect()}
+    assert found == {("m1", "7", 99.5, None), ("m2", None, None, None)}
+    assert [(r.line_no, r.reason) for r in refused.collect()] == [(5, "expected 7 fields, found 2")]
+
+    (tmp_path / "2020").mkdir()
+    (tmp_path / "2020" / "x-points.csv").write_text("\n".join(text[:-1]))
+    schema = T.StructType([T.StructField(n, t) for n, t in METRIC_POINT_FIELDS])
+    read = csv_files.read_seasons(spark, str(tmp_path), "-points.csv", schema)
+    assert {(r.match_id, r.PointNumber, r.Speed_MPH, r.ServeWidth) for r in read.collect()} == found
+
+
+def test_headers_of_many_files_are_found_in_as_many_jobs_as_of_few(spark, tmp_path):
+    schema = T.StructType([T.StructField("n", T.IntegerType())])
+    jobs = {}
+    for files in (2, 12):
+        folder = tmp_path / str(files) / "2020"
+        folder.mkdir(parents=True)
+        for i in range(files):
+            (folder / f"{i}-points.csv").write_text(f"n,m\n{i},0\n")
+        spark.sparkContext.setJobGroup(f"read {files}", "count the jobs of one read")
+        assert csv_files.read_seasons(spark, str(folder.parent), "-points.csv", schema).count() == files
+        jobs[files] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"read {files}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[2] == jobs[12] > 0
 
 
 def test_seasons_read_every_file_by_its_own_header(spark, tmp_path):

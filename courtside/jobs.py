@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside import storage
-from courtside.plans import export, metrics, models, players, quality, reports, serving, sketches
+from courtside.plans import draws, export, form, metrics, models, players, quality, reports, scores, serving, sketches
 from courtside.plans import matches as match_plans
 from courtside.schema import DEFAULT_EXPORT_DRAW, DEFAULT_EXPORT_SEASONS, POINT_SCHEMA, STATS_SCHEMA
 from courtside.sources import csv_files, landing, tables
@@ -432,3 +432,29 @@ def csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     path = _out(spark, out_dir, "player_match_stats_csv")
     csv_files.write_csv(player_match_stats(spark, data_dir), path)
     return csv_files.read_csv(spark, path, STATS_SCHEMA)
+
+
+def knockout_brackets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every knockout draw round by round; double entries and stray results are set aside below ``out_dir``."""
+    entries, results = (tables.read_table(spark, data_dir, name) for name in ("draw_entries", "draw_results"))
+    return draws.knockout_brackets(spark, entries, results, _out(spark, out_dir, "knockout_brackets"))
+
+
+def season_opponent_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's season weighed by the opponents' ranking on the day."""
+    return form.season_opponent_strength(*_points_matches(spark, data_dir), tables.read_table(spark, data_dir, "rankings"))
+
+
+def player_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches, points, metres and rest of every player before every match."""
+    return form.player_workload(*_points_matches(spark, data_dir))
+
+
+def match_scorelines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score of every match as the sport writes it."""
+    return scores.match_scorelines(*_points_matches(spark, data_dir), tables.read_table(spark, data_dir, "tiebreaks"))
+
+
+def tiebreak_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tie-breaks played and won per registered player."""
+    return scores.tiebreak_record(*_points_matches(spark, data_dir), tables.read_table(spark, data_dir, "tiebreaks"))

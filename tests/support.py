@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("points", "matches", "players", "landing_lines")
+TABLES = ("points", "matches", "players", "landing_lines", "tiebreaks", "rankings")
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from courtside import jobs
-from courtside.plans import metrics_sql, players_sql, quality_sql, reports_sql, serving_sql
+from courtside.plans import form_sql, metrics_sql, players_sql, quality_sql, reports_sql, serving_sql
 from tests.support import assert_same_rows, duck_connection, duck_frame
 
 CHECKED = {
@@ -63,6 +63,10 @@ CHECKED = {
     "serve_plus_one_rate": serving_sql.SERVE_PLUS_ONE_RATE_SQL,
     "pressure_points": serving_sql.PRESSURE_POINTS_SQL,
     "return_points_won_rate": serving_sql.RETURN_POINTS_WON_RATE_SQL,
+    "season_opponent_strength": form_sql.SEASON_OPPONENT_STRENGTH_SQL,
+    "player_workload": form_sql.PLAYER_WORKLOAD_SQL,
+    "match_scorelines": form_sql.MATCH_SCORELINES_SQL,
+    "tiebreak_record": form_sql.TIEBREAK_RECORD_SQL,
 }
 
 

@@ -13,9 +13,9 @@ from courtside.storage import staged
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents in no language: those without a letter, and those the classifier can't place."""
     model = langid.train_language_model(docs, F.lit(True))
-    placed = langid.with_language(spark, docs, model)
+    placed = langid.with_language(spark, docs.select(F.struct("*").alias("row")), model, text_col="row.text")
     known = (F.col("prediction.lang_pred") != langid.UNDETERMINED) & (F.col("prediction.score") >= 0.4)
-    return placed.filter(known).select(docs.columns)
+    return placed.filter(known).select("row.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,8 +7,14 @@ line that matches an earlier one is removed.
 Shingles are ordered by the rarity of their first word, ties by their hash.  Two
 lines can only reach the threshold if they share one of their few rarest
 shingles (prefix filter), have similar sizes (length filter) and have enough
-shingles from the shared one on (positional filter).  What passes is verified on the whole sets.  Equal lines
-are compared once, as one.
+shingles from the shared one on (positional filter).  Within large groups of
+similar lines most pairs pass these filters and still fail.  So every line also
+carries the parities of its shingles over 128 buckets: two sets differ in at
+least as many shingles as they have unequal parities.
+
+What passes is verified on the whole sets.  A line needs one earlier match to
+go, so it is compared with its likeliest one first, and only lines that fail
+that are compared with the others.  Equal lines are compared once, as one.
 """
 
 from __future__ import annotations
@@ -75,54 +81,73 @@ def line_shingles(line: Column, order: Column) -> Column:
     return once(word_hashes(line), of_words)
 
 
+def parities(shingles: Column, half: int) -> Column:
+    """Which of 64 buckets hold an odd number of shingles; ``half`` (0 or 1) names the buckets."""
+
+    def flip(bits: Column, shingle: Column) -> Column:
+        bucket = F.call_function("shiftleft", F.lit(1).cast("long"), shingle.bitwiseAND(63).cast("int"))
+        return bits.bitwiseXOR(F.when(shingle.bitwiseAND(64) == 64 * half, bucket).otherwise(0))
+
+    return F.aggregate(shingles, F.lit(0).cast("long"), flip)
+
+
 def rarest_shingles(lines: DataFrame, order: Column, threshold: float) -> DataFrame:
-    """Distinct lines: ``key``, number ``n`` of shingles, the ``rarest`` ones, first place ``at`` and ``copies``."""
+    """Distinct lines: ``key``, number ``n`` of shingles, the ``rarest`` ones, parities, first place ``at`` and ``copies``."""
 
     def described(shingles: Column) -> Column:
         n = F.size(shingles)
         kept = n - F.ceil(F.lit(threshold) * n - 1e-9).cast("int") + 1
-        return F.struct(n.alias("n"), F.slice(shingles, F.lit(1), kept).alias("rarest"))
+        rarest = F.slice(shingles, F.lit(1), kept).alias("rarest")
+        return F.struct(n.alias("n"), rarest, parities(shingles, 0).alias("odd0"), parities(shingles, 1).alias("odd1"))
 
     line = F.col("line")
     rarest = lines.select(line_key(line).alias("key"), "at", F.inline(F.array(once(line_shingles(line, order), described))))
-    return rarest.groupBy("key", "n", "rarest").agg(F.min("at").alias("at"), F.count("*").alias("copies"))
+    return rarest.groupBy("key", "n", "rarest", "odd0", "odd1").agg(F.min("at").alias("at"), F.count("*").alias("copies"))
+
+
+def candidate_pairs(distinct: DataFrame, threshold: float) -> DataFrame:
+    """Places ``early`` and ``late`` of distinct lines that may match, and in how many parities they differ (``apart``)."""
+    rare = distinct.select("at", "n", "odd0", "odd1", F.posexplode("rarest").alias("place", "shingle"))
+    rare = rare.select("at", "n", "odd0", "odd1", "shingle", (F.col("n") - F.col("place")).alias("left"))
+    one, two = (rare.select("shingle", *(F.col(c).alias(f"{c}_{k}") for c in ("at", "n", "odd0", "odd1", "left"))) for k in (1, 2))
+    both = F.col("n_1") + F.col("n_2")
+    apart = sum(F.bit_count(F.col(f"odd{i}_1").bitwiseXOR(F.col(f"odd{i}_2"))) for i in (0, 1))
+    return (
+        one.join(two, "shingle")
+        .filter(F.col("at_1") < F.col("at_2"))
+        .filter(F.least("n_1", "n_2") >= F.lit(threshold) * F.greatest("n_1", "n_2"))
+        .filter(F.least("left_1", "left_2") * (1 + threshold) >= F.lit(threshold) * both - 1e-9)
+        .filter(apart * (1 + threshold) <= (1 - threshold) * both + 1e-9)
+        .groupBy(F.col("at_1").alias("early"), F.col("at_2").alias("late"))
+        .agg(F.first(apart).alias("apart"))
+    )
 
 
 def matching_lines(spark: SparkSession, lines: DataFrame, threshold: float) -> DataFrame:
-    """Equal and similar lines: ``key`` of a line, and ``earliest``, where its first match stands.
+    """Equal and similar lines: ``key`` of a line, and ``earliest``, where a match before it stands.
 
     Only lines with another copy or an earlier match are returned.
     """
     order = rarity_order(lines)
     distinct = staged(spark, rarest_shingles(lines, order, threshold), "distinct-lines")
-    rare = distinct.select(F.col("key.a").alias("id"), "n", F.posexplode("rarest").alias("place", "shingle"))
-    rare = rare.select("id", "n", "shingle", (F.col("n") - F.col("place")).alias("left"))
-    one, two = (rare.toDF(f"id{k}", f"n{k}", "shingle", f"left{k}") for k in (1, 2))
-    candidates = (
-        one.join(two, "shingle")
-        .filter(F.col("id1") < F.col("id2"))
-        .filter(F.least("n1", "n2") >= F.lit(threshold) * F.greatest("n1", "n2"))
-        .filter(F.least("left1", "left2") * (1 + threshold) >= F.lit(threshold) * (F.col("n1") + F.col("n2")) - 1e-9)
-        .select("id1", "id2")
-        .distinct()
-    )
-    candidates = staged(spark, candidates, "line-candidates")
-
-    wanted = candidates.select(F.col("id1").alias("id")).union(candidates.select("id2")).distinct()
-    places = distinct.select(F.col("key.a").alias("id"), "key", "at").join(wanted, "id")
-    places = staged(spark, places, "candidate-lines")
-    whole = lines.join(places, "at").select("id", "key", "at", line_shingles(F.col("line"), order).alias("set"))
+    candidates = staged(spark, candidate_pairs(distinct, threshold), "line-candidates")
+    # Written first, so that Spark knows its size and can spare the shuffle of all lines.
+    places = staged(spark, candidates.select(F.col("early").alias("at")).union(candidates.select("late")).distinct(), "candidate-places")
+    whole = lines.join(places, "at").select("at", line_key(F.col("line")).alias("key"), line_shingles(F.col("line"), order).alias("set"))
     whole = staged(spark, whole, "candidate-sets")
-    common = F.size(F.array_intersect("set1", "set2"))
-    similar = (
-        candidates.join(whole.toDF("id1", "key1", "at1", "set1"), "id1")
-        .join(whole.toDF("id2", "key2", "at2", "set2"), "id2")
-        .filter(common * (1 + threshold) >= F.lit(threshold) * (F.size("set1") + F.size("set2")) - 1e-9)
-    )
-    later = F.when(F.col("at1") < F.col("at2"), F.col("key2")).otherwise(F.col("key1"))
-    matches = similar.select(later.alias("key"), F.least("at1", "at2").alias("earliest"))
+
+    def matches(pairs: DataFrame) -> DataFrame:
+        common = F.size(F.array_intersect("one", "two"))
+        enough = common * (1 + threshold) >= F.lit(threshold) * (F.size("one") + F.size("two")) - 1e-9
+        early, late = whole.select(F.col("at").alias("early"), F.col("set").alias("one")), whole.toDF("late", "key", "two")
+        return pairs.join(early, "early").join(late, "late").filter(enough).select("late", "key", "early")
+
+    likeliest = candidates.groupBy("late").agg(F.min(F.struct("apart", "early")).alias("best")).select("late", "best.early")
+    settled = staged(spark, matches(likeliest), "settled-lines")
+    others = candidates.select("late", "early").join(settled, "late", "left_anti").join(likeliest, ["late", "early"], "left_anti")
+    similar = settled.union(matches(others)).select("key", F.col("early").alias("earliest"))
     copies = distinct.filter("copies > 1").select("key", F.col("at").alias("earliest"))
-    return matches.union(copies).groupBy("key").agg(F.min("earliest").alias("earliest"))
+    return similar.union(copies).groupBy("key").agg(F.min("earliest").alias("earliest"))
 
 
 def line_key(line: Column) -> Column:
@@ -152,12 +177,14 @@ def repeated_lines(
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with every repeated line taken out of the text; other columns and all rows stay as they are."""
-    removed = repeated_lines(spark, docs, id_col=id_col, text_col=text_col, **options).withColumnRenamed("removed", "_removed")
-    lines = F.split(text_col, "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_removed")
-    text = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
-    found = docs.join(removed, id_col, "left")
-    return found.withColumn(text_col, F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(text)).select(docs.columns)
+    removed = repeated_lines(spark, docs, id_col=id_col, text_col=text_col, **options).toDF("id", "removed")
+    rows = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row")).join(removed, "id", "left")
+    text = F.col("row")[text_col]
+    lines = F.split(text, "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+    cleaned = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+    text = F.when(F.col("removed").isNull(), text).otherwise(cleaned)
+    return rows.select(*((text if name == text_col else F.col("row")[name]).alias(name) for name in docs.columns))
 
 
 def document_line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

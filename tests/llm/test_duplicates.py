@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from courtside.llm import embeddings, linededup, repeats, simhash
 from tests.llm.support import documents, prose
@@ -105,10 +106,29 @@ def test_repeated_lines_equal_brute_force(spark):
                 expected.setdefault(i, []).append(no)
             before.append(own)
     assert removed == expected and 0 in expected[1] and 4 in expected
-    kept = {r.doc_id: r.text for r in linededup.without_repeated_lines(spark, docs).collect()}
+    clashing = docs.withColumns({"removed": F.lit("own"), "_removed": F.lit(1), "id": F.lit(2)})
+    cleaned = linededup.without_repeated_lines(spark, clashing)
+    assert cleaned.schema == clashing.schema
+    kept = {r.doc_id: r.text for r in cleaned.collect()}
     assert kept[1] == "own line of this text" and kept[2] is None and kept[3] == "" and kept[0] == texts[0]
 
 
+def test_a_large_group_of_similar_lines_equals_brute_force(spark):
+    # Copies of one line with two to seven changed words: some match an earlier one, some none.
+    random = np.random.default_rng(11)
+    base, texts = prose(21, 300).split(), []
+    for _ in range(150):
+        words = list(base)
+        for at in random.integers(0, 300, random.integers(2, 8)):
+            words[at] = "w" + str(random.integers(1000))
+        texts.append(" ".join(words))
+    sets = [line_set(t) for t in texts]
+    near = lambda a, b: len(a & b) / len(a | b) >= 0.8
+    expected = {i for i, own in enumerate(sets) if any(near(own, other) for other in sets[:i])}
+    removed = {r.doc_id for r in linededup.repeated_lines(spark, documents(spark, texts)).collect()}
+    assert removed == expected and 0 < len(expected) < 149
+
+
 def test_vector_links_equal_brute_force(spark):
     random = np.random.default_rng(2)
     centres = random.normal(size=(40, 16))

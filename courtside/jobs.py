@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside import storage
-from courtside.plans import draws, export, form, metrics, models, players, quality, reports, scores, serving, sketches
+from courtside.plans import draws, export, form, metrics, models, momentum, players, quality, reports, scores, serving, sketches, styles
 from courtside.plans import matches as match_plans
 from courtside.schema import DEFAULT_EXPORT_DRAW, DEFAULT_EXPORT_SEASONS, POINT_SCHEMA, STATS_SCHEMA
 from courtside.sources import csv_files, landing, tables
@@ -458,3 +458,13 @@ def match_scorelines(spark: SparkSession, data_dir: str) -> DataFrame:
 def tiebreak_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie-breaks played and won per registered player."""
     return scores.tiebreak_record(*_points_matches(spark, data_dir), tables.read_table(spark, data_dir, "tiebreaks"))
+
+
+def live_win_probability(spark: SparkSession, data_dir: str, first_season: int = 2022) -> DataFrame:
+    """Chance that player 1 wins, before every point of the later seasons."""
+    return momentum.live_win_probability(*_points_matches(spark, data_dir), first_season)
+
+
+def player_style_groups(spark: SparkSession, data_dir: str, groups: int = 4) -> DataFrame:
+    """Players of each draw grouped by playing style."""
+    return styles.player_style_groups(spark, *_points_matches(spark, data_dir), groups)

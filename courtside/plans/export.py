@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,21 +43,24 @@ def stats_partitioned_write(
 ) -> DataFrame:
     """Writes the player-match table partitioned by season and draw.
 
-    Only the partitions of the requested seasons are replaced (dynamic
-    partition overwrite); partitions of other seasons keep their contents.
-    The season filter is on the match id, so Catalyst applies it before the
-    metrics are computed.
+    With ``seasons`` each of them is replaced as a whole, also a draw that has no
+    rows any more, and other seasons keep their contents.  Without, the whole
+    table is replaced.  The season filter is on the match id, so Catalyst
+    applies it before the metrics are computed.
     """
     rows = stats.withColumn("season", id_season("match_id")).withColumn("draw", draw_digit("match_id"))
-    if seasons is not None:
-        rows = rows.filter(F.col("season").isin(*list(seasons)))
-    storage.write_parquet(rows, out_dir, partition_by=["season", "draw"], dynamic=True)
     schema = T.StructType(
         STATS_SCHEMA.fields + [T.StructField("season", T.IntegerType()), T.StructField("draw", T.StringType())]
     )
-    written = spark.read.schema(schema).parquet(out_dir)
-    if seasons is not None:
-        written = written.filter(F.col("season").isin(*list(seasons)))
+    if seasons is None:
+        storage.write_parquet(rows, out_dir, partition_by=["season", "draw"])
+        return spark.read.schema(schema).parquet(out_dir).select(*STATS_COLUMNS, "season", "draw")
+    seasons = list(seasons)
+    rows = storage.staged(spark, rows.filter(F.col("season").isin(*seasons)), "stats-of-seasons")
+    for season in seasons:
+        one = rows.filter(F.col("season") == season).drop("season")
+        storage.write_parquet(one, os.path.join(out_dir, f"season={season}"), partition_by=["draw"])
+    written = spark.read.schema(schema).parquet(out_dir).filter(F.col("season").isin(*seasons))
     return written.select(*STATS_COLUMNS, "season", "draw")
 
 

@@ -47,15 +47,9 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "tables", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def write_parquet(df, path: str, partition_by=None, mode: str = "overwrite", dynamic: bool = False) -> None:
-    """Writes ``df`` as a Parquet table.
-
-    With ``dynamic`` only the partitions present in ``df`` are replaced and all
-    other partitions of an existing table keep their contents.
-    """
+def write_parquet(df, path: str, partition_by=None, mode: str = "overwrite") -> None:
+    """Writes ``df`` as a Parquet table."""
     writer = df.write.mode(mode)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -199,29 +199,23 @@ def points_upsert(spark: SparkSession, stream: DataFrame, work_dir: str) -> Data
     """Merges each batch into a table keyed by (match_id, PointNumber).
 
     A row replaces the stored one when it was delivered later (ties: played
-    later, then the fixed column order of ``version_order``).  Each batch
-    stores its own winners per key; the table is the latest version per key
-    over all batches, so re-running a batch changes
-    nothing and the order of batches does not matter.
+    later, then the fixed column order of ``version_order``).  After every batch
+    the table holds one row for each key.  Only the buckets of matches in the
+    batch are read and written, and re-running a batch changes nothing.
     """
     checkpoint, table = _dirs(work_dir)
-    newest = version_order()
+    key, newest = ["match_id", "PointNumber"], version_order()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.filter(F.col("PointNumber").isNotNull()).withColumn(sinks.BATCH, F.lit(batch_id))
-        winners = sinks.latest_per_key(keyed, ["match_id", "PointNumber"], newest)
-        sinks.write_batch(winners.select(*POINT_COLUMNS), table, batch_id)
+        keyed = batch.filter(F.col("PointNumber").isNotNull()).select(*POINT_COLUMNS)
 
-    sinks.run_available(stream, checkpoint, on_batch, output_mode="append")
-    return sinks.latest_per_key(sinks.read_batches(spark, table, POINT_SCHEMA), ["match_id", "PointNumber"], newest)
-
-
-TOUCHED_SCHEMA = T.StructType([T.StructField("match_id", T.StringType())])
+        def merge(stored: DataFrame) -> DataFrame:
+            return sinks.latest_per_key(stored.select(*POINT_COLUMNS).union(keyed), key, newest)
 
+        sinks.merge_batch(keyed, table, batch_id, POINT_SCHEMA, "match_id", merge)
 
-def match_bucket(match_id: Column, buckets: int) -> Column:
-    """Stable bucket of a match id, used to partition stored rows for pruning."""
-    return F.pmod(F.xxhash64(match_id), F.lit(buckets)).cast("int")
+    sinks.run_available(stream, checkpoint, on_batch, output_mode="append")
+    return sinks.read_merged(spark, table, POINT_SCHEMA)
 
 
 def stats_incremental_refresh(
@@ -230,37 +224,33 @@ def stats_incremental_refresh(
     """Keeps the player-match table current, recomputing only matches that got new rows.
 
     Every batch appends its rows to a store of all rows seen, partitioned by a
-    hash bucket of the match id, lists the matches it touched, and recomputes
-    those matches from the store.  Only the store partitions of the touched
-    buckets are read (at most ``buckets`` small integers go to the driver to
-    name them).  The table shows, per match, the rows of the latest batch that
-    recomputed it.
+    hash bucket of the match id, and recomputes the matches it touched from the
+    store.  Only the store partitions of the touched buckets are read (at most
+    ``buckets`` small integers go to the driver to name them).  The recomputed
+    rows replace those of the same matches in a table that holds each player
+    and match once.
     """
-    checkpoint, _ = _dirs(work_dir)
+    checkpoint, table = _dirs(work_dir)
     seen_dir = os.path.join(work_dir, "seen")
     touched_dir = os.path.join(work_dir, "touched")
-    stats_dir = os.path.join(work_dir, "stats")
     seen_schema = T.StructType(
         [f for f in POINT_SCHEMA.fields if f.name in METRIC_POINT_COLUMNS]
         + [T.StructField("bucket", T.IntegerType())]
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*METRIC_POINT_COLUMNS).withColumn("bucket", match_bucket(F.col("match_id"), buckets))
+        rows = batch.select(*METRIC_POINT_COLUMNS).withColumn("bucket", sinks.bucket_of(F.col("match_id"), buckets))
         rows.write.mode("overwrite").partitionBy("bucket").parquet(sinks.batch_path(seen_dir, batch_id))
         sinks.write_batch(batch.select("match_id").distinct(), touched_dir, batch_id)
         ids = spark.read.parquet(sinks.batch_path(touched_dir, batch_id))
-        hit = [r[0] for r in ids.select(match_bucket(F.col("match_id"), buckets)).distinct().collect()]
+        hit = [r[0] for r in ids.select(sinks.bucket_of(F.col("match_id"), buckets)).distinct().collect()]
         store = sinks.read_batches(spark, seen_dir, seen_schema)
         upto = store.filter(F.col("bucket").isin(hit) & (F.col(sinks.BATCH) <= batch_id))
         points = upto.select(*METRIC_POINT_COLUMNS).join(ids, "match_id", "left_semi")
         names = matches.join(ids, "match_id", "left_semi")
-        sinks.write_batch(player_match_stats(points, names), stats_dir, batch_id)
+        fresh = player_match_stats(points, names)
+        merge = lambda stored: stored.join(ids, "match_id", "left_anti").select(*fresh.columns).union(fresh)
+        sinks.merge_batch(ids, table, batch_id, STATS_SCHEMA, "match_id", merge, buckets)
 
     sinks.run_available(stream, checkpoint, on_batch, output_mode="append")
-    last_touch = (
-        sinks.read_batches(spark, touched_dir, TOUCHED_SCHEMA).groupBy("match_id").agg(F.max(sinks.BATCH).alias("_last"))
-    )
-    stats = sinks.read_batches(spark, stats_dir, STATS_SCHEMA)
-    current = stats.join(last_touch, "match_id", "inner").filter(F.col(sinks.BATCH) == F.col("_last"))
-    return current.select(*[f.name for f in STATS_SCHEMA.fields])
+    return sinks.read_merged(spark, table, STATS_SCHEMA)

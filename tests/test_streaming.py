@@ -6,10 +6,12 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtside import jobs
+from courtside.plans import export
 from courtside.plans.metrics_sql import PLAYER_MATCH_STATS_SQL
-from courtside.streaming import live, live_sql
+from courtside.streaming import live, live_sql, sinks
 from tests.support import assert_same_rows, duck_connection, duck_frame
 
 PARTS = 6
@@ -96,3 +98,38 @@ def test_each_complete_window_is_written_once(spark, arrival, tmp_path, far_time
     closed = spark.read.parquet(live.closed_windows_dir(work)).drop("batch")
     assert closed.count() == closed.select("event", "window_start").distinct().count() > 0
     assert closed.exceptAll(total.select(closed.columns)).count() == 0
+
+
+def test_keyed_table_holds_one_row_per_key_after_every_batch(spark, tmp_path):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.IntegerType())])
+    table = str(tmp_path / "keyed")
+
+    def run(batch_id, rows):
+        batch = spark.createDataFrame(rows, schema)
+
+        def merge(stored):  # the batch's rows replace those of the same key; a null value deletes the key
+            return stored.join(batch.select("k"), "k", "left_anti").select("k", "v").union(batch).filter("v is not null")
+
+        sinks.merge_batch(batch, table, batch_id, schema, "k", merge, buckets=4)
+        return {tuple(r) for r in sinks.read_merged(spark, table, schema).collect()}
+
+    assert run(0, [("a", 1), ("b", 1), ("c", 1)]) == {("a", 1), ("b", 1), ("c", 1)}
+    second = run(1, [("b", 2), ("d", 2)])
+    assert second == {("a", 1), ("b", 2), ("c", 1), ("d", 2)}
+    assert run(1, [("b", 2), ("d", 2)]) == second
+    assert run(2, [(k, None) for k in "abcd"]) == set()
+    assert run(3, [("a", 5)]) == {("a", 5)}
+
+
+def test_a_season_is_replaced_with_draws_that_became_empty(spark, sf_small, tmp_path):
+    stats = jobs.player_match_stats(spark, sf_small).filter("match_id < '2018'").cache()
+    out = str(tmp_path / "stats")
+    first = export.stats_partitioned_write(spark, stats, out)
+    rows = {(r.season, r.draw, r.match_id, r.PointServer) for r in first.collect()}
+    season = min(r[0] for r in rows)
+    men = stats.filter("substring(match_id, 16, 1) = '1'")
+    again = export.stats_partitioned_write(spark, men, out, seasons=[season])
+    assert {(r.season, r.draw, r.match_id, r.PointServer) for r in again.collect()} == {r for r in rows if r[0] == season and r[1] == "1"}
+    whole = spark.read.parquet(out).select(F.col("season"), F.col("draw").cast("string")).distinct().collect()
+    assert {tuple(r) for r in whole} == {r[:2] for r in rows if r[0] != season or r[1] == "1"}
+    stats.unpersist()

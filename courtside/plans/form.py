@@ -69,7 +69,8 @@ def player_workload(points: DataFrame, matches: DataFrame, days: int = 14) -> Da
     short row for each match of one player.
     """
     metres = lambda s: F.sum(F.nullif(F.col(f"P{s}DistanceRun"), F.lit(0.0))).alias(f"metres_{s}")
-    load = current_played_points(points, matches).groupBy("match_id").agg(F.count("*").alias("points"), metres(1), metres(2))
+    current = current_played_points(points, matches, "P1DistanceRun", "P2DistanceRun")
+    load = current.groupBy("match_id").agg(F.count("*").alias("points"), metres(1), metres(2))
     known = unique_matches(matches.select("match_id", "scheduled_at", "player1_id", "player2_id"))
     known = known.filter(~F.col("player1_id").eqNullSafe(F.col("player2_id"))).join(load, "match_id", "left")
     side = lambda s: F.struct(F.col(f"player{s}_id").alias("player_id"), F.col(f"metres_{s}").alias("metres"))

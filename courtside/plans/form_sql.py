@@ -1,10 +1,12 @@
 """Reference SQL for opponents' strength, workload, scorelines and tie-breaks, for DuckDB checks."""
 
 from courtside.plans.metrics_sql import MATCH_WINNER_SQL
-from courtside.plans.reports_sql import REPORT_STEPS_SQL
+from courtside.plans.reports_sql import report_steps_sql
 
-# One row per side with a stored id, in matches between two different ids ("side").
-SIDES_SQL = REPORT_STEPS_SQL + f""",
+
+def sides_sql(*columns: str) -> str:
+    """One row per side with a stored id, in matches between two different ids ("side")."""
+    return report_steps_sql(*columns) + f""",
 winners AS ({MATCH_WINNER_SQL}),
 side AS (
     SELECT match_id, season, scheduled_at, s, CASE s WHEN 1 THEN player1_id ELSE player2_id END AS player_id,
@@ -13,7 +15,8 @@ side AS (
 )
 """
 
-SEASON_OPPONENT_STRENGTH_SQL = SIDES_SQL + """,
+
+SEASON_OPPONENT_STRENGTH_SQL = sides_sql() + """,
 ranks AS (SELECT DISTINCT * FROM rankings),
 decided AS (
     SELECT side.*, MatchWinner = s AS won,
@@ -29,7 +32,7 @@ LEFT JOIN ranks b ON b.player_id = d.other_id AND b.ranked_on = list
 GROUP BY season, d.player_id
 """
 
-PLAYER_WORKLOAD_SQL = SIDES_SQL + """,
+PLAYER_WORKLOAD_SQL = sides_sql("P1DistanceRun", "P2DistanceRun") + """,
 load AS (
     SELECT match_id, s, player_id, scheduled_at AS t, count(*) AS points,
            sum(nullif(CASE s WHEN 1 THEN P1DistanceRun ELSE P2DistanceRun END, 0)) AS metres
@@ -44,7 +47,7 @@ FROM side a LEFT JOIN load r
 WHERE a.player_id IS NOT NULL GROUP BY a.player_id, a.match_id, a.scheduled_at
 """
 
-MATCH_SCORELINES_SQL = SIDES_SQL + """,
+MATCH_SCORELINES_SQL = sides_sql("PointWinner", "SetNo", "GameNo") + """,
 numbered AS (SELECT * FROM cp WHERE regexp_full_match(PointNumber, '[0-9]+')),
 games AS (
     SELECT match_id, SetNo, GameNo, arg_max(PointWinner, CAST(PointNumber AS BIGINT)) AS won,
@@ -66,7 +69,7 @@ SELECT match_id, string_agg(text, ' ' ORDER BY SetNo) AS score, CAST(sum(g1) AS
 FROM written GROUP BY match_id
 """
 
-TIEBREAK_RECORD_SQL = SIDES_SQL + """,
+TIEBREAK_RECORD_SQL = sides_sql("SetWinner", "PointWinner", "SetNo", "GameNo") + """,
 breaks AS (
     SELECT match_id, SetNo, GameNo, s, player_id, count(*) AS points, count(*) FILTER (PointWinner = s) AS won,
            count(*) FILTER (SetWinner = s) > 0 AND count(*) FILTER (SetWinner NOT IN (0, s)) = 0 AS took

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,40 +15,44 @@ from courtside.schema import FLAG_COLUMNS, POINT_COLUMNS, SERVE_WIDTH_CODES
 POINT_KEY = ["match_id", "PointNumber"]
 
 
-def version_order() -> list[Column]:
+def version_order(columns: Sequence[str] = POINT_COLUMNS) -> list[Column]:
     """Newest version of a point first: latest ``ingested_at``, then latest ``recorded_at``.
 
-    Rows tied on both times but differing in content are ordered by their
-    remaining columns in schema order, so the pick never depends on row order
-    and a recomputed partition picks the same version.
+    Rows tied on both times but differing in ``columns`` are ordered by those
+    columns in schema order, so the pick never depends on row order and a
+    recomputed partition picks the same version.
     """
-    rest = [c for c in POINT_COLUMNS if c not in (*POINT_KEY, "ingested_at", "recorded_at")]
+    rest = [c for c in POINT_COLUMNS if c in columns and c not in (*POINT_KEY, "ingested_at", "recorded_at")]
     return [F.col("ingested_at").desc(), F.col("recorded_at").desc(), *[F.col(c).asc_nulls_last() for c in rest]]
 
 
-def points_current(points: DataFrame) -> DataFrame:
+def points_current(points: DataFrame, columns: Sequence[str] = POINT_COLUMNS) -> DataFrame:
     """The current version of every logged point.
 
     Per (match_id, PointNumber) the first row in :func:`version_order` wins:
     the latest ``ingested_at``, then the latest ``recorded_at``; re-sent copies
     and corrections collapse.
-    Rows without a point number are dropped.  The window is partitioned by the
+    Rows without a point number are dropped.  The result has ``columns``, and
+    only they, the key and both times are read and shuffled.  The window is partitioned by the
     full point key, so no group is larger than the versions of one point, and
     the ``row_number() = 1`` filter plans as a group limit.
     """
-    latest = Window.partitionBy(*POINT_KEY).orderBy(*version_order())
+    latest = Window.partitionBy(*POINT_KEY).orderBy(*version_order(columns))
     return (
         points.filter(F.col("PointNumber").isNotNull())
         .withColumn("_version", F.row_number().over(latest))
         .filter(F.col("_version") == 1)
-        .select(*POINT_COLUMNS)
+        .select(*columns)
     )
 
 
-def current_played_points(points: DataFrame, matches: DataFrame) -> DataFrame:
-    """Current point versions of known matches, without any marker row (``0X``, ``0Y``, ``0``)."""
+def current_played_points(points: DataFrame, matches: DataFrame, *columns: str) -> DataFrame:
+    """Current point versions of known matches, without any marker row (``0X``, ``0Y``, ``0``).
+
+    Each row has the point's key and ``columns``, the ones that the caller reads.
+    """
     known = unique_matches(matches.select("match_id"))
-    return points_current(points.filter(is_played_point())).join(known, "match_id", "left_semi")
+    return points_current(points.filter(is_played_point()), [*POINT_KEY, *columns]).join(known, "match_id", "left_semi")
 
 
 def point_number_conflicts(points: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def _match_dims(matches: DataFrame, *columns: str) -> DataFrame:
 
 def match_duration(points: DataFrame, matches: DataFrame) -> DataFrame:
     """Points played and elapsed time of each match, from the current point versions."""
-    current = current_played_points(points, matches)
+    current = current_played_points(points, matches, "recorded_at")
     return (
         current.groupBy("match_id")
         .agg(
@@ -50,7 +50,7 @@ def match_duration(points: DataFrame, matches: DataFrame) -> DataFrame:
 
 def set_scores(points: DataFrame, matches: DataFrame) -> DataFrame:
     """Per match and set: points, games and the set winner when the points agree on one."""
-    current = current_played_points(points, matches)
+    current = current_played_points(points, matches, "SetNo", "GameNo", "SetWinner")
     won = F.nullif(F.col("SetWinner"), F.lit(0))
     return current.groupBy("match_id", "SetNo").agg(
         F.count(F.lit(1)).alias("points"),
@@ -59,9 +59,9 @@ def set_scores(points: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def numbered_points(points: DataFrame, matches: DataFrame) -> DataFrame:
-    """Current played points whose point number is a whole number, with it as ``point_no``."""
-    current = current_played_points(points, matches)
+def numbered_points(points: DataFrame, matches: DataFrame, *columns: str) -> DataFrame:
+    """Key and ``columns`` of the current played points whose number is whole, with it as ``point_no``."""
+    current = current_played_points(points, matches, *columns)
     return current.filter(F.col("PointNumber").rlike(r"^[0-9]+$")).withColumn(
         "point_no", F.col("PointNumber").cast("long")
     )
@@ -74,7 +74,7 @@ def serve_hold_rate(points: DataFrame, matches: DataFrame) -> DataFrame:
     ``max_by`` keeps that per game in a mergeable aggregate.
     """
     games = (
-        numbered_points(points, matches)
+        numbered_points(points, matches, "SetNo", "GameNo", "PointServer", "PointWinner")
         .groupBy("match_id", "SetNo", "GameNo")
         .agg(
             F.max_by("PointServer", "point_no").alias("server"),
@@ -99,7 +99,7 @@ def fastest_serves(points: DataFrame, matches: DataFrame, top: int = 5) -> DataF
     so only a handful of rows per match reach the join with matches.
     """
     order = [F.col("Speed_MPH").desc(), F.col("match_id").asc(), F.col("PointNumber").asc()]
-    measured = current_played_points(points, matches).filter(F.col("Speed_MPH") > 0)
+    measured = current_played_points(points, matches, "PointServer", "ServeNumber", "Speed_MPH").filter(F.col("Speed_MPH") > 0)
     per_match = (
         measured.select("match_id", "PointNumber", "PointServer", "ServeNumber", "Speed_MPH")
         .withColumn("_r", F.row_number().over(Window.partitionBy("match_id").orderBy(*order)))
@@ -133,10 +133,9 @@ def _side_rows(df: DataFrame, keys: list[str], per_side: dict[str, tuple[Column,
 
 def break_point_leaders(points: DataFrame, matches: DataFrame, top: int = 10, min_chances: int = 20) -> DataFrame:
     """Top players per season by break-point conversion, among those with enough chances."""
-    current = current_played_points(points, matches)
-    per_match = current.groupBy("match_id").agg(
-        *[F.sum(f"P{s}{flag}").alias(f"{flag}_{s}") for s in (1, 2) for flag in ("BreakPoint", "BreakPointWon")]
-    )
+    flags = [(s, flag) for s in (1, 2) for flag in ("BreakPoint", "BreakPointWon")]
+    current = current_played_points(points, matches, *[f"P{s}{flag}" for s, flag in flags])
+    per_match = current.groupBy("match_id").agg(*[F.sum(f"P{s}{flag}").alias(f"{flag}_{s}") for s, flag in flags])
     dims = _match_dims(matches, "season", "player1_id", "player2_id")
     sided = _side_rows(
         per_match.join(dims, "match_id", "inner"),
@@ -163,7 +162,7 @@ def break_point_leaders(points: DataFrame, matches: DataFrame, top: int = 10, mi
 
 def serve_direction_by_player(points: DataFrame, matches: DataFrame) -> DataFrame:
     """Career mix of first-serve directions of each registered player."""
-    current = current_played_points(points, matches).filter(
+    current = current_played_points(points, matches, "PointServer", "ServeNumber", "ServeWidth").filter(
         (F.col("ServeNumber") == 1) & F.col("ServeWidth").isin(*SERVE_WIDTH_CODES) & F.col("PointServer").isin(1, 2)
     )
     per_match = current.groupBy("match_id", "PointServer", "ServeWidth").agg(F.count(F.lit(1)).alias("n"))
@@ -181,7 +180,7 @@ def serve_direction_by_player(points: DataFrame, matches: DataFrame) -> DataFram
 
 def score_state_win_rate(points: DataFrame, matches: DataFrame) -> DataFrame:
     """How often the server wins the point from each game score, per draw."""
-    current = current_played_points(points, matches).filter(
+    current = current_played_points(points, matches, "PointServer", "PointWinner", "P1Score", "P2Score").filter(
         F.col("PointServer").isin(1, 2) & F.col("PointWinner").isin(1, 2)
     )
     server_first = F.col("PointServer") == 1
@@ -425,7 +424,7 @@ def longest_point_streak(points: DataFrame, matches: DataFrame) -> DataFrame:
     :func:`courtside.operators.sequence.runs`), so a very long match is spread
     over many tasks.  Ties between equally long runs go to the earliest.
     """
-    numbered = numbered_points(points, matches).select("match_id", "PointNumber", "PointWinner", "point_no")
+    numbered = numbered_points(points, matches, "PointWinner")
     order = [F.col("point_no"), F.col("PointNumber")]
     chunk = F.floor(F.col("point_no") / POINTS_PER_CHUNK)
     streaks = sequence.runs(numbered, ["match_id"], "PointWinner", order, chunk, "PointNumber").filter(

@@ -1,16 +1,20 @@
 """Reference SQL for the season, event, court and player reports, for DuckDB checks."""
 
 from courtside.plans.metrics_sql import MATCH_WINNER_SQL, PLAYER_MATCH_STATS_SQL
-from courtside.plans.quality_sql import VERSION_ORDER_SQL
 
-# Current versions of played points of known matches ("cp"), cleaned points ("d")
-# and one row per match ("m").
-REPORT_STEPS_SQL = f"""
+
+def report_steps_sql(*columns: str) -> str:
+    """Current versions of played points of known matches ("cp"), cleaned points ("d") and one row per match ("m").
+
+    Versions tied on both times are ordered by ``columns``, the point columns that the report reads.
+    """
+    order = ", ".join(["ingested_at DESC, recorded_at DESC", *[f"{c} ASC NULLS LAST" for c in columns]])
+    return f"""
 WITH m AS (SELECT DISTINCT * FROM matches),
 cur AS (
     SELECT * FROM points WHERE PointNumber IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY match_id, PointNumber ORDER BY {VERSION_ORDER_SQL}) = 1
+        PARTITION BY match_id, PointNumber ORDER BY {order}) = 1
 ),
 cp AS (
     SELECT * FROM cur
@@ -23,20 +27,21 @@ d AS (
 )
 """
 
-MATCH_DURATION_SQL = REPORT_STEPS_SQL + """
+
+MATCH_DURATION_SQL = report_steps_sql() + """
 SELECT match_id, count(*) AS points, min(recorded_at) AS first_at, max(recorded_at) AS last_at,
        CAST(trunc((epoch_us(max(recorded_at)) - epoch_us(min(recorded_at))) / 1000000.0) AS BIGINT)
            AS duration_seconds
 FROM cp GROUP BY match_id
 """
 
-SET_SCORES_SQL = REPORT_STEPS_SQL + """
+SET_SCORES_SQL = report_steps_sql("SetWinner", "SetNo", "GameNo") + """
 SELECT match_id, SetNo, count(*) AS points, max(GameNo) AS games,
        CASE WHEN count(DISTINCT nullif(SetWinner, 0)) = 1 THEN max(nullif(SetWinner, 0)) END AS set_winner
 FROM cp GROUP BY match_id, SetNo
 """
 
-SERVE_HOLD_RATE_SQL = REPORT_STEPS_SQL + """,
+SERVE_HOLD_RATE_SQL = report_steps_sql("PointServer", "PointWinner", "SetNo", "GameNo") + """,
 last_points AS (
     SELECT match_id, SetNo, GameNo, PointServer, PointWinner FROM cp
     WHERE regexp_full_match(PointNumber, '[0-9]+')
@@ -50,7 +55,7 @@ FROM last_points WHERE PointServer IN (1, 2)
 GROUP BY match_id, PointServer
 """
 
-FASTEST_SERVES_SQL = REPORT_STEPS_SQL + """
+FASTEST_SERVES_SQL = report_steps_sql("PointServer", "ServeNumber", "Speed_MPH") + """
 SELECT season, draw, rank, match_id, PointNumber, ServeNumber, Speed_MPH, server_name FROM (
     SELECT m.season, substr(cp.match_id, 16, 1) AS draw,
            CAST(row_number() OVER (
@@ -63,7 +68,7 @@ SELECT season, draw, rank, match_id, PointNumber, ServeNumber, Speed_MPH, server
 ) WHERE rank <= 5
 """
 
-BREAK_POINT_LEADERS_SQL = REPORT_STEPS_SQL + """,
+BREAK_POINT_LEADERS_SQL = report_steps_sql("P1BreakPoint", "P2BreakPoint", "P1BreakPointWon", "P2BreakPointWon") + """,
 long AS (
     SELECT m.season, m.player1_id AS player_id, cp.P1BreakPoint AS had, cp.P1BreakPointWon AS won
     FROM cp JOIN m USING (match_id)
@@ -84,7 +89,7 @@ SELECT season, rank, player_id, had, won, rate FROM (
 ) WHERE rank <= 10
 """
 
-SERVE_DIRECTION_BY_PLAYER_SQL = REPORT_STEPS_SQL + """,
+SERVE_DIRECTION_BY_PLAYER_SQL = report_steps_sql("PointServer", "ServeNumber", "ServeWidth") + """,
 serves AS (
     SELECT CASE cp.PointServer WHEN 1 THEN m.player1_id WHEN 2 THEN m.player2_id END AS player_id,
            cp.ServeWidth AS width
@@ -97,7 +102,7 @@ FROM serves WHERE player_id IS NOT NULL
 GROUP BY player_id, width
 """
 
-SCORE_STATE_WIN_RATE_SQL = REPORT_STEPS_SQL + """
+SCORE_STATE_WIN_RATE_SQL = report_steps_sql("PointServer", "PointWinner", "P1Score", "P2Score") + """
 SELECT substr(match_id, 16, 1) AS draw,
        CASE WHEN PointServer = 1 THEN P1Score ELSE P2Score END AS server_score,
        CASE WHEN PointServer = 1 THEN P2Score ELSE P1Score END AS returner_score,
@@ -108,7 +113,7 @@ FROM cp WHERE PointServer IN (1, 2) AND PointWinner IN (1, 2)
 GROUP BY 1, 2, 3
 """
 
-COURT_TRACKING_COVERAGE_SQL = REPORT_STEPS_SQL + """
+COURT_TRACKING_COVERAGE_SQL = report_steps_sql() + """
 SELECT m.season, m.court, count(*) AS points,
        count(*) FILTER (WHERE d.ServeWidth IS NOT NULL AND d.ServeWidth <> '') AS tracked,
        count(*) FILTER (WHERE d.Speed_MPH > 0) AS measured_speed,
@@ -118,7 +123,7 @@ FROM d JOIN m USING (match_id)
 GROUP BY m.season, m.court
 """
 
-EVENT_SEASON_SUMMARY_SQL = REPORT_STEPS_SQL + """
+EVENT_SEASON_SUMMARY_SQL = report_steps_sql() + """
 SELECT m.season, m.event, substr(m.match_id, 16, 1) AS draw,
        count(DISTINCT m.match_id) AS matches,
        count(d.match_id) AS points,
@@ -128,7 +133,7 @@ FROM m LEFT JOIN d USING (match_id)
 GROUP BY 1, 2, 3
 """
 
-SERVE_WIDTH_SHARE_BY_SEASON_SQL = REPORT_STEPS_SQL + """
+SERVE_WIDTH_SHARE_BY_SEASON_SQL = report_steps_sql() + """
 SELECT m.season, substr(d.match_id, 16, 1) AS draw, d.ServeNumber, d.ServeWidth AS width,
        count(*) AS serves,
        CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (
@@ -138,7 +143,7 @@ WHERE d.ServeNumber IN (1, 2)
 GROUP BY 1, 2, 3, 4
 """
 
-RALLY_LENGTH_HISTOGRAM_SQL = REPORT_STEPS_SQL + """
+RALLY_LENGTH_HISTOGRAM_SQL = report_steps_sql() + """
 SELECT m.season, substr(d.match_id, 16, 1) AS draw,
        CASE WHEN d.RallyCount = 0 THEN '0' WHEN d.RallyCount <= 4 THEN '1-4'
             WHEN d.RallyCount <= 8 THEN '5-8' ELSE '9+' END AS bucket,
@@ -160,12 +165,12 @@ _FLAGS = [
     for s in (1, 2)
 ]
 
-MATCH_FLAG_TOTALS_SQL = REPORT_STEPS_SQL + f"""
+MATCH_FLAG_TOTALS_SQL = report_steps_sql() + f"""
 SELECT match_id, count(*) AS points, {", ".join(_strict_total(f) for f in _FLAGS)}
 FROM d GROUP BY match_id
 """
 
-POINTS_BY_SIDE_SQL = REPORT_STEPS_SQL + """
+POINTS_BY_SIDE_SQL = report_steps_sql() + """
 SELECT match_id, PointNumber, 1 AS side, PointServer = 1 AS is_server, PointWinner = 1 AS won,
        P1Ace AS ace, P1DoubleFault AS double_fault, P1UnfErr AS unforced_error, P1Winner AS winner,
        P1NetPoint AS net_point, P1NetPointWon AS net_point_won, P1BreakPoint AS break_point,
@@ -231,7 +236,7 @@ GROUP BY 1 ORDER BY 1
 """
 
 # Gaps-and-islands over current whole-numbered points, with plain windows.
-LONGEST_POINT_STREAK_SQL = REPORT_STEPS_SQL + """,
+LONGEST_POINT_STREAK_SQL = report_steps_sql("PointWinner") + """,
 np AS (
     SELECT match_id, PointNumber, PointWinner, CAST(PointNumber AS BIGINT) AS pn FROM cp
     WHERE regexp_full_match(PointNumber, '[0-9]+')

@@ -22,7 +22,8 @@ def match_scorelines(points: DataFrame, matches: DataFrame, tiebreaks: DataFrame
     """
     won_by = lambda s: F.count_if(F.col("PointWinner") == s)
     last = F.max_by("PointWinner", F.struct("point_no", "PointNumber"))
-    games = numbered_points(points, matches).groupBy(*GAME).agg(last.alias("winner"), won_by(1).alias("p1"), won_by(2).alias("p2"))
+    numbered = numbered_points(points, matches, "SetNo", "GameNo", "PointWinner")
+    games = numbered.groupBy(*GAME).agg(last.alias("winner"), won_by(1).alias("p1"), won_by(2).alias("p2"))
     sets = games.groupBy("match_id", "SetNo").agg(
         F.count_if(F.col("winner") == 1).alias("g1"),
         F.count_if(F.col("winner") == 2).alias("g2"),
@@ -56,7 +57,8 @@ def tiebreak_record(points: DataFrame, matches: DataFrame, tiebreaks: DataFrame)
     """
     marks = tiebreaks.select(*GAME).distinct()
     set_winner = F.nullif(F.col("SetWinner"), F.lit(0))
-    played = current_played_points(points, matches).join(marks, GAME, "left_semi").groupBy(*GAME).agg(
+    current = current_played_points(points, matches, "SetNo", "GameNo", "PointWinner", "SetWinner")
+    played = current.join(marks, GAME, "left_semi").groupBy(*GAME).agg(
         F.count("*").alias("points"),
         *(F.count_if(F.col("PointWinner") == s).alias(f"won_{s}") for s in (1, 2)),
         F.min(set_winner).alias("first"),

@@ -36,8 +36,8 @@ def _per_player_season(
     )
 
 
-def _served(points: DataFrame, matches: DataFrame) -> DataFrame:
-    return current_played_points(points, matches).filter(F.col("PointServer").isin(1, 2))
+def _served(points: DataFrame, matches: DataFrame, *columns: str) -> DataFrame:
+    return current_played_points(points, matches, "PointServer", "PointWinner", *columns).filter(F.col("PointServer").isin(1, 2))
 
 
 def _server_won() -> Column:
@@ -52,7 +52,7 @@ def serve_plus_one_rate(points: DataFrame, matches: DataFrame, shots: int = SERV
     """
     rally = F.col("RallyCount")
     per_side = (
-        _served(points, matches)
+        _served(points, matches, "RallyCount")
         .filter(rally >= 1)
         .groupBy("match_id", "PointServer")
         .agg(
@@ -75,7 +75,7 @@ def pressure_points(points: DataFrame, matches: DataFrame) -> DataFrame:
     faced = returner_flag == 1
     other = returner_flag == 0
     per_side = (
-        _served(points, matches)
+        _served(points, matches, "P1BreakPoint", "P2BreakPoint")
         .groupBy("match_id", "PointServer")
         .agg(
             F.count_if(faced).alias("break_points_faced"),
@@ -102,7 +102,7 @@ def return_points_won_rate(points: DataFrame, matches: DataFrame) -> DataFrame:
     first = F.col("ServeNumber") == 1
     second = F.col("ServeNumber") == 2
     per_side = (
-        _served(points, matches)
+        _served(points, matches, "ServeNumber")
         .groupBy("match_id", (3 - F.col("PointServer")).alias("receiver"))
         .agg(
             F.count(F.lit(1)).alias("return_points"),

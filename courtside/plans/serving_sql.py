@@ -1,9 +1,11 @@
 """Reference SQL for the serving reports, for DuckDB checks, written point by point."""
 
-from courtside.plans.reports_sql import REPORT_STEPS_SQL
+from courtside.plans.reports_sql import report_steps_sql
 
-# Current played points of known matches, each with its server's registered id and the season.
-_SERVED_SQL = REPORT_STEPS_SQL + """,
+
+def served_sql(*columns: str) -> str:
+    """Current played points of known matches, each with its server's registered id and the season ("served")."""
+    return report_steps_sql("PointServer", "PointWinner", *columns) + """,
 served AS (
     SELECT m.season,
            CASE cp.PointServer WHEN 1 THEN m.player1_id WHEN 2 THEN m.player2_id END AS player_id,
@@ -18,7 +20,8 @@ served AS (
 )
 """
 
-SERVE_PLUS_ONE_RATE_SQL = _SERVED_SQL + """
+
+SERVE_PLUS_ONE_RATE_SQL = served_sql("RallyCount") + """
 SELECT season, player_id,
        count(*) AS service_points,
        count(*) FILTER (WHERE server_won AND RallyCount <= 3) AS won_within_three,
@@ -28,7 +31,7 @@ WHERE player_id IS NOT NULL AND RallyCount >= 1
 GROUP BY season, player_id
 """
 
-PRESSURE_POINTS_SQL = _SERVED_SQL + """,
+PRESSURE_POINTS_SQL = served_sql("P1BreakPoint", "P2BreakPoint") + """,
 totals AS (
     SELECT season, player_id,
            count(*) FILTER (WHERE returner_bp = 1) AS break_points_faced,
@@ -46,7 +49,7 @@ SELECT *,
 FROM totals
 """
 
-RETURN_POINTS_WON_RATE_SQL = _SERVED_SQL + """,
+RETURN_POINTS_WON_RATE_SQL = served_sql("ServeNumber") + """,
 totals AS (
     SELECT season, receiver_id AS player_id,
            count(*) AS return_points,

@@ -40,6 +40,13 @@ def test_metric_queries_compute_only_what_they_return(spark, sf_small):
     assert scans and not any("Speed_MPH" in line or "RallyCount" in line for line in scans)
 
 
+def test_reports_on_current_points_read_only_their_columns(spark, sf_small):
+    plan = plan_text(jobs.match_duration(spark, sf_small))
+    scans = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "PointNumber" in line]
+    names = [re.findall(r"(\w+):", line.split("struct<")[1]) for line in scans]
+    assert names and all(set(n) == {"match_id", "PointNumber", "recorded_at", "ingested_at"} for n in names)
+
+
 def test_point_dedup_keeps_one_row_per_task_before_the_shuffle(spark, sf_small):
     plan = plan_text(jobs.points_current(spark, sf_small))
     assert "WindowGroupLimit" in plan and "row_number(), 1, Partial" in plan

@@ -5,6 +5,11 @@ and bad that carries no labels.  The classifier minimises the non-negative
 unbiased risk of that setting: the risk on the mixture, less the share that the
 positives in it account for, never below zero.  The share of good text (the
 class prior) is estimated from an audit of labelled rows.
+
+A text is described by hashed character n-grams and by shares that tell how it
+is laid out.  Texts whose letters make no words are rare in a sample of the web,
+so some texts of the mixture are joined by a copy with its letters dealt out
+anew; the prior is lowered to match.
 """
 
 from __future__ import annotations
@@ -20,11 +25,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.langid import document_fold
+from courtside.llm.ngrams import letters, ngram_counts
 from courtside.sources.tables import read_table
 
 #: Classes of signs counted in a text; everything that falls in none of them is the last.
 SIGN_CLASSES = ("Lu", "Ll", "Lo", "N", "Z", ".,;:'\"-", "!?", "|", "other")
 
+#: Buckets of the hashed character n-grams, as a power of two.
+NGRAM_BITS = 8
+#: One text of the mixture in so many also gives a copy with its letters dealt out anew.
+SCRAMBLED_ONE_IN = 3
+
 
 @cache
 def _class_table() -> np.ndarray:
@@ -41,7 +52,21 @@ def _class_table() -> np.ndarray:
 
 
 def text_features(text: str | None) -> np.ndarray:
-    """Shares that describe how a whole text is written; all zero but the first for an empty text."""
+    """Layout and character n-grams of a whole text."""
+    counts = ngram_counts(letters(text), NGRAM_BITS)
+    return np.r_[layout_features(text), np.sqrt(counts / counts.sum())]
+
+
+def scrambled(text: str | None) -> str:
+    """The text with its letters in random order; all other signs keep their places."""
+    signs = np.array(list(text or ""), dtype=object)
+    places = np.flatnonzero([sign.isalpha() for sign in signs])
+    signs[places] = signs[np.random.default_rng(len(signs)).permutation(places)]
+    return "".join(signs)
+
+
+def layout_features(text: str | None) -> np.ndarray:
+    """Shares that describe how a whole text is laid out; all zero but the first for an empty text."""
     text = text or ""
     words = text.split()
     n = len(words)
@@ -76,7 +101,7 @@ class QualityModel:
         return 1.0 / (1.0 + np.exp(-np.clip(x @ self.weights, -30, 30)))
 
 
-def train_pu(positives: np.ndarray, unlabelled: np.ndarray, prior: float, rounds: int = 1500, rate: float = 0.03, l2: float = 1e-3) -> QualityModel:
+def train_pu(positives: np.ndarray, unlabelled: np.ndarray, prior: float, rounds: int = 600, rate: float = 0.03, l2: float = 1e-3) -> QualityModel:
     """Weights that minimise the non-negative unbiased risk, by Adam on all rows at once."""
     mean, scale = unlabelled.mean(0), unlabelled.std(0) + 1e-3
     p, u = (np.c_[np.ones(len(x)), (x - mean) / scale] for x in (positives, unlabelled))
@@ -121,25 +146,29 @@ def train_quality_model(
     order = [F.xxhash64("id"), F.col("id")]
     trusted = known.filter("label = 1").select("id").distinct().orderBy(*order).limit(sample_rows)
     mixture = docs.filter(may_learn).select(F.col(id_col).alias("id")).orderBy(F.xxhash64("id", F.lit(1)), "id").limit(sample_rows)
-    chosen = trusted.withColumn("trusted", F.lit(True)).unionByName(mixture.withColumn("trusted", F.lit(False)))
+    chosen = trusted.withColumn("kind", F.lit("trusted")).unionByName(mixture.withColumn("kind", F.lit("mixture")))
+    copied = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(SCRAMBLED_ONE_IN)) == 0
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
 
     def featurise(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"id": frame["id"], "trusted": frame["trusted"], "x": [text_features(t) for t in frame["text"]]})
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    rows = texts.select("id", "trusted", "text").mapInPandas(featurise, f"id {kind}, trusted boolean, x array<double>").collect()
-    rows.sort(key=lambda r: (r.trusted, r.id))
-    p, u = (np.array([r.x for r in rows if r.trusted == side]) for side in (True, False))
+            yield pd.DataFrame({"id": frame["id"], "kind": frame["kind"], "x": [text_features(t) for t in frame["text"]]})
+            copied = frame[(frame["kind"] == "mixture") & frame["copied"]]
+            yield pd.DataFrame({"id": copied["id"], "kind": "scrambled", "x": [text_features(scrambled(t)) for t in copied["text"]]})
+
+    id_type = docs.schema[id_col].dataType.simpleString()
+    rows = texts.select("id", "kind", copied.alias("copied"), "text")
+    rows = rows.mapInPandas(featurise, f"id {id_type}, kind string, x array<float>").collect()
+    rows.sort(key=lambda r: (r.kind, r.id))
+    p, u, noise = (np.array([r.x for r in rows if r.kind == kind], np.float32) for kind in ("trusted", "mixture", "scrambled"))
     if not len(p) or not len(u):
         width = len(text_features(None))
         return QualityModel(np.zeros(width), np.ones(width), np.r_[np.log(prior / (1 - prior)), np.zeros(width)], prior)
-    return train_pu(p, u, prior)
+    return train_pu(p, np.concatenate([u, noise]) if len(noise) else u, prior * len(u) / (len(u) + len(noise)))
 
 
 def quality_scores(spark: SparkSession, docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``score`` (0 to 1, higher is better); null counts as an empty text."""
+    """``docs`` with ``score`` (0 to 1, higher is better) in place of any column of that name; null counts as an empty text."""
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

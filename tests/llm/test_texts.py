@@ -3,6 +3,7 @@
 import os
 import re
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 
 from courtside.llm import decontaminate, extraction, langid, quality, sentencepiece, urls
@@ -122,5 +123,11 @@ def test_quality_of_held_out_documents(spark, sf_mid):
     rows = quality.quality_scores(spark, docs.filter(held_out).join(labels, "doc_id"), model).collect()
     assert sum((r.score >= 0.3) == (r.quality == 1) for r in rows) >= 0.95 * len(rows)
     assert all(0 <= r.score <= 1 for r in quality.quality_scores(spark, documents(spark, [None, "", "x"]), model).collect())
+    shared = [r.text for r in rows if r.score >= 0.3][:40]
+    # Letters drawn at random, made up to check that the words of a text count.
+    random = np.random.default_rng(3)
+    garbled = [re.sub("[a-z]", lambda _: chr(97 + random.integers(26)), text) for text in shared]
+    scores = {r.doc_id: r.score for r in quality.quality_scores(spark, documents(spark, garbled), model).collect()}
+    assert np.mean([s < 0.3 for s in scores.values()]) >= 0.9
     blind = quality.train_quality_model(docs, labels.filter("doc_id < 0"), held_out)
     assert abs(blind.score(quality.text_features("x")[None])[0] - 0.5) < 1e-9

@@ -137,22 +137,24 @@ def near_duplicates(
     that can be reached over links of at most ``max_bits`` differing bits,
     itself included.  Null, empty and blank texts have fingerprint 0 and link
     like any other; an empty table gives no rows; repeated rows stay repeated.
+    A group in which no document has an id has no ``component_id``.
     """
     prints = staged(spark, fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min(id_col).alias("representative"))
     links = fingerprint_links(distinct, max_bits)
     ends = distinct.select(F.col("representative").alias("node"))
     labels = connected_components(spark, ends, links)
-    groups = distinct.join(labels, distinct.representative == labels.node).select(
+    groups = distinct.join(labels, distinct.representative.eqNullSafe(labels.node)).select(
         "fingerprint", F.col("component").alias("component_id")
     )
     return prints.join(groups, "fingerprint").select(id_col, "fingerprint", "component_id")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The document with the smallest id of every group, with all its columns."""
+    """The document with the smallest id of every group, with all its columns; documents without an id all stay."""
     groups = near_duplicates(spark, docs, id_col=id_col, **options)
-    return docs.join(groups.filter(F.col(id_col) == F.col("component_id")).select(id_col), id_col, "left_semi")
+    first = docs.join(groups.filter(F.col(id_col) == F.col("component_id")).select(id_col), id_col, "left_semi")
+    return first.select(docs.columns).union(docs.filter(F.col(id_col).isNull()))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

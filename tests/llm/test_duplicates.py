@@ -48,6 +48,18 @@ def test_near_duplicates_equal_brute_force(spark):
     assert expected[5] == expected[6] == 4 and expected[2] == 0
 
 
+def test_documents_without_an_id_stay(spark):
+    named = documents(spark, [LONG, LONG, "two words"])
+    nameless = spark.createDataFrame([(None, LONG, "en", "data", 9), (None, "alone here", "en", "data", 9)], named.schema)
+    docs = named.union(nameless)
+    found = [(r.doc_id, r.component_id) for r in simhash.near_duplicates(spark, docs).collect()]
+    assert sorted(found, key=str) == [(0, 0), (1, 0), (2, 2), (None, 0), (None, None)]
+    kept = simhash.without_near_duplicates(spark, docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.filter("doc_id is not null").collect()) == [(0, LONG), (2, "two words")]
+    assert kept.filter("doc_id is null").count() == 2
+
+
 def test_every_close_pair_shares_an_anchor():
     random = np.random.default_rng(1)
     one = random.integers(-(1 << 63), 1 << 63, 300)

@@ -5,11 +5,13 @@ string of ``length`` bytes holds one and equal strings hold the same one.  The
 triggers cut each text into phrases that overlap by one byte less than
 ``length``, so each string of that length lies inside one phrase.
 
-The distinct phrases are the dictionary, and where they stand is the parse.  Only the
-dictionary's suffixes are sorted, up to ``length`` bytes: equal neighbours in
-that order are the repeated strings, and the parse tells the first document of
-each.  A phrase is sorted once however often it occurs, and phrases whose
-trigger occurs in one document alone are never built.
+The distinct phrases are the dictionary, and where they stand is the parse.  Phrases
+whose trigger occurs in one document alone are never built.  The others meet by
+trigger, in the order of their documents.  The dictionary's suffixes are sorted
+up to ``length`` bytes: equal neighbours in that order are the repeated strings,
+and the parse tells the first document of each.  A task reads its phrases as a
+stream and remembers only the distinct ones of the trigger at hand, so any
+number of copies fits.
 """
 
 from __future__ import annotations
@@ -18,32 +20,38 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.sources.tables import read_table
-from courtside.storage import staged
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+#: Most strings that one phrase covers, and most that are sorted at once.
+PHRASE_STRINGS, SORTED_STRINGS = 1 << 12, 1 << 20
+
+
 def parse(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Phrases of a text: hash of the trigger, first start and number of starts of the strings it covers."""
-    trigger = max(1, length // 3)
+    trigger = max(1, length // 2)
     window = length - trigger + 1
     if len(data) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hashes = _rolling(np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1), trigger)
-    hashes ^= hashes >> np.uint64(29)
-    hashes *= _FACTOR
-    best, at, reach = hashes, np.arange(len(hashes)), 1
-    while reach < window:  # place of the smallest hash among the next ``reach`` starts, the first of equals
+    best = _rolling(np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1), trigger)
+    best ^= best >> np.uint64(29)
+    best *= _FACTOR
+    reach = 1
+    while reach < window:  # smallest hash among the next ``reach`` starts
         step = min(reach, window - reach)
-        left = best[:-step] <= best[step:]
-        best, at = np.where(left, best[:-step], best[step:]), np.where(left, at[:-step], at[step:])
+        best = np.minimum(best[:-step], best[step:])
         reach += step
-    first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-    return hashes[at[first]].view(np.int64), first, np.diff(np.r_[first, len(at)])
+    first = np.flatnonzero(np.r_[True, best[1:] != best[:-1]])
+    count = np.diff(np.r_[first, len(best)])
+    pieces = -(-count // PHRASE_STRINGS)  # a long run of one trigger, as in a text of one letter, is cut evenly
+    nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    first = np.repeat(first, pieces) + nth * PHRASE_STRINGS
+    return best[first].view(np.int64), first, np.diff(np.r_[first, len(best)])
 
 
 def _rolling(values: np.ndarray, size: int) -> np.ndarray:
@@ -57,20 +65,46 @@ def _rolling(values: np.ndarray, size: int) -> np.ndarray:
     return found * _FACTOR + values[size - 1 :] * np.uint64(7) if size % 2 else found
 
 
-def first_documents(phrases: list[bytes], firsts: np.ndarray, length: int) -> list[np.ndarray]:
-    """For every string of ``length`` bytes in each phrase, the first document with that string.
+def first_documents(phrases: list[bytes], firsts: np.ndarray, length: int) -> np.ndarray:
+    """For every string of ``length`` bytes in all phrases, one after the other, the first document with that string.
 
-    Sorts the suffixes of all phrases by their first ``length`` bytes.
+    ``firsts`` has the first document of each phrase.  Sorts the suffixes of all
+    phrases by their first ``length`` bytes; equal neighbours are one string.
     """
     sizes = np.array([len(p) - length + 1 for p in phrases])
     text = np.frombuffer(b"".join(phrases), np.uint8)
-    offsets = np.r_[0, np.cumsum(sizes + length - 1)][:-1]
-    starts = np.arange(sizes.sum()) + np.repeat(offsets - np.r_[0, np.cumsum(sizes)][:-1], sizes)
+    starts = np.arange(sizes.sum()) + np.repeat(np.arange(len(sizes)) * (length - 1), sizes)
     suffixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(text, length)[starts]).view(f"V{length}").ravel()
     _, equal = np.unique(suffixes.view(f"S{length}") if not (text == 0).any() else suffixes, return_inverse=True)
     least = np.full(equal.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, equal, np.repeat(firsts, sizes))
-    return np.split(least[equal], np.cumsum(sizes)[:-1])
+    return least[equal]
+
+
+def repeated_runs(phrases: pd.DataFrame, known: int, length: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Runs of repeated strings in ``phrases``, and the distinct phrases of the last trigger.
+
+    ``phrases`` is sorted by trigger and document; the first ``known`` rows
+    have been judged before.  A run is ``id`` and its starts ``a`` to ``b``, the last not included.
+    """
+    code, dictionary = pd.factorize(phrases["phrase"])
+    _, row = np.unique(code, return_index=True)
+    firsts = first_documents(list(dictionary), phrases["id"].to_numpy()[row], length)
+    size = np.array([len(p) - length + 1 for p in dictionary])
+    offset = np.cumsum(size) - size
+
+    new = phrases.iloc[known:]
+    n = size[code[known:]]
+    place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    repeated = firsts[np.repeat(offset[code[known:]], n) + place] < np.repeat(new["id"].to_numpy(), n)
+    first, last = place == 0, np.r_[place[1:] == 0, True]
+    a = np.flatnonzero(repeated & (first | ~np.r_[False, repeated[:-1]]))
+    b = np.flatnonzero(repeated & (last | ~np.r_[repeated[1:], False]))
+    at = np.repeat(np.arange(len(new)), n)[a]
+    start = new["start"].to_numpy()[at]
+    runs = pd.DataFrame({"id": new["id"].to_numpy()[at], "a": start + place[a], "b": start + place[b] + 1})
+    kept = phrases.iloc[row]
+    return runs, kept[kept["trigger"] == phrases["trigger"].iloc[-1]]
 
 
 def small_frames(frames: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
@@ -80,10 +114,9 @@ def small_frames(frames: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd
 
 
 def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = 50) -> DataFrame:
-    """Starts of strings that a document with a smaller id has too: ``id`` and ``spans`` of (``start``, ``mask``).
+    """Starts of strings that a document with a smaller id has too: ``id`` and ``spans``, runs of starts ``a`` to ``b``.
 
-    ``docs`` has whole-number ``id`` and binary ``data``.  Byte ``i`` of a
-    ``mask`` tells whether the string at ``start + i`` is repeated.
+    ``docs`` has whole-number ``id`` and binary ``data``.
     """
 
     def triggers(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,9 +125,10 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = 50) -> Da
             ids = np.repeat(part["id"].to_numpy(), [len(t) for t in own])
             yield pd.DataFrame({"id": ids, "trigger": np.concatenate(own)})
 
-    found = docs.mapInPandas(triggers, "id long, trigger long")
-    shared = found.groupBy("trigger").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("trigger")
-    wanted = found.join(shared, "trigger").groupBy("id").agg(F.collect_list("trigger").alias("shared"))
+    by_trigger = Window.partitionBy("trigger").orderBy("id")
+    elsewhere = F.lag("id").over(by_trigger).isNotNull() | F.lead("id").over(by_trigger).isNotNull()
+    found = docs.mapInPandas(triggers, "id long, trigger long").select("id", "trigger", elsewhere.alias("shared"))
+    wanted = found.filter("shared").groupBy("id").agg(F.collect_list("trigger").alias("shared"))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in small_frames(frames):
@@ -111,28 +145,18 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = 50) -> Da
             yield pd.DataFrame(columns)
 
     phrases = docs.join(wanted, "id").mapInPandas(cut, "id long, trigger long, start int, phrase binary")
-    # Two hashes stand for a phrase, so that its bytes are moved only into the dictionary.
-    keys = [F.xxhash64("phrase").alias("key"), F.xxhash64(F.lit(1), "phrase").alias("key2")]
-    phrases = staged(spark, phrases.select("id", "start", "trigger", "phrase", *keys), "phrases")
-    dictionary = phrases.groupBy("key", "key2", "trigger", "phrase").agg(F.min("id").alias("first"))
-    parts = max(1, phrases.count() // 100_000)
-
-    def order(frame: pd.DataFrame) -> pd.DataFrame:
-        firsts = first_documents(frame["phrase"].tolist(), frame["first"].to_numpy(), length)
-        return frame.assign(firsts=firsts)[["key", "key2", "firsts"]]
-
-    ordered = dictionary.groupBy(F.pmod("trigger", F.lit(parts)).alias("part")).applyInPandas(
-        lambda frame: order(frame), "key long, key2 long, firsts array<long>"
-    )
-    repeated = F.transform("firsts", lambda first: first < F.col("id"))
-    return (
-        phrases.select("id", "start", "key", "key2")
-        .join(ordered, ["key", "key2"])
-        .select("id", "start", repeated.alias("mask"))
-        .filter(F.exists("mask", lambda m: m))
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("start", "mask")).alias("spans"))
-    )
+
+    def judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = None
+        for frame in frames:
+            block = frame["phrase"].map(len).cumsum() // SORTED_STRINGS
+            for _, part in frame.groupby(block):
+                rows = part if known is None else pd.concat([known, part], ignore_index=True)
+                runs, known = repeated_runs(rows, len(rows) - len(part), length)
+                yield runs
+
+    met = phrases.repartition("trigger").sortWithinPartitions("trigger", "id")
+    return met.mapInPandas(judge, "id long, a int, b int").groupBy("id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
 
 
 def without_repeats(
@@ -154,9 +178,8 @@ def without_repeats(
             for doc, data, spans in zip(frame["id"], frame["data"], frame["spans"]):
                 change = np.zeros(len(data) + 1, np.int64)
                 for span in spans if spans is not None else ():
-                    starts = span["start"] + np.flatnonzero(span["mask"])
-                    change[starts] += 1
-                    change[starts + length] -= 1
+                    change[span["a"]] += 1
+                    change[span["b"] + length - 1] -= 1
                 gone = np.cumsum(change)[:-1] > 0
                 kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
                 runs = int(np.count_nonzero(gone & ~np.r_[False, gone[:-1]])) if len(gone) else 0

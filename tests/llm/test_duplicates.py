@@ -83,6 +83,11 @@ def test_repeated_bytes_equal_brute_force(spark):
     texts = [passage, None, "", "short", "before " + passage + "after", passage[:30] + passage[:55], "a" * 300, "b" + "a" * 120]
     texts += [LONG[:3000], LONG[1000:1400] + passage + LONG[:60], "x\0" * 60, "y" + "x\0" * 40]
     rows = {r.doc_id: r for r in repeats.without_repeats(spark, documents(spark, texts)).collect()}
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "2")  # phrases of one trigger then reach a task in many batches
+    assert {r.doc_id: r for r in repeats.without_repeats(spark, documents(spark, texts)).collect()} == rows
+    spark.conf.set(batch, before)
     seen = set()
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -97,6 +102,13 @@ def test_repeated_bytes_equal_brute_force(spark):
         assert (rows[i].n_bytes, rows[i].n_removed, rows[i].n_spans, bytes(rows[i].kept)) == (len(data), sum(gone), runs, kept)
 
 
+def test_long_repetitive_texts_give_few_phrases():
+    for text, most in ((b"a" * 20_000, 5), (b"ab" * 10_000, 5), (LONG.encode() * 40, len(LONG) * 40 / 8)):
+        trigger, first, count = repeats.parse(text, 50)
+        assert len(trigger) <= most and first[0] == 0 and sum(count) == len(text) - 49
+        assert (first[1:] == (first + count)[:-1]).all() and count.max() <= repeats.PHRASE_STRINGS
+
+
 def line_set(line):
     words = line.split()
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()

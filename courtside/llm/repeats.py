@@ -11,7 +11,8 @@ trigger, in the order of their documents.  The dictionary's suffixes are sorted
 up to ``length`` bytes: equal neighbours in that order are the repeated strings,
 and the parse tells the first document of each.  A task reads its phrases as a
 stream and remembers only the distinct ones of the trigger at hand, so any
-number of copies fits.
+number of copies fits.  Texts equal to an earlier one are told by their digest
+and take no part: every string of theirs is repeated.
 """
 
 from __future__ import annotations
@@ -24,12 +25,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.sources.tables import read_table
+from courtside.storage import staged
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 #: Most strings that one phrase covers, and most that are sorted at once.
 PHRASE_STRINGS, SORTED_STRINGS = 1 << 12, 1 << 20
+#: Bits of a trigger's hash left out while looking for shared triggers; a phrase too many does no harm.
+CHANCE_BITS = 16
 
 
 def parse(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,21 +117,29 @@ def small_frames(frames: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd
             yield frame.iloc[start : start + rows]
 
 
-def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = 50) -> DataFrame:
+def with_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with ``copy``, true where a smaller ``id`` has the same ``data`` and null elsewhere."""
+    digests = docs.select("id", F.sha2("data", 256).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("id").alias("first"))
+    copies = digests.join(firsts, "digest").filter("id > first").select("id", F.lit(True).alias("copy"))
+    return docs.join(staged(spark, copies, "text-copies"), "id", "left")
+
+
+def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """Starts of strings that a document with a smaller id has too: ``id`` and ``spans``, runs of starts ``a`` to ``b``.
 
-    ``docs`` has whole-number ``id`` and binary ``data``.
+    ``docs`` has whole-number ``id``, binary ``data`` and ``copy``; copies get no row.
     """
 
     def triggers(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in small_frames(frames):
-            own = [np.unique(parse(data, length)[0]) for data in part["data"]]
+            own = [np.unique(parse(data, length)[0] >> CHANCE_BITS) for data in part["data"]]
             ids = np.repeat(part["id"].to_numpy(), [len(t) for t in own])
             yield pd.DataFrame({"id": ids, "trigger": np.concatenate(own)})
 
     by_trigger = Window.partitionBy("trigger").orderBy("id")
     elsewhere = F.lag("id").over(by_trigger).isNotNull() | F.lead("id").over(by_trigger).isNotNull()
-    found = docs.mapInPandas(triggers, "id long, trigger long").select("id", "trigger", elsewhere.alias("shared"))
+    found = docs.filter("copy is null").select("id", "data").mapInPandas(triggers, "id long, trigger long").select("id", "trigger", elsewhere.alias("shared"))
     wanted = found.filter("shared").groupBy("id").agg(F.collect_list("trigger").alias("shared"))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,7 +147,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = 50) -> Da
             triggers, starts, phrases, counts = [], [], [], []
             for data, shared in zip(part["data"], part["shared"]):
                 trigger, start, n = parse(data, length)
-                own = np.isin(trigger, shared)
+                own = np.isin(trigger >> CHANCE_BITS, shared if shared is not None else [])
                 triggers.append(trigger[own])
                 starts.append(start[own])
                 counts.append(int(own.sum()))
@@ -144,7 +156,8 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = 50) -> Da
             columns = {"id": ids, "trigger": np.concatenate(triggers), "start": np.concatenate(starts), "phrase": phrases}
             yield pd.DataFrame(columns)
 
-    phrases = docs.join(wanted, "id").mapInPandas(cut, "id long, trigger long, start int, phrase binary")
+    # The same rows and columns meet the spans later, so that the texts are shuffled once for both joins.
+    phrases = docs.join(wanted, "id", "left").mapInPandas(cut, "id long, trigger long, start int, phrase binary")
 
     def judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = None
@@ -170,13 +183,16 @@ def without_repeats(
     shorter than ``length`` keep everything.  Ids are unique whole numbers.
     """
     data = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("data"))
-    spans = repeated_spans(spark, data, length)
+    data = with_copies(spark, data)
+    spans = repeated_spans(data, length)
 
     def remove(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for doc, data, spans in zip(frame["id"], frame["data"], frame["spans"]):
+            for doc, data, copy, spans in zip(frame["id"], frame["data"], frame["copy"], frame["spans"]):
                 change = np.zeros(len(data) + 1, np.int64)
+                if copy and len(data) >= length:
+                    change[[0, -1]] = 1, -1
                 for span in spans if spans is not None else ():
                     change[span["a"]] += 1
                     change[span["b"] + length - 1] -= 1
@@ -186,7 +202,7 @@ def without_repeats(
                 rows.append((doc, len(data), int(gone.sum()), runs, kept))
             yield pd.DataFrame(rows, columns=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    found = data.join(spans, "id", "left").select("id", "data", "spans")
+    found = data.join(spans, "id", "left").select("id", "data", "copy", "spans")
     return found.mapInPandas(remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)
 
 

@@ -82,6 +82,7 @@ def test_repeated_bytes_equal_brute_force(spark):
     passage = "ä passage that stands in more than one document, word for word. "
     texts = [passage, None, "", "short", "before " + passage + "after", passage[:30] + passage[:55], "a" * 300, "b" + "a" * 120]
     texts += [LONG[:3000], LONG[1000:1400] + passage + LONG[:60], "x\0" * 60, "y" + "x\0" * 40]
+    texts += [texts[4], "short", texts[8], "end of " + texts[4]]
     rows = {r.doc_id: r for r in repeats.without_repeats(spark, documents(spark, texts)).collect()}
     batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(batch)

@@ -5,7 +5,9 @@ aggregation; the node table is checkpointed to the shared checkpoint folder
 every round, which cuts the growing lineage and lets a lost executor be
 recovered from the last round instead of from the start.  Only a few numbers per
 round (the convergence measure, and for PageRank the dangling mass) reach
-the driver.
+the driver: every join over nodes or edges is a merge join, since a table that is
+just small enough to broadcast would pass through the driver again in every round
+and pile up there.
 """
 
 from __future__ import annotations
@@ -38,18 +40,18 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         found = pairs.agg(F.count("*"), F.expr("bit_xor(xxhash64(hi, lo))")).first()
         if found == state or not found[0]:
             stars = pairs.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
-            return nodes.select("node").distinct().join(stars, "node", "left").select(
+            return nodes.select("node").distinct().join(stars.hint("merge"), "node", "left").select(
                 "node", F.coalesce("component", "node").alias("component")
             )
         state = found
         both = pairs.select(F.col("hi").alias("node"), F.col("lo").alias("other")).union(pairs.select("lo", "hi"))
         least = both.groupBy("node").agg(F.min("other").alias("least"))
-        large = both.filter("other > node").join(least, "node").select(
+        large = both.filter("other > node").join(least.hint("merge"), "node").select(
             F.col("other").alias("node"), F.least("least", "node").alias("other")
         )
         large = large.distinct()
         root = large.groupBy("node").agg(F.min("other").alias("root"))
-        small = large.join(root, "node").filter("other != root").select("other", "root")
+        small = large.join(root.hint("merge"), "node").filter("other != root").select("other", "root")
         pairs = root.union(small).toDF("hi", "lo").distinct().checkpoint()
     raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 

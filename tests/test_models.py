@@ -13,6 +13,7 @@ from courtside import jobs
 from courtside.operators import graph, logistic, ratings, sequence
 from courtside.plans import models, reports
 from courtside.sources import tables
+from tests.test_plans import plan_text
 
 
 def test_components_match_union_find(spark, sf_small):
@@ -59,6 +60,26 @@ def test_components_fail_when_not_settled(spark):
         graph.connected_components(spark, nodes, edges, max_rounds=2)
 
 
+@pytest.fixture
+def round_plans(spark, monkeypatch):
+    """Plans of everything that is checkpointed during the test."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def noted(df, *args, **options):
+        plans.append(plan_text(df))
+        return checkpoint(df, *args, **options)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    return plans
+
+
+def test_components_send_no_table_through_the_driver(spark, round_plans):
+    nodes, edges, _ = _chain_graph(spark, 20)
+    found = graph.connected_components(spark, nodes, edges)
+    assert len(round_plans) > 2 and "Broadcast" not in "".join(round_plans) + plan_text(found)
+
+
 def test_pagerank_matches_power_iteration(spark):
     # Made-up results: loser -> winner edges, node 4 never wins, node 5 never loses.
     edges = [(1, 2), (2, 3), (3, 1), (1, 3), (4, 3), (2, 5), (3, 5)]

@@ -153,14 +153,15 @@ def read_model(path: str | None = None) -> bytes:
 
 
 def encoded(
-    spark: SparkSession, docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", batch_chars: int = 8 << 20
+    spark: SparkSession, docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", batch_chars: int = 1 << 20
 ) -> DataFrame:
     """Piece ids of every whole text.
 
     Returns ``id_col``, ``piece_ids``, ``n_pieces`` and ``restored``: whether
     decoding the ids gives the text again.  Null and empty texts have no
     pieces; a text with a literal ``▁`` comes back with a blank in its place
-    and so isn't restored.  Repeated rows give one row each.
+    and so isn't restored.  Repeated rows give one row each.  Texts are encoded
+    about ``batch_chars`` signs at a time, which bounds the memory of a task.
     """
     shared = spark.sparkContext.broadcast(model)
     id_type = docs.schema[id_col].dataType.simpleString()

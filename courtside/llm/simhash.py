@@ -117,7 +117,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     )
     differing = F.bit_count(F.col("own").bitwiseXOR(F.col("fingerprint")))
     return (
-        asking.join(replicas.drop("nearest"), "anchor")
+        asking.join(replicas.drop("nearest").hint("merge"), "anchor")
         .filter(differing.between(1, max_bits))
         .select("src", F.col("representative").alias("dst"))
     )
@@ -144,10 +144,11 @@ def near_duplicates(
     links = fingerprint_links(distinct, max_bits)
     ends = distinct.select(F.col("representative").alias("node"))
     labels = connected_components(spark, ends, links)
-    groups = distinct.join(labels, distinct.representative.eqNullSafe(labels.node)).select(
+    # Merge joins, as a broadcast of all fingerprints would pass through the driver.
+    groups = distinct.join(labels.hint("merge"), distinct.representative.eqNullSafe(labels.node)).select(
         "fingerprint", F.col("component").alias("component_id")
     )
-    return prints.join(groups, "fingerprint").select(id_col, "fingerprint", "component_id")
+    return prints.join(groups.hint("merge"), "fingerprint").select(id_col, "fingerprint", "component_id")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:

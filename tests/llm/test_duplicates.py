@@ -48,6 +48,11 @@ def test_near_duplicates_equal_brute_force(spark):
     assert expected[5] == expected[6] == 4 and expected[2] == 0
 
 
+def test_fingerprints_do_not_pass_through_the_driver(spark, capsys):
+    simhash.near_duplicates(spark, documents(spark, [LONG, LONG, "two words"])).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_documents_without_an_id_stay(spark):
     named = documents(spark, [LONG, LONG, "two words"])
     nameless = spark.createDataFrame([(None, LONG, "en", "data", 9), (None, "alone here", "en", "data", 9)], named.schema)

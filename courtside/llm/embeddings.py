@@ -8,7 +8,9 @@ it.  Vectors that meet in a cell are compared by cosine in double precision.
 With the default five tables and four neighbours, a pair right at a cosine of
 0.95 meets with a probability above 0.998, closer pairs with more.  Equal
 vectors count as one until the end, and a cell with many vectors is compared
-in blocks, each a task of its own.
+in blocks, each a group of its own.  Every vector of such a cell is sent to a whole
+row or column of blocks, so blocks are as large as a task's memory allows and are
+compared a few rows at a time.
 """
 
 from __future__ import annotations
@@ -99,9 +101,10 @@ def embedding_links(
     placed = vectors.select("id", "embedding").mapInPandas(
         place, f"dims int, cell long, home boolean, id {id_type}, embedding array<float>"
     )
-    blocks = lambda n: F.ceil(n / block_rows).cast("int")
+    per_block = F.greatest(F.lit(1), F.floor(F.lit(block_rows * 64) / F.greatest(F.lit(64), F.col("dims"))))
+    blocks = lambda n: F.ceil(n / per_block).cast("int")
     sizes = placed.groupBy("dims", "cell").agg(F.sum(F.col("home").cast("int")).alias("homes"), F.count("*").alias("n"))
-    large = sizes.filter(F.col("n") > block_rows).select("dims", "cell", blocks(F.col("homes")).alias("h"), blocks(F.col("n")).alias("a"))
+    large = sizes.filter(F.col("n") > per_block).select("dims", "cell", blocks(F.col("homes")).alias("h"), blocks(F.col("n")).alias("a"))
     large = staged(spark, large, "large-cells")
 
     # A large cell is a grid of blocks: stored vectors down, asking vectors across.
@@ -112,19 +115,21 @@ def embedding_links(
     stored = dealt.filter("home").select("*", own(h).alias("i"), F.explode(every(a)).alias("j"), F.lit(True).alias("stored"))
     asking = dealt.select("*", F.explode(every(h)).alias("i"), own(a).alias("j"), F.lit(False).alias("stored"))
 
-    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frame = pd.concat(frames)
         x = _unit(np.stack(frame["embedding"].to_numpy()).astype(np.float64))
-        ids, stored = frame["id"].to_numpy(), frame["stored"].to_numpy()
-        row, column = np.nonzero(x[stored] @ x[~stored].T >= threshold)
-        a, b = ids[stored][row], ids[~stored][column]
-        pairs = pd.DataFrame({"lo": np.minimum(a, b), "hi": np.maximum(a, b)})
-        return pairs[pairs["lo"] != pairs["hi"]].drop_duplicates()
+        stored = frame["stored"].to_numpy()
+        down, across = frame["id"].to_numpy()[stored], frame["id"].to_numpy()[~stored]
+        x, asking = x[stored], x[~stored].T
+        for start in range(0, len(x), 256):
+            row, column = np.nonzero(x[start : start + 256] @ asking >= threshold)
+            a, b = down[start + row], across[column]
+            pairs = pd.DataFrame({"lo": np.minimum(a, b), "hi": np.maximum(a, b)})
+            yield pairs[pairs["lo"] != pairs["hi"]].drop_duplicates()
 
     columns = ["dims", "cell", "i", "j", "stored", "id", "embedding"]
     met = stored.select(columns).union(asking.select(columns))
-    return met.groupBy("dims", "cell", "i", "j").applyInPandas(
-        lambda frame: compare(frame), f"lo {id_type}, hi {id_type}"
-    ).distinct()
+    return met.groupBy("dims", "cell", "i", "j").applyInPandas(compare, f"lo {id_type}, hi {id_type}").distinct()
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -139,7 +144,7 @@ def near_duplicate_vectors(
     tables: int = 5,
     neighbours: int = 4,
     scale: float = 0.75,
-    block_rows: int = 2048,
+    block_rows: int = 16384,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:

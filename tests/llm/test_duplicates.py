@@ -1,5 +1,6 @@
 """Near and exact duplicates of documents, passages, lines and vectors against brute force."""
 
+import inspect
 import math
 
 import numpy as np
@@ -175,6 +176,16 @@ def test_vector_links_equal_brute_force(spark):
     assert all(r.kept == (r.component_id == i) for i, r in rows.items())
 
 
+def test_a_cell_of_some_thousand_vectors_is_sent_once(spark, monkeypatch):
+    large = []
+    monkeypatch.setattr(embeddings, "staged", lambda spark, df, name: large.append(df.count()) or df)
+    vectors = spark.range(3000).select("id", F.array(F.lit(1.0), F.col("id") / 1e9).cast("array<float>").alias("embedding"))
+    options = {name: p.default for name, p in inspect.signature(embeddings.near_duplicate_vectors).parameters.items()}
+    settings = ["threshold", "tables", "neighbours", "scale", "block_rows"]
+    embeddings.embedding_links(spark, vectors, *(options[name] for name in settings))
+    assert large == [0]
+
+
 def test_blank_lines_stay_and_long_repetitive_lines_match(spark):
     long = "to and fro " * 20_000
     docs = spark.createDataFrame([(1, f"\t\n{long}\nred"), (2, f"\t\n{long} once\n\tred\r")], "doc_id long, text string")

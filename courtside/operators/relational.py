@@ -13,9 +13,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def join_back(detail: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attaches a per-group result to every detail row; groups without one are dropped."""
-    return detail.join(summary, list(keys), "inner")
+def spread_join(
+    detail: DataFrame, summary: DataFrame, keys: Sequence[str], spread: str, how: str = "inner", parts: int = 16
+) -> DataFrame:
+    """Joins ``detail`` to the few rows that ``summary`` has for each key, without one task for a whole key.
+
+    The rows of a key are dealt over ``parts`` parts by their value of
+    ``spread``, and ``summary`` is repeated for every part.
+    """
+    dealt = detail.withColumn("_part", F.pmod(F.xxhash64(spread), F.lit(parts)).cast("int"))
+    repeated = summary.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return dealt.join(repeated, [*keys, "_part"], how).drop("_part")
+
+
+def join_back(detail: DataFrame, summary: DataFrame, keys: Sequence[str], spread: str) -> DataFrame:
+    """Attaches a per-group result to every detail row; groups without one are dropped.
+
+    Rows of one group that differ in ``spread`` may be joined in different tasks.
+    """
+    return spread_join(detail, summary, keys, spread)
 
 
 def left_join_all(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

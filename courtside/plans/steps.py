@@ -35,7 +35,7 @@ def _pm(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     points, matches = _pm(spark, data_dir)
     known = match_plans.unique_matches(matches.select("match_id"))
-    return points.filter(match_plans.is_clean_point()).join(known, "match_id", "left_semi")
+    return relational.spread_join(points.filter(match_plans.is_clean_point()), known, ["match_id"], "PointNumber", "left_semi")
 
 
 # Projections, filters and predicates
@@ -101,7 +101,7 @@ def inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point row of a match with a matches row, with the player names; others vanish."""
     points, matches = _pm(spark, data_dir)
     names = match_plans.unique_matches(matches.select("match_id", "player1", "player2"))
-    return points.join(names, "match_id", "inner")
+    return relational.spread_join(points, names, ["match_id"], "PointNumber")
 
 
 def composite_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def join_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point row with its match's winner; matches without a completed set drop out."""
     points, matches = _pm(spark, data_dir)
     winners = match_plans.match_winner(points, matches).select("match_id", "MatchWinner", "wonby")
-    return relational.join_back(points, winners, ["match_id"])
+    return relational.join_back(points, winners, ["match_id"], spread="PointNumber")
 
 
 #: The metrics of each table that the fold joins; the first table decides the rows.

@@ -6,7 +6,13 @@ import contextlib
 import io
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from courtside import jobs
+from courtside.plans import quality, steps
+from courtside.sources import tables
+from courtside.streaming import live, sinks
 
 
 def plan_text(df) -> str:
@@ -81,3 +87,27 @@ def test_flagship_shuffles_points_once_as_keys_and_one_integer(spark, sf_small):
 def test_season_totals_scan_only_the_metrics_they_add_up(spark, sf_small):
     plan = plan_text(jobs.player_season_summary(spark, sf_small))
     assert "ServeWidth" not in plan and "hashpartitioning(match_id#" in plan and "PointNumber, other" not in plan
+
+
+def joins_and_shuffles(df) -> list[str]:
+    """Operators of the plan from its result down to its scans."""
+    tree = plan_text(df).split("\n\n")[0]
+    return re.findall(r"(BroadcastHashJoin|SortMergeJoin|HashAggregate|Exchange|Scan parquet)\b", tree)
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """Plans as for tables that are too large to broadcast, on shuffles that keep all their partitions."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_points_of_one_match_meet_its_winner_in_many_tasks(spark, sf_small, without_broadcasts):
+    joined = steps.join_back(spark, sf_small).withColumn("task", F.spark_partition_id())
+    tasks = joined.groupBy("match_id").agg(F.count_distinct("task").alias("n"))
+    assert tasks.agg(F.max("n")).first()[0] > 1

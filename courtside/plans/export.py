@@ -121,8 +121,9 @@ def match_lookup(points: DataFrame, matches: DataFrame, match_id: str = "2019-gr
     """Every logged row of one match, markers and repeats included, with names and the winner.
 
     The match filter is pushed into both Parquet scans, so only that match's
-    row groups are read.  No rows if the match has no matches row or no
-    completed set.
+    row groups are read.  The winner is a single row that goes to every task, so
+    the points of a huge match stay where they were read.  No rows if the match
+    has no matches row or no completed set.
     """
     rows = points.filter(F.col("match_id") == match_id)
     names = unique_matches(matches.filter(F.col("match_id") == match_id).select("match_id", "player1", "player2"))
@@ -134,4 +135,4 @@ def match_lookup(points: DataFrame, matches: DataFrame, match_id: str = "2019-gr
     winner = sets.join(names, "match_id", "inner").select(
         "match_id", "player1", "player2", won["MatchWinner"].alias("MatchWinner"), won["wonby"].alias("wonby")
     )
-    return rows.join(winner, "match_id", "inner").select(*POINT_COLUMNS, "player1", "player2", "MatchWinner", "wonby")
+    return rows.join(F.broadcast(winner), "match_id", "inner").select(*POINT_COLUMNS, "player1", "player2", "MatchWinner", "wonby")

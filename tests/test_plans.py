@@ -113,6 +113,12 @@ def test_points_of_one_match_meet_its_winner_in_many_tasks(spark, sf_small, with
     assert tasks.agg(F.max("n")).first()[0] > 1
 
 
+def test_current_points_of_one_match_are_spread_over_tasks(spark, sf_small, without_broadcasts):
+    current = quality.current_played_points(tables.points(spark, sf_small), tables.matches(spark, sf_small), "PointWinner")
+    tasks = current.withColumn("task", F.spark_partition_id()).groupBy("match_id").agg(F.count_distinct("task").alias("n"))
+    assert tasks.agg(F.max("n")).first()[0] > 1
+
+
 def test_match_lookup_leaves_the_points_where_they_were_read(spark, sf_small, without_broadcasts):
     found = joins_and_shuffles(jobs.match_lookup(spark, sf_small))
     assert found[:2] == ["BroadcastHashJoin", "Scan parquet"]

@@ -75,11 +75,11 @@ def pagerank(
     weighted = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     out = weighted.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     transitions = (
-        weighted.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")).checkpoint()
+        weighted.join(out.hint("merge"), "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")).checkpoint()
     )
     nodes = weighted.select(F.col("src").alias("node")).union(weighted.select(F.col("dst").alias("node"))).distinct()
     has_out = out.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    nodes = nodes.join(has_out, "node", "left").select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+    nodes = nodes.join(has_out.hint("merge"), "node", "left").select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
     nodes = nodes.checkpoint()
     n = nodes.count()
     scores = nodes.select("node", "has_out", F.lit(1.0 / n).alias("score")).checkpoint()
@@ -87,12 +87,12 @@ def pagerank(
     dangling = scores.agg(dangling_mass).first()[0]
     for _ in range(max_rounds):
         inflow = (
-            transitions.join(scores, transitions.src == scores.node)
+            transitions.join(scores.hint("merge"), transitions.src == scores.node)
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
         )
         base = (1.0 - damping) / n
-        nxt = scores.join(inflow, "node", "left").select(
+        nxt = scores.join(inflow.hint("merge"), "node", "left").select(
             "node",
             "has_out",
             (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(float(n)))).alias(

@@ -80,6 +80,12 @@ def test_components_send_no_table_through_the_driver(spark, round_plans):
     assert len(round_plans) > 2 and "Broadcast" not in "".join(round_plans) + plan_text(found)
 
 
+def test_pagerank_sends_no_table_through_the_driver(spark, round_plans):
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 1, 1.0), (1, 3, 1.0)], "src long, dst long, weight double")
+    graph.pagerank(spark, edges)
+    assert len(round_plans) > 3 and "Broadcast" not in "".join(round_plans)
+
+
 def test_pagerank_matches_power_iteration(spark):
     # Made-up results: loser -> winner edges, node 4 never wins, node 5 never loses.
     edges = [(1, 2), (2, 3), (3, 1), (1, 3), (4, 3), (2, 5), (3, 5)]

@@ -210,7 +210,9 @@ def points_upsert(spark: SparkSession, stream: DataFrame, work_dir: str) -> Data
         keyed = batch.filter(F.col("PointNumber").isNotNull()).select(*POINT_COLUMNS)
 
         def merge(stored: DataFrame) -> DataFrame:
-            return sinks.latest_per_key(stored.select(*POINT_COLUMNS).union(keyed), key, newest)
+            # Dealt out by bucket first, the rows are shuffled and sorted once for both the window and the write.
+            versions = sinks.deal_to_buckets(stored.select(*POINT_COLUMNS).union(keyed), "match_id", "PointNumber")
+            return sinks.latest_per_key(versions, ["bucket", "part", *key], newest)
 
         sinks.merge_batch(keyed, table, batch_id, POINT_SCHEMA, "match_id", merge)
 

@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 BATCH = "batch"
+#: Buckets that a keyed table is cut into.
+BUCKETS = 64
 #: Stands in every list of current versions, so that the list of an empty table has a row too.
 NO_BUCKET = -1
 SWITCH_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("version", T.IntegerType())])
@@ -79,6 +81,12 @@ def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def deal_to_buckets(rows: DataFrame, key: str, spread: str, buckets: int = BUCKETS, parts: int = 16) -> DataFrame:
+    """Shuffles ``rows`` by ``bucket``, that of ``key``, and ``part``, so that a key with very many rows has many tasks."""
+    part = bucket_of(F.col(spread), parts)
+    return rows.withColumns({"bucket": bucket_of(F.col(key), buckets), "part": part}).repartition("bucket", "part")
+
+
 def bucket_versions(spark: SparkSession, table_dir: str, before: int | None = None) -> dict[int, int]:
     """Which batch wrote the current version of each bucket, as of the last batch (or the last one ``before``)."""
     switches = read_batches(spark, os.path.join(table_dir, "switches"), SWITCH_SCHEMA)
@@ -101,7 +109,7 @@ def merge_batch(
     schema: T.StructType,
     key: str,
     merge: Callable[[DataFrame], DataFrame],
-    buckets: int = 64,
+    buckets: int = BUCKETS,
 ) -> None:
     """Merges one micro-batch into a keyed table of ``schema``.
 
@@ -112,14 +120,21 @@ def merge_batch(
     all, so a reader never sees half a batch.  A replayed batch starts from the
     versions before it and ends with the same table.  Superseded versions stay
     on disk until they are cleaned up.
+
+    Rows that ``merge`` returns with a column ``bucket`` already lie together by
+    it (``deal_to_buckets``) and are written as they lie.
     """
     spark = batch.sparkSession
     versions = bucket_versions(spark, table_dir, before=batch_id)
     touched = {row[0] for row in batch.select(bucket_of(F.col(key), buckets)).distinct().collect()}
     stored = read_buckets(spark, table_dir, schema, {b: v for b, v in versions.items() if b in touched})
-    new = merge(stored).select(*schema.names, bucket_of(F.col(key), buckets).alias("bucket"))
+    new = merge(stored)
+    if "bucket" in new.columns:
+        new = new.select(*schema.names, "bucket")
+    else:
+        new = new.select(*schema.names, bucket_of(F.col(key), buckets).alias("bucket")).hint("rebalance", "bucket")
     path = batch_path(os.path.join(table_dir, "rows"), batch_id)
-    new.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    new.write.mode("overwrite").partitionBy("bucket").parquet(path)
     with_bucket = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
     written = {row.bucket for row in spark.read.schema(with_bucket).parquet(path).select("bucket").distinct().collect()}
     current = {b: v for b, v in versions.items() if b not in touched} | {b: batch_id for b in written}

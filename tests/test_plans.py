@@ -122,3 +122,9 @@ def test_current_points_of_one_match_are_spread_over_tasks(spark, sf_small, with
 def test_match_lookup_leaves_the_points_where_they_were_read(spark, sf_small, without_broadcasts):
     found = joins_and_shuffles(jobs.match_lookup(spark, sf_small))
     assert found[:2] == ["BroadcastHashJoin", "Scan parquet"]
+
+
+def test_upserted_versions_are_shuffled_once(spark, sf_small):
+    dealt = sinks.deal_to_buckets(tables.points(spark, sf_small), "match_id", "PointNumber")
+    newest = sinks.latest_per_key(dealt, ["bucket", "part", "match_id", "PointNumber"], quality.version_order())
+    assert joins_and_shuffles(newest) == ["Exchange", "Scan parquet"]

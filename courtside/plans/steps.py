@@ -231,8 +231,12 @@ def distinct_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Point rows with exact copies removed."""
-    return tables.points(spark, data_dir).distinct()
+    """Point rows with exact copies removed.
+
+    Copies are few, so rows are shuffled by their point before any are compared;
+    looking for copies within each task first would only fill its memory and spill.
+    """
+    return tables.points(spark, data_dir).repartition("match_id", "PointNumber").distinct()
 
 
 def frequency_table(spark: SparkSession, data_dir: str) -> DataFrame:

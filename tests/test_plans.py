@@ -128,3 +128,8 @@ def test_upserted_versions_are_shuffled_once(spark, sf_small):
     dealt = sinks.deal_to_buckets(tables.points(spark, sf_small), "match_id", "PointNumber")
     newest = sinks.latest_per_key(dealt, ["bucket", "part", "match_id", "PointNumber"], quality.version_order())
     assert joins_and_shuffles(newest) == ["Exchange", "Scan parquet"]
+
+
+def test_distinct_rows_are_compared_after_the_shuffle_only(spark, sf_small):
+    found = joins_and_shuffles(steps.distinct_rows(spark, sf_small))
+    assert found == ["HashAggregate", "HashAggregate", "Exchange", "Scan parquet"]

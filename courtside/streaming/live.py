@@ -173,6 +173,14 @@ def ingest_lag_monitor(spark: SparkSession, stream: DataFrame, work_dir: str, la
 VERSION_COLUMNS = [c for c in POINT_COLUMNS if c != "ingested_at"]
 
 
+def distinct_versions(rows: DataFrame) -> DataFrame:
+    """Each point version once, at its earliest delivery.
+
+    Copies are few, so rows are shuffled by their point before any are compared.
+    """
+    return rows.repartition("match_id", "PointNumber").groupBy(*VERSION_COLUMNS).agg(F.min("ingested_at").alias("ingested_at"))
+
+
 def points_stream_dedup(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
     """Appends each distinct point version once, at its earliest delivery.
 
@@ -184,7 +192,7 @@ def points_stream_dedup(spark: SparkSession, stream: DataFrame, work_dir: str) -
     out_schema = POINT_SCHEMA
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.groupBy(*VERSION_COLUMNS).agg(F.min("ingested_at").alias("ingested_at"))
+        fresh = distinct_versions(batch)
         earlier = sinks.read_batches(spark, table, out_schema).filter(F.col(sinks.BATCH) < batch_id)
         touched = fresh.select("match_id").distinct()
         seen = earlier.join(touched, "match_id", "left_semi").select(*VERSION_COLUMNS)

@@ -133,3 +133,8 @@ def test_upserted_versions_are_shuffled_once(spark, sf_small):
 def test_distinct_rows_are_compared_after_the_shuffle_only(spark, sf_small):
     found = joins_and_shuffles(steps.distinct_rows(spark, sf_small))
     assert found == ["HashAggregate", "HashAggregate", "Exchange", "Scan parquet"]
+
+
+def test_point_versions_are_compared_after_the_shuffle_only(spark, sf_small):
+    found = joins_and_shuffles(live.distinct_versions(tables.points(spark, sf_small)))
+    assert found == ["HashAggregate", "HashAggregate", "Exchange", "Scan parquet"]

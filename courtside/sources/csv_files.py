@@ -59,11 +59,12 @@ def read_csv(
 def csv_layouts(spark: SparkSession, folder: str, ending: str) -> dict[str, list[str]]:
     """CSV files below ``folder`` by their header line, found in one job for all of them.
 
-    ``ending`` is that of a file's name, or of a folder that holds one file in parts.
+    ``ending`` is that of a file's name, or of a folder that holds one file in parts,
+    at any depth.
     """
     lines = spark.read.option("recursiveFileLookup", "true").text(folder)
     path = F.col("_metadata.file_path")
-    starts = lines.filter(path.rlike(f"{re.escape(ending)}(/[^/]*)?$") & (F.col("_metadata.file_block_start") == 0))
+    starts = lines.filter(path.rlike(f"{re.escape(ending)}(/.*)?$") & (F.col("_metadata.file_block_start") == 0))
     headers = starts.groupBy(path.alias("path")).agg(F.first("value").alias("header"))
     layouts: dict[str, list[str]] = {}
     for row in sorted(headers.collect()):

@@ -46,27 +46,60 @@ class BilinearModel:
         rows = rows.astype(np.float32)
         return cls(rows[: n + 1, :-1], rows[n + 1 : n + 3, :-1], rows[n + 3 :, :-1], rows[n + 3 :, -1])
 
-    def log_probabilities(self, stream: np.ndarray, block: int = 2048) -> np.ndarray:
+    def log_probabilities(self, stream: np.ndarray) -> np.ndarray:
+        return Scorer(self).log_probabilities(stream)
+
+
+class Scorer:
+    """Scores streams by a model that no longer changes.
+
+    The sum over all classes depends on the context alone, so it is kept for
+    contexts that come again, in a table of at most ``slots`` places.
+    """
+
+    def __init__(self, model: BilinearModel, slots: int = 1 << 20):
+        self.model = model
+        self.codes = np.full(min(slots, (model.start + 1) ** 2), -1, np.int64)
+        self.norms = np.zeros(len(self.codes), np.float32)
+
+    def log_probabilities(self, stream: np.ndarray) -> np.ndarray:
         """Natural log-probability of every class from the third on, given the two before it.
 
-        Contexts that occur more than once are worked out once.  Places that
-        hold the start of a text get 0.
+        Places that hold the start of a text get 0.
         """
-        classes = len(self.bias)
+        model, classes = self.model, self.model.start
         codes, which = np.unique(stream[:-2].astype(np.int64) * (classes + 1) + stream[1:-1], return_inverse=True)
-        hidden = self.context[codes // (classes + 1)] * self.places[0] + self.context[codes % (classes + 1)] * self.places[1]
-        norm = np.empty(len(codes), np.float32)
-        for at in range(0, len(codes), block):
-            scores = hidden[at : at + block] @ self.output.T + self.bias
-            top = scores.max(1, keepdims=True)
-            norm[at : at + block] = np.log(np.exp(scores - top).sum(1)) + top[:, 0]
+        hidden = model.context[codes // (classes + 1)] * model.places[0] + model.context[codes % (classes + 1)] * model.places[1]
+        slots = codes % len(self.codes)
+        norm = self.norms[slots]
+        new = np.flatnonzero(self.codes[slots] != codes)
+        norm[new] = self._norms(hidden[new])
+        self.codes[slots[new]], self.norms[slots[new]] = codes[new], norm[new]
         target = stream[2:]
-        real = target != self.start
+        real = target != model.start
         found = np.zeros(len(target))
         t, c = target[real], which[real]
-        found[real] = np.einsum("ij,ij->i", hidden[c], self.output[t]) + self.bias[t] - norm[c]
+        found[real] = np.einsum("ij,ij->i", hidden[c], model.output[t]) + model.bias[t] - norm[c]
         return found
 
+    def _norms(self, hidden: np.ndarray, block: int = 256) -> np.ndarray:
+        norm = np.empty(len(hidden), np.float32)
+        for at in range(0, len(hidden), block):
+            scores = hidden[at : at + block] @ self.model.output.T
+            scores += self.model.bias
+            top = scores.max(1, keepdims=True)
+            scores -= top
+            norm[at : at + block] = np.log(np.exp(scores, out=scores).sum(1)) + top[:, 0]
+        return norm
+
+
+def _sigmoid(scores: np.ndarray) -> np.ndarray:
+    """The logistic function, worked out in place."""
+    np.clip(scores, -30, 30, out=scores)
+    np.exp(np.negative(scores, out=scores), out=scores)
+    scores += 1
+    return np.reciprocal(scores, out=scores)
+
 
 def _add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Adds each of ``values`` to its row of ``total``; rows may repeat."""
@@ -100,9 +133,11 @@ class Trainer:
         hidden = a * places[0] + b * places[1]
         drawn = np.searchsorted(self.edges, self.random.random(self.noise) * self.edges[-1], side="right")
         drawn = np.minimum(drawn, len(bias) - 1)
-        sigmoid = lambda s: 1.0 / (1.0 + np.exp(-np.clip(s, -30, 30)))
-        true = sigmoid(np.einsum("ij,ij->i", hidden, q) + bias[target] - self.log_noise[target]) - 1.0
-        false = sigmoid(hidden @ output[drawn].T + bias[drawn] - self.log_noise[drawn])
+        true = _sigmoid(np.einsum("ij,ij->i", hidden, q) + bias[target] - self.log_noise[target]) - 1.0
+        false = hidden @ output[drawn].T
+        false += bias[drawn]
+        false -= self.log_noise[drawn]
+        false = _sigmoid(false)
 
         back = true[:, None] * q + false @ output[drawn]
         grads = [np.zeros_like(p) for p in self.params]

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.bilinear import BilinearModel, Trainer
+from courtside.llm.bilinear import BilinearModel, Scorer, Trainer
 from courtside.llm.langid import document_fold
 from courtside.sources.tables import read_table
 from courtside.storage import staged
@@ -207,6 +207,7 @@ def score_texts(
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary, model = known.value
+        scorer = Scorer(model)
         log_counts, log_sizes = np.log10((vocabulary.counts + 1) / total), np.log10(vocabulary.sizes)
         for frame in frames:
             sums = np.zeros((len(frame), 4))  # tokens, known tokens, base score, score
@@ -220,7 +221,7 @@ def score_texts(
                 rarer[row].update(rare)
 
             for stream, rows in vocabulary.streams(frame["text"], note):
-                found = model.log_probabilities(stream) / math.log(10)
+                found = scorer.log_probabilities(stream) / math.log(10)
                 sums[:, 3] += np.bincount(rows[2:], found, len(frame))
             counted = dict(zip(("n_tokens", "n_known"), sums[:, :2].T.astype(np.int64)))
             rarer = [[{"word": word, "times": times} for word, times in words.items()] for words in rarer]

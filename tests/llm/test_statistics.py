@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from courtside.llm import centroids, filter_audit, lm_scoring
-from courtside.llm.bilinear import BilinearModel, Trainer
+from courtside.llm.bilinear import BilinearModel, Scorer, Trainer
 from tests.llm.support import prose
 
 
@@ -171,3 +171,16 @@ def test_training_learns_which_class_follows():
     trainer.learn(stream[:50_000])
     before, after = (m.log_probabilities(stream[50_000:]).mean() for m in (model, trainer.model))
     assert before < -2.4 and after > -1.0  # the best possible is about -0.56
+
+
+def test_contexts_that_return_are_worked_out_once(monkeypatch):
+    random = np.random.default_rng(4)
+    model = BilinearModel.from_frequencies(np.full(20, 0.05), 8)
+    streams, worked = [random.integers(0, 21, 5000) for _ in range(3)], []
+    expected = [model.log_probabilities(s) for s in streams]
+    norms = Scorer._norms
+    monkeypatch.setattr(Scorer, "_norms", lambda self, hidden: worked.append(len(hidden)) or norms(self, hidden))
+    scorer, small = Scorer(model), Scorer(model, slots=7)
+    assert all(np.allclose(scorer.log_probabilities(s), e, atol=1e-5) for s, e in zip(streams, expected))
+    assert sum(worked) <= 21 * 21
+    assert all(np.allclose(small.log_probabilities(s), e, atol=1e-5) for s, e in zip(streams, expected))

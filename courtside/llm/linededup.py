@@ -4,30 +4,29 @@ A line is the set of its five-word shingles (a shorter line is one shingle).
 Two lines match at a Jaccard similarity of at least ``threshold``, and every
 line that matches an earlier one is removed.
 
-Shingles are ordered by the rarity of their first word, ties by their hash.  Two
-lines can only reach the threshold if they share one of their few rarest
-shingles (prefix filter), have similar sizes (length filter) and have enough
-shingles from the shared one on (positional filter).  Within large groups of
-similar lines most pairs pass these filters and still fail.  So every line also
-carries the parities of its shingles over 128 buckets: two sets differ in at
-least as many shingles as they have unequal parities.
-
-What passes is verified on the whole sets.  A line needs one earlier match to
-go, so it is compared with its likeliest one first, and only lines that fail
-that are compared with the others.  Equal lines are compared once, as one.
+Whatever order all shingles stand in, two lines can only reach the threshold if
+they share one of their first few shingles (prefix filter).  That is used twice:
+
+1. In the order of hashes, for all lines.  Most lines share none of their first
+   shingles with a line of similar size, and need no further work.
+2. For the others, from the rarest shingle to the most frequent.  In a large
+   group of variants of one line, the shingles that a variant has alone come
+   first, so variants that differ too much do not meet.
+
+A line needs one earlier match to go.  So it is compared with the first line of
+each group it meets, and only lines that match none of these are compared with
+all others.  Equal lines are compared once, as one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.sources.tables import read_table
 from courtside.storage import staged
 
 SHINGLE_WORDS = 5
-#: Words are counted by the first bits of their hash; the order of these counts is the order of rarity.
-RARITY_BITS = 14
 #: What parts words besides a space.
 BLANKS = "\t\r\f\v"
 
@@ -38,114 +37,94 @@ def text_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.filter(F.col("line").rlike(f"[^ {BLANKS}]")).select(F.struct("doc", "no").alias("at"), "line")
 
 
-def once(value: Column, use) -> Column:
-    """``use(value)`` with the value computed a single time, also where lambdas in ``use`` refer to it."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
-def word_hashes(line: Column) -> Column:
+def with_shingles(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``shingles`` in place of ``line``: hashes of its distinct shingles, ascending."""
+    line = F.col("line")
     spaced = F.when(line.rlike(f"[{BLANKS}]"), F.translate(line, BLANKS, " " * len(BLANKS))).otherwise(line)
-    return F.transform(F.array_remove(F.split(spaced, " "), ""), lambda word: F.xxhash64(word))
-
-
-def rarity_bits(word_hash: Column) -> Column:
-    return F.shiftrightunsigned(word_hash, 64 - RARITY_BITS).cast("int")
-
-
-def rarity_order(lines: DataFrame) -> Column:
-    """For each value of the first hash bits of a word, its place from the rarest to the most frequent."""
-    words = lines.select(F.explode(F.transform(word_hashes(F.col("line")), rarity_bits)).alias("bits"))
-    found = dict(words.groupBy("bits").count().collect())
-    place = [0] * (1 << RARITY_BITS)
-    for rank, bits in enumerate(sorted(range(len(place)), key=lambda b: (found.get(b, 0), b))):
-        place[bits] = rank
-    return F.split(F.lit(",".join(map(str, place))), ",").cast("array<int>")
-
-
-def line_shingles(line: Column, order: Column) -> Column:
-    """The distinct shingles of a line as numbers that ascend from the rarest to the most frequent.
-
-    The first bits of a number are the rarity of the shingle's first word, the rest a hash of the shingle.
-    """
-
-    def of_words(words: Column) -> Column:
-        def shingle(first: Column, at: Column) -> Column:
-            # Single words are picked because a slice would copy the whole line each time.
-            whole = F.xxhash64(first, *[F.get(words, at + k) for k in range(1, SHINGLE_WORDS)])
-            rarity = F.shiftleft(F.get(order, rarity_bits(first)).cast("long"), 63 - RARITY_BITS)
-            return rarity.bitwiseOR(F.shiftrightunsigned(whole, RARITY_BITS + 1))
+    words = F.transform(F.array_remove(F.split(spaced, " "), ""), lambda word: F.xxhash64(word))
+    starts = F.greatest(F.lit(1), F.size("words") - (SHINGLE_WORDS - 1))
 
-        starts = F.greatest(F.lit(1), F.size(words) - (SHINGLE_WORDS - 1))
-        return F.array_distinct(F.sort_array(F.transform(F.slice(words, F.lit(1), starts), shingle)))
+    def shingle(first: Column, at: Column) -> Column:
+        # Single words are picked because a slice would copy the whole line each time.
+        return F.xxhash64(first, *[F.get("words", at + k) for k in range(1, SHINGLE_WORDS)])
 
-    return once(word_hashes(line), of_words)
+    shingles = F.array_distinct(F.sort_array(F.transform(F.slice("words", F.lit(1), starts), shingle)))
+    others = [name for name in lines.columns if name != "line"]
+    return lines.select(*others, words.alias("words")).select(*others, shingles.alias("shingles"))
 
 
-def parities(shingles: Column, half: int) -> Column:
-    """Which of 64 buckets hold an odd number of shingles; ``half`` (0 or 1) names the buckets."""
+def prefix_size(n: Column, threshold: float) -> Column:
+    """How many first shingles of a line of ``n`` must hold one of any line that matches it."""
+    return n - F.ceil(F.lit(threshold) * n - 1e-9).cast("int") + 1
 
-    def flip(bits: Column, shingle: Column) -> Column:
-        bucket = F.call_function("shiftleft", F.lit(1).cast("long"), shingle.bitwiseAND(63).cast("int"))
-        return bits.bitwiseXOR(F.when(shingle.bitwiseAND(64) == 64 * half, bucket).otherwise(0))
 
-    return F.aggregate(shingles, F.lit(0).cast("long"), flip)
+def distinct_lines(lines: DataFrame, threshold: float) -> DataFrame:
+    """Distinct lines: ``key``, number ``n`` of shingles, the ``first`` ones, first place ``at`` and ``copies``."""
+    shingled = with_shingles(lines.select("at", line_key(F.col("line")).alias("key"), "line"))
+    n = F.size("shingles")
+    first = F.slice("shingles", F.lit(1), prefix_size(n, threshold))
+    shingled = shingled.select("key", "at", n.alias("n"), first.alias("first"))
+    return shingled.groupBy("key", "n", "first").agg(F.min("at").alias("at"), F.count("*").alias("copies"))
 
 
-def rarest_shingles(lines: DataFrame, order: Column, threshold: float) -> DataFrame:
-    """Distinct lines: ``key``, number ``n`` of shingles, the ``rarest`` ones, parities, first place ``at`` and ``copies``."""
+def lines_that_meet(distinct: DataFrame, threshold: float) -> DataFrame:
+    """Places ``at`` of the lines that share one of their first shingles with a line of similar size."""
+    group = Window.partitionBy("shingle").orderBy("n")
+    # The line next in size is the likeliest to be near enough.
+    near = (F.lag("n").over(group) >= F.lit(threshold) * F.col("n")) | (F.col("n") >= F.lit(threshold) * F.lead("n").over(group))
+    return distinct.select("at", "n", F.explode("first").alias("shingle")).select("at", near.alias("near")).filter("near").select("at").distinct()
 
-    def described(shingles: Column) -> Column:
-        n = F.size(shingles)
-        kept = n - F.ceil(F.lit(threshold) * n - 1e-9).cast("int") + 1
-        rarest = F.slice(shingles, F.lit(1), kept).alias("rarest")
-        return F.struct(n.alias("n"), rarest, parities(shingles, 0).alias("odd0"), parities(shingles, 1).alias("odd1"))
-
-    line = F.col("line")
-    rarest = lines.select(line_key(line).alias("key"), "at", F.inline(F.array(once(line_shingles(line, order), described))))
-    return rarest.groupBy("key", "n", "rarest", "odd0", "odd1").agg(F.min("at").alias("at"), F.count("*").alias("copies"))
 
+def shared_shingles(sets: DataFrame, threshold: float) -> DataFrame:
+    """Lines that may match another: ``at``, number ``n`` of shingles, and those ``shared`` with other lines, rarest first.
 
-def candidate_pairs(distinct: DataFrame, threshold: float) -> DataFrame:
-    """Places ``early`` and ``late`` of distinct lines that may match, and in how many parities they differ (``apart``)."""
-    rare = distinct.select("at", "n", "odd0", "odd1", F.posexplode("rarest").alias("place", "shingle"))
-    rare = rare.select("at", "n", "odd0", "odd1", "shingle", (F.col("n") - F.col("place")).alias("left"))
-    one, two = (rare.select("shingle", *(F.col(c).alias(f"{c}_{k}") for c in ("at", "n", "odd0", "odd1", "left"))) for k in (1, 2))
-    both = F.col("n_1") + F.col("n_2")
-    apart = sum(F.bit_count(F.col(f"odd{i}_1").bitwiseXOR(F.col(f"odd{i}_2"))) for i in (0, 1))
-    return (
-        one.join(two, "shingle")
-        .filter(F.col("at_1") < F.col("at_2"))
-        .filter(F.least("n_1", "n_2") >= F.lit(threshold) * F.greatest("n_1", "n_2"))
-        .filter(F.least("left_1", "left_2") * (1 + threshold) >= F.lit(threshold) * both - 1e-9)
-        .filter(apart * (1 + threshold) <= (1 - threshold) * both + 1e-9)
-        .groupBy(F.col("at_1").alias("early"), F.col("at_2").alias("late"))
-        .agg(F.first(apart).alias("apart"))
-    )
+    Shingles that only one line has would stand before these.  A line with so many of them that they fill its
+    prefix matches nothing and has no row; ``rarest`` is how many shared ones belong to the prefix of the others.
+    """
+    each = sets.select("at", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    each = each.withColumn("lines", F.count("*").over(Window.partitionBy("shingle"))).filter("lines > 1")
+    shared = each.groupBy("at", "n").agg(F.sort_array(F.collect_list(F.struct("lines", "shingle"))).alias("shared"))
+    rarest = prefix_size(F.col("n"), threshold) - (F.col("n") - F.size("shared"))
+    return shared.select("at", "n", F.col("shared.shingle").alias("shared"), rarest.alias("rarest")).filter("rarest > 0")
 
 
-def matching_lines(spark: SparkSession, lines: DataFrame, threshold: float) -> DataFrame:
+def matching_lines(spark: SparkSession, docs: DataFrame, threshold: float, id_col: str, text_col: str) -> DataFrame:
     """Equal and similar lines: ``key`` of a line, and ``earliest``, where a match before it stands.
 
     Only lines with another copy or an earlier match are returned.
     """
-    order = rarity_order(lines)
-    distinct = staged(spark, rarest_shingles(lines, order, threshold), "distinct-lines")
-    candidates = staged(spark, candidate_pairs(distinct, threshold), "line-candidates")
-    # Written first, so that Spark knows its size and can spare the shuffle of all lines.
-    places = staged(spark, candidates.select(F.col("early").alias("at")).union(candidates.select("late")).distinct(), "candidate-places")
-    whole = lines.join(places, "at").select("at", line_key(F.col("line")).alias("key"), line_shingles(F.col("line"), order).alias("set"))
-    whole = staged(spark, whole, "candidate-sets")
+    distinct = staged(spark, distinct_lines(text_lines(docs, id_col, text_col), threshold), "distinct-lines")
+    # Written first, so that Spark knows its size and can spare the shuffle of all texts.
+    places = lines_that_meet(distinct, threshold).groupBy(F.col("at.doc").alias("doc")).agg(F.collect_list("at.no").alias("nos"))
+    places = staged(spark, places, "line-places")
+    texts = docs.select(F.col(id_col).alias("doc"), F.split(text_col, "\n").alias("lines")).join(places, "doc")
+    lines = texts.select("doc", "lines", F.explode("nos").alias("no")).select(F.struct("doc", "no").alias("at"), F.get("lines", F.col("no")).alias("line"))
+    sets = staged(spark, with_shingles(lines.select("at", line_key(F.col("line")).alias("key"), "line")), "line-sets")
+    shared = staged(spark, shared_shingles(sets, threshold), "shared-shingles")
+    rarest = shared.select("at", "n", F.size("shared").alias("size"), F.posexplode(F.slice("shared", F.lit(1), F.col("rarest"))).alias("place", "shingle"))
+    rarest = rarest.select("at", "n", "shingle", (F.col("size") - F.col("place")).alias("left"))
 
     def matches(pairs: DataFrame) -> DataFrame:
-        common = F.size(F.array_intersect("one", "two"))
-        enough = common * (1 + threshold) >= F.lit(threshold) * (F.size("one") + F.size("two")) - 1e-9
-        early, late = whole.select(F.col("at").alias("early"), F.col("set").alias("one")), whole.toDF("late", "key", "two")
-        return pairs.join(early, "early").join(late, "late").filter(enough).select("late", "key", "early")
-
-    likeliest = candidates.groupBy("late").agg(F.min(F.struct("apart", "early")).alias("best")).select("late", "best.early")
-    settled = staged(spark, matches(likeliest), "settled-lines")
-    others = candidates.select("late", "early").join(settled, "late", "left_anti").join(likeliest, ["late", "early"], "left_anti")
-    similar = settled.union(matches(others)).select("key", F.col("early").alias("earliest"))
+        early, late = (shared.select(F.col("at").alias(k), F.col("n").alias(f"n_{k}"), F.col("shared").alias(f"of_{k}")) for k in ("early", "late"))
+        common = F.size(F.array_intersect("of_early", "of_late"))
+        enough = common * (1 + threshold) >= F.lit(threshold) * (F.col("n_early") + F.col("n_late")) - 1e-9
+        return pairs.join(early, "early").join(late, "late").filter(enough).select("late", "early")
+
+    firsts = rarest.select(F.col("at").alias("late"), F.min("at").over(Window.partitionBy("shingle")).alias("early"))
+    settled = staged(spark, matches(firsts.filter("early < late").distinct()), "settled-lines")
+    one = rarest.select("shingle", *(F.col(c).alias(f"{c}_1") for c in ("at", "n", "left")))
+    two = rarest.join(settled.select(F.col("late").alias("at")), "at", "left_anti")
+    two = two.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("at", "n", "left")))
+    others = (
+        one.join(two, "shingle")
+        .filter(F.col("at_1") < F.col("at_2"))
+        .filter(F.least("n_1", "n_2") >= F.lit(threshold) * F.greatest("n_1", "n_2"))
+        .filter(F.least("left_1", "left_2") * (1 + threshold) >= F.lit(threshold) * (F.col("n_1") + F.col("n_2")) - 1e-9)
+        .select(F.col("at_1").alias("early"), F.col("at_2").alias("late"))
+        .distinct()
+    )
+    similar = settled.union(matches(others)).select(F.col("late").alias("at"), F.col("early").alias("earliest"))
+    similar = similar.join(sets.select("at", "key"), "at").select("key", "earliest")
     copies = distinct.filter("copies > 1").select("key", F.col("at").alias("earliest"))
     return similar.union(copies).groupBy("key").agg(F.min("earliest").alias("earliest"))
 
@@ -165,7 +144,7 @@ def repeated_lines(
     words are never removed.  Ids must be unique.
     """
     lines = text_lines(docs, id_col, text_col)
-    matching = staged(spark, matching_lines(spark, lines, threshold), "matching-lines")
+    matching = staged(spark, matching_lines(spark, docs, threshold, id_col, text_col), "matching-lines")
     return (
         lines.select(line_key(F.col("line")).alias("key"), "at")
         .join(matching, "key")

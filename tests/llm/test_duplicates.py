@@ -160,6 +160,23 @@ def test_a_large_group_of_similar_lines_equals_brute_force(spark):
     assert removed == expected and 0 < len(expected) < 149
 
 
+def test_work_on_similar_lines_grows_with_their_number(spark, monkeypatch):
+    # 300 copies of one line, each with one word changed: all match the first, and all match each other.
+    stored, staged = {}, linededup.staged
+
+    def counted(spark, df, name):
+        table = staged(spark, df, name)
+        stored[name] = table.count()
+        return table
+
+    monkeypatch.setattr(linededup, "staged", counted)
+    base = prose(21, 200).split()
+    texts = [" ".join(base[:at] + [f"w{i}"] + base[at + 1 :]) for i in range(300) for at in [i * 7 % 200]]
+    removed = linededup.repeated_lines(spark, documents(spark, texts)).collect()
+    assert {r.doc_id for r in removed} == set(range(1, 300))
+    assert stored and max(stored.values()) <= 5 * len(texts)
+
+
 def test_vector_links_equal_brute_force(spark):
     random = np.random.default_rng(2)
     centres = random.normal(size=(40, 16))
